@@ -1,49 +1,369 @@
-"""Sales reports over the order mart.
+"""Order marts and the sales, menu and discount reports built on them.
 
-Each report reads the mart with its channel columns, keeps real stores and
-the requested business dates, and aggregates.  The date bounds are plain
-literals on `business_date`, so on a date-partitioned mart they prune
-partitions, and on raw Parquet they are pushed into the scan.
+Every job takes the raw folder and optional business-date bounds.  The
+bounds are plain literals on `business_date`, so they are pushed into the
+header scan (and prune partitions on a date-partitioned mart); child
+tables are reduced to in-window orders by the header join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plateau.config import DEFAULT, Config
-from plateau.operators.orders import MONEY, ORDER_MART_CTES, OrderBuild, real_store_orders
-from plateau.sources.tables import Raw, date_range
+from plateau.operators.discounts import DETAIL_AMOUNT, DETAIL_COLUMNS, discount_detail, payment_tender
+from plateau.operators.lines import merchandise_lines as _merch, sale_shape as _shape
+from plateau.operators.orders import MONEY, ORDER_MART_CTES, loyalty_order_link as _link
+from plateau.operators.orders import store_zone_fill as _zones
+from plateau.plans.common import RATE, Builds, ratio
+from plateau.sources.tables import date_range
+
+
+# Marts -------------------------------------------------------------------
+
+def order_mart_build(spark: SparkSession, root: str, start_date=None, cfg: Config = DEFAULT) -> DataFrame:
+    """One row per POS order from start_date on with its money columns."""
+    return Builds(spark, root, start_date, cfg).ob.mart
+
+
+def order_channel_build(spark: SparkSession, root: str, start_date=None, cfg: Config = DEFAULT) -> DataFrame:
+    """Catering flag, destination, revenue category, order source and order times per order."""
+    return Builds(spark, root, start_date, cfg).ob.channel
+
+
+def order_identity_build(spark: SparkSession, root: str, start_date=None, cfg: Config = DEFAULT) -> DataFrame:
+    """Customer id, email, guest and scan flags and customer type per order."""
+    return Builds(spark, root, start_date, cfg).ob.identity
+
+
+def loyalty_order_link(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
+    """POS orders linked to loyalty members through ledger rows naming the order."""
+    b = Builds(spark, root, cfg=cfg)
+    return _link(b.raw, cfg).select("order_id", "loyalty_user_id", "loyalty_cust_id", "loyalty_email")
+
+
+def store_zone_fill(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Store time zones, filled from the state where the feed has none."""
+    return _zones(Builds(spark, root, cfg=cfg).raw, cfg).select("store_id", "timezone_name")
+
+
+def order_lines_build(spark: SparkSession, root: str, start_date=None, cfg: Config = DEFAULT) -> DataFrame:
+    """The line mart of the orders from start_date on."""
+    return Builds(spark, root, start_date, cfg).lb.mart
+
 
-RATE = "decimal(18,6)"
+def combo_composition(spark: SparkSession, root: str, start_date=None, cfg: Config = DEFAULT) -> DataFrame:
+    """Each non-catering combo named by its sorted distinct entree centres."""
+    return Builds(spark, root, start_date, cfg).lb.combo_composition()
 
 
-def report_orders(raw: Raw, start=None, end=None, cfg: Config = DEFAULT) -> DataFrame:
-    """Mart rows with channel columns at real stores within [start, end]."""
-    ob = OrderBuild(raw, start_date=start, cfg=cfg)
-    return date_range(real_store_orders(ob.with_channel, cfg), "business_date", start, end)
+def merchandise_lines(spark: SparkSession, root: str, start_date=None, cfg: Config = DEFAULT) -> DataFrame:
+    """Line mart rows without discount and promotion lines."""
+    lines = Builds(spark, root, start_date, cfg).lb.full
+    return _merch(lines).select("order_id", "line_item_type", "order_item_id", "item_id_seq_num",
+                                "item_name", "amount")
 
 
-def ratio(num, den, to: str = RATE):
-    return F.try_divide(num.cast("decimal(38,10)"), den).cast(to)
+def sale_shape(spark: SparkSession, root: str, start_date=None, cfg: Config = DEFAULT) -> DataFrame:
+    """How each item line was sold: combo part, alone, combo slot or catering box."""
+    return _shape(Builds(spark, root, start_date, cfg).lb.full, cfg)
 
 
+def discount_detail_build(spark: SparkSession, root: str, start_date=None, cfg: Config = DEFAULT) -> DataFrame:
+    """Discount and promotion lines, online discounts split over their components."""
+    return discount_detail(Builds(spark, root, start_date, cfg).lb).select(*DETAIL_COLUMNS)
+
+
+def payment_tender_build(spark: SparkSession, root: str, start_date=None, cfg: Config = DEFAULT) -> DataFrame:
+    """One tender label and the POS paid amount per order."""
+    return payment_tender(Builds(spark, root, start_date, cfg).ob, cfg)
+
+
+# Sales reports -----------------------------------------------------------
+
 def sales_summary(spark: SparkSession, root: str, start=None, end=None, by: str = "revenue_category",
                   cfg: Config = DEFAULT) -> DataFrame:
     """Net and gross sales, orders and average check per business day and breakout.
 
     `by` is revenue_category (default), destination, order_source, store_id or store_state.
     """
-    o = report_orders(Raw(spark, root), start, end, cfg)
+    o = Builds(spark, root, start, cfg).report_orders(start, end)
     return (o.groupBy("business_date", by)
             .agg(F.count("*").alias("orders"),
                  F.sum("net_sales").cast(MONEY).alias("net_sales"),
                  F.sum("gross_sales").cast(MONEY).alias("gross_sales"))
-            .withColumn("avg_check", ratio(F.col("net_sales"), F.col("orders"))))
+            .withColumn("avg_check", ratio(F.col("net_sales"), F.col("orders"), RATE)))
+
+
+def tender_mix(spark: SparkSession, root: str, start=None, end=None, bucket_split: bool = False,
+               cfg: Config = DEFAULT) -> DataFrame:
+    """Orders and net sales per tender label; multi-tender labels optionally bucketed as split."""
+    b = Builds(spark, root, start, cfg)
+    o = b.report_orders(start, end).select("order_id", "net_sales")
+    t = payment_tender(b.ob, cfg).select("order_id", "tender_label")
+    label = F.col("tender_label")
+    if bucket_split:
+        label = F.when(label.contains(", "), "split").otherwise(label)
+    return (o.join(t, "order_id", "left").groupBy(label.alias("tender_label"))
+            .agg(F.count("*").alias("orders"), F.sum("net_sales").cast(MONEY).alias("net_sales")))
+
+
+def item_sales(spark: SparkSession, root: str, start=None, end=None, catering: str = "include",
+               combos: str = "include", cfg: Config = DEFAULT) -> DataFrame:
+    """Units, orders, gross and net per business day and item name for item lines."""
+    b = Builds(spark, root, start, cfg)
+    lines = b.real_lines(start, end).where(F.col("line_item_type") == "item")
+    if catering != "include":
+        cat = b.ob.with_channel.select("order_id", "is_catering")
+        lines = lines.join(cat, "order_id")
+        lines = lines.where(F.col("is_catering") if catering == "only" else ~F.col("is_catering"))
+    if combos == "exclude":
+        lines = lines.where(F.col("composite_item_id").isNull())
+    return lines.groupBy("business_date", "item_name").agg(
+        F.sum("qty").cast("bigint").alias("units"),
+        F.countDistinct("order_id").alias("orders"),
+        F.sum("item_gross_sales").cast(MONEY).alias("gross_sales"),
+        F.sum("pos_net").cast(MONEY).alias("net_sales"))
+
+
+def combo_mix(spark: SparkSession, root: str, start=None, end=None, cfg: Config = DEFAULT) -> DataFrame:
+    """Distinct combos sold per composition."""
+    b = Builds(spark, root, start, cfg)
+    ch = b.report_orders(start, end)
+    comp = b.lb.combo_composition(ch)
+    return comp.groupBy("composition").agg(F.countDistinct("combo_key").alias("combos"))
+
+
+def modification_rate(spark: SparkSession, root: str, start=None, end=None, cfg: Config = DEFAULT) -> DataFrame:
+    """Share of digital-order item lines carrying a No, Add, Substitute or Extra modifier."""
+    b = Builds(spark, root, start, cfg)
+    dig = b.ob.money.where(F.col("digital_order_id").isNotNull()).select("order_id")
+    items = (b.real_lines(start, end).where(F.col("line_item_type") == "item")
+             .join(dig, "order_id", "left_semi")
+             .select("order_id", "order_item_id", "item_name"))
+    code = F.lower(F.trim(F.col("description")))
+    changed = F.lit(False)
+    for p in cfg.modification_prefixes:
+        changed = changed | code.startswith(p)
+    mods = (b.lb.full.where((F.col("line_item_type") == "modifier") & changed)
+            .select("order_id", "order_item_id").distinct().withColumn("_mod", F.lit(True)))
+    j = items.join(mods, ["order_id", "order_item_id"], "left")
+    return j.groupBy("item_name").agg(
+        F.count("*").alias("item_lines"),
+        F.count("_mod").alias("modified_lines")).withColumn(
+        "modification_rate", ratio(F.col("modified_lines"), F.col("item_lines")))
+
+
+def giveaway_programs(spark: SparkSession, root: str, start=None, end=None, cfg: Config = DEFAULT) -> DataFrame:
+    """Lines and amount per promotion name and per discount program name."""
+    b = Builds(spark, root, start, cfg)
+    lines = (b.real_lines(start, end).where(F.col("line_item_type").isin("promotion", "discount"))
+             .select("line_item_type", "program_id", "store_id", F.trim("description").alias("name"), "amount"))
+    # Most frequent non-NULL name per promotion program and store (ties: smallest).
+    promo = b.raw.adjustments.where(F.col("kind") == "promotion").select(
+        "order_id", "program_id", F.trim("name").alias("name")).where(F.col("name").isNotNull())
+    promo = promo.join(b.ob.headers.select("order_id", "store_id"), "order_id")
+    freq = (promo.groupBy("program_id", "store_id", "name").count()
+            .groupBy("program_id", "store_id")
+            .agg(F.min_by("name", F.struct((-F.col("count")).alias("c"), F.col("name").alias("n"))).alias("_top")))
+    lines = lines.join(freq, ["program_id", "store_id"], "left")
+    name = F.when((F.col("line_item_type") == "promotion") & F.col("name").isNull(), F.col("_top")).otherwise(F.col("name"))
+    return (lines.groupBy("line_item_type", name.alias("name"))
+            .agg(F.count("*").alias("lines"), F.sum("amount").cast(MONEY).alias("amount")))
 
 
+def top_items(spark: SparkSession, root: str, start=None, end=None, k: int = 25, cfg: Config = DEFAULT) -> DataFrame:
+    """The k entree item-and-size pairs with the highest quantity."""
+    b = Builds(spark, root, start, cfg)
+    lines = b.real_lines(start, end).where(
+        (F.col("line_item_type") == "item") & F.col("revenue_center").isin(*cfg.entree_centers))
+    g = lines.groupBy("item_name", "item_size").agg(
+        F.sum("qty").cast("bigint").alias("qty"), F.countDistinct("order_id").alias("orders"),
+        F.sum("item_gross_sales").cast(MONEY).alias("gross_sales"))
+    # A global top-k: Spark plans orderBy + limit as TakeOrderedAndProject,
+    # a per-partition top-k merged on one task, which never sorts the input.
+    top = g.orderBy(F.col("qty").desc(), F.col("item_name").asc_nulls_first(),
+                    F.col("item_size").asc_nulls_first()).limit(k)
+    w = Window.orderBy(F.col("qty").desc(), F.col("item_name").asc_nulls_first(), F.col("item_size").asc_nulls_first())
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), "item_name", "item_size", "qty",
+                      "orders", "gross_sales")
 
 
+def find_items(spark: SparkSession, root: str, fragment: str = "soup", start=None, end=None,
+               cfg: Config = DEFAULT) -> DataFrame:
+    """Item names containing a fragment, ignoring case, by gross sales."""
+    b = Builds(spark, root, start, cfg)
+    lines = b.real_lines(start, end).where(
+        (F.col("line_item_type") == "item") & F.lower("item_name").contains(fragment.lower()))
+    return (lines.groupBy("item_name").agg(
+        F.count("*").alias("lines"), F.sum("qty").cast("bigint").alias("units"),
+        F.sum("item_gross_sales").cast(MONEY).alias("gross_sales"))
+        .orderBy(F.col("gross_sales").desc(), F.col("item_name")))
+
+
+# Discount reports --------------------------------------------------------
+
+def _detail(spark, root, start, end, cfg) -> DataFrame:
+    b = Builds(spark, root, start, cfg)
+    return date_range(discount_detail(b.lb), "business_date", start, end)
+
+
+def discount_summary(spark: SparkSession, root: str, start=None, end=None, cfg: Config = DEFAULT) -> DataFrame:
+    """Distinct orders, discount amount and points by discount type and origin."""
+    d = _detail(spark, root, start, end, cfg)
+    return d.groupBy("discount_type", "discount_origin").agg(
+        F.countDistinct("order_id").alias("orders"),
+        F.sum("discount_amount").cast(DETAIL_AMOUNT).alias("discount_amount"),
+        F.sum("points").cast("bigint").alias("points"))
+
+
+def employee_meals(spark: SparkSession, root: str, start=None, end=None, cfg: Config = DEFAULT) -> DataFrame:
+    """Daily orders with a staff-meal discount and the discount cost."""
+    d = _detail(spark, root, start, end, cfg).where(F.col("is_employee_meal_discount"))
+    return d.groupBy("business_date").agg(
+        F.countDistinct("order_id").alias("orders"),
+        (-F.sum("discount_amount")).cast(DETAIL_AMOUNT).alias("cost"))
+
+
+def earned_vs_given(spark: SparkSession, root: str, start=None, end=None, cfg: Config = DEFAULT) -> DataFrame:
+    """Earned loyalty redemptions against everything given away, per day."""
+    d = _detail(spark, root, start, end, cfg)
+    bucket = F.when(F.col("discount_type").isin("reward", "points"), "earned").otherwise("given")
+    return d.groupBy("business_date", bucket.alias("bucket")).agg(
+        F.countDistinct("order_id").alias("orders"),
+        (-F.sum("discount_amount")).cast(DETAIL_AMOUNT).alias("amount"))
+
+
+def discount_rate(spark: SparkSession, root: str, start=None, end=None, cfg: Config = DEFAULT) -> DataFrame:
+    """Discounts beside net sales per revenue category, discounts rolled up to the order first."""
+    b = Builds(spark, root, start, cfg)
+    o = b.report_orders(start, end).select("order_id", "revenue_category", "net_sales")
+    per_order = (discount_detail(b.lb).groupBy("order_id")
+                 .agg((-F.sum("discount_amount")).alias("_disc")))
+    j = o.join(per_order, "order_id", "left")
+    g = j.groupBy("revenue_category").agg(
+        F.count("*").alias("orders"), F.sum("net_sales").cast(MONEY).alias("net_sales"),
+        F.sum(F.coalesce(F.col("_disc"), F.lit(0))).cast(DETAIL_AMOUNT).alias("discount"))
+    den = F.col("net_sales") + F.col("discount")
+    return g.withColumn("discount_rate", F.when(den != 0, ratio(F.col("discount"), den)))
+
+
+def employee_flag_gaps(spark: SparkSession, root: str, start=None, end=None, cfg: Config = DEFAULT) -> DataFrame:
+    """Unflagged discount rows whose name looks like a staff meal or a comp, by cause."""
+    d = _detail(spark, root, start, end, cfg).where(~F.col("is_employee_meal_discount"))
+    n = F.lower(F.col("discount_name"))
+    looks = F.lit(False)
+    for w in ("meal", "staff", "crew", "manager", "comp"):
+        looks = looks | n.contains(w)
+    d = d.where(F.coalesce(looks, F.lit(False)))
+    cause = F.when(n.contains("manager") | n.contains("comp"), "manager_comp").otherwise("name_pattern")
+    return d.groupBy(cause.alias("cause"), "discount_name").agg(
+        F.count("*").alias("rows"), F.countDistinct("order_id").alias("orders"),
+        F.sum("discount_amount").cast(DETAIL_AMOUNT).alias("amount"))
+
+
+def discount_error_health(spark: SparkSession, root: str, start=None, as_of=None, cfg: Config = DEFAULT) -> DataFrame:
+    """Daily unclassified online discounts; more than one on a closed day is a fault."""
+    b = Builds(spark, root, start, cfg)
+    a = b.as_of(as_of)
+    d = date_range(discount_detail(b.lb), "business_date", start, None).where(F.col("discount_origin") == "online")
+    g = d.groupBy("business_date").agg(
+        F.count("*").alias("online_rows"),
+        F.count_if(F.col("discount_type") == "Error").alias("error_rows"))
+    return (g.withColumn("error_share", ratio(F.col("error_rows"), F.col("online_rows")))
+             .withColumn("is_fault", (F.col("business_date") < F.lit(a)) & (F.col("error_rows") > 1)))
+
+
+def offer_resolution_drift(spark: SparkSession, root: str, narrow_start=None, wide_start=None,
+                           cfg: Config = DEFAULT) -> DataFrame:
+    """Daily NULL-offer counts of a narrow and a wide discount reload, which must agree."""
+    raw_b = Builds(spark, root, cfg=cfg)
+    if narrow_start is None:
+        last = raw_b.raw.latest_business_date()
+        narrow_start = last.replace(day=1) if last else None
+    if wide_start is None and narrow_start is not None:
+        wide_start = narrow_start - dt.timedelta(days=120)
+
+    def counts(s, name):
+        d = discount_detail(Builds(spark, root, s, cfg).lb)
+        d = date_range(d, "business_date", narrow_start, None)
+        return d.groupBy("business_date").agg(F.count_if(
+            F.col("discount_type").isin("reward", "offer") & F.col("root_offer_id").isNull()).alias(name))
+
+    j = counts(narrow_start, "null_offer_narrow").join(counts(wide_start, "null_offer_wide"), "business_date", "full")
+    return j.select("business_date",
+                    F.coalesce("null_offer_narrow", F.lit(0)).cast("bigint").alias("null_offer_narrow"),
+                    F.coalesce("null_offer_wide", F.lit(0)).cast("bigint").alias("null_offer_wide")).withColumn(
+        "drifted", F.col("null_offer_narrow") != F.col("null_offer_wide"))
+
+
+# Reconciliations ---------------------------------------------------------
+
+def reconcile_lines(spark: SparkSession, root: str, start=None, end=None, cfg: Config = DEFAULT) -> DataFrame:
+    """Orders whose header gross, discounts or promotions differ from their lines by over half a cent."""
+    b = Builds(spark, root, start, cfg)
+    o = date_range(b.ob.mart, "business_date", start, end).where(F.col("has_order_items"))
+    t = F.col("line_item_type")
+    sums = b.lb.full.groupBy("order_id").agg(
+        F.sum(F.when(t.isin("item", "fee", "modifier"), F.col("item_gross_sales"))).alias("lg"),
+        F.sum(F.when(t == "discount", F.col("amount"))).alias("ld"),
+        F.sum(F.when(t == "promotion", F.col("amount"))).alias("lp"))
+    j = o.join(sums, "order_id")
+    j = j.select("order_id", "gross_sales",
+                 F.coalesce("lg", F.lit(0)).cast(MONEY).alias("line_gross"), "discount_amount",
+                 F.coalesce("ld", F.lit(0)).cast(MONEY).alias("line_discounts"), "promotions_amount",
+                 F.coalesce("lp", F.lit(0)).cast(MONEY).alias("line_promotions"))
+    off = ((F.abs(F.col("gross_sales") - F.col("line_gross")) > 0.005)
+           | (F.abs(F.col("discount_amount") - F.col("line_discounts")) > 0.005)
+           | (F.abs(F.col("promotions_amount") - F.col("line_promotions")) > 0.005))
+    return j.where(off)
+
+
+def reconcile_discount_total(spark: SparkSession, root: str, start=None, end=None, cfg: Config = DEFAULT) -> DataFrame:
+    """Prorated discount detail against the discount and promotion lines, and NULL types."""
+    b = Builds(spark, root, start, cfg)
+    # Both sides stacked into one aggregate: one pass, no join.
+    d = date_range(discount_detail(b.lb), "business_date", start, end).select(
+        F.col("discount_amount").alias("_d"), F.lit(None).cast(MONEY).alias("_l"),
+        F.col("discount_type").isNull().alias("_null_type"))
+    l_ = b.real_lines(start, end).where(F.col("line_item_type").isin("discount", "promotion")).select(
+        F.lit(None).cast(DETAIL_AMOUNT).alias("_d"), F.col("amount").alias("_l"), F.lit(False).alias("_null_type"))
+    g = d.unionByName(l_).agg(
+        F.round(F.coalesce(F.sum("_d"), F.lit(0)), 2).cast(MONEY).alias("detail_total"),
+        F.coalesce(F.sum("_l"), F.lit(0)).cast(MONEY).alias("line_total"),
+        F.count_if("_null_type").alias("null_types"))
+    return g.withColumn("passes", (F.col("detail_total") == F.col("line_total")) & (F.col("null_types") == 0))
+
+
+def reconcile_order_discounts(spark: SparkSession, root: str, start=None, as_of=None, cfg: Config = DEFAULT) -> DataFrame:
+    """Orders whose discount total differs between the order mart and the discount detail."""
+    b = Builds(spark, root, start, cfg)
+    a = b.as_of(as_of)
+    closed = F.col("business_date") < F.lit(a)
+    m = (b.report_orders(start, None).where(closed)
+         .select("order_id", F.col("total_discount_amount").alias("mart_discount")))
+    d = (date_range(discount_detail(b.lb), "business_date", start, None).where(closed)
+         .groupBy("order_id").agg(F.round(F.sum("discount_amount"), 2).cast(MONEY).alias("detail_discount")))
+    j = m.join(d, "order_id", "full")
+    j = j.select("order_id", F.coalesce("mart_discount", F.lit(0)).cast(MONEY).alias("mart_discount"),
+                 F.coalesce("detail_discount", F.lit(0)).cast(MONEY).alias("detail_discount"))
+    return j.where(F.col("mart_discount") != F.col("detail_discount"))
+
+
+def reconcile_sellable(spark: SparkSession, root: str, start=None, end=None, cfg: Config = DEFAULT) -> DataFrame:
+    """Orders whose has-items flag disagrees with one re-derived from their lines."""
+    b = Builds(spark, root, start, cfg)
+    o = date_range(b.ob.mart, "business_date", start, end).select("order_id", "has_order_items")
+    s = (b.lb.full.where(F.col("line_item_type").isin("item", "fee", "tip"))
+         .groupBy("order_id").agg(F.sum("amount").alias("g"), F.sum("pos_net").alias("n")))
+    j = o.join(s, "order_id", "left")
+    from_lines = (F.coalesce(F.col("g"), F.lit(0)) > 0) | (F.coalesce(F.col("n"), F.lit(0)) > 0)
+    j = j.select("order_id", "has_order_items", from_lines.alias("from_lines"))
+    return j.where(F.col("has_order_items") != F.col("from_lines"))
+
 
 # Reference SQL (DuckDB): orders and money per business day and revenue category.
 SALES_SUMMARY_SQL = ORDER_MART_CTES + """
@@ -53,3 +373,4 @@ select business_date, revenue_category, count(*) as orders,
 from orders_x where real_store
 group by 1, 2
 """
+
