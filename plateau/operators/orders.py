@@ -471,3 +471,20 @@ orders_x as (
   from orders_full
 )
 """
+
+
+# Reference SQL (DuckDB) for the three order marts, over the CTE chain above.
+ORDER_MART_SQL = ORDER_MART_CTES + """
+select order_id, digital_order_id, business_date, store_id, gross_sales, item_gross_sales, mods_gross_sales,
+  discount_amount, promotions_amount, total_discount_amount, net_sales, has_order_items from orders_x
+"""
+
+ORDER_CHANNEL_SQL = ORDER_MART_CTES + """
+select order_id, is_catering, destination, revenue_category, order_source, order_datetime_local, order_timestamp_utc
+from orders_x
+"""
+
+ORDER_IDENTITY_SQL = ORDER_MART_CTES + """
+select order_id, mapped_cust_id, loyalty_cust_id, mapped_email, mapped_email_domain, is_guest_order,
+  in_store_scan, customer_type from orders_x
+"""

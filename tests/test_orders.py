@@ -1,25 +1,12 @@
-from plateau.operators.orders import ORDER_MART_CTES, OrderBuild
+from plateau.operators.orders import ORDER_CHANNEL_SQL as CHANNEL_SQL
+from plateau.operators.orders import ORDER_IDENTITY_SQL as IDENTITY_SQL
+from plateau.operators.orders import ORDER_MART_SQL as MART_SQL
+from plateau.operators.orders import OrderBuild
 from plateau.plans.sales import SALES_SUMMARY_SQL, sales_summary
 from plateau.sources.tables import Raw
 
 from oracle import compare
 
-MART_SQL = ORDER_MART_CTES + """
-select order_id, digital_order_id, business_date, store_id, gross_sales, item_gross_sales, mods_gross_sales,
-  discount_amount, promotions_amount, total_discount_amount, net_sales, has_order_items from orders_x
-"""
-
-CHANNEL_SQL = ORDER_MART_CTES + """
-select order_id, is_catering, destination, revenue_category, order_source, order_datetime_local, order_timestamp_utc
-from orders_x
-"""
-
-IDENTITY_SQL = ORDER_MART_CTES + """
-select order_id, mapped_cust_id, loyalty_cust_id, mapped_email, mapped_email_domain, is_guest_order,
-  in_store_scan, customer_type from orders_x
-"""
-
-
 def test_mart_matches_sql(spark, sf001):
     ob = OrderBuild(Raw(spark, sf001))
     assert compare(ob.mart, MART_SQL, sf001) > 0
