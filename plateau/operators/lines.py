@@ -185,3 +185,63 @@ def sale_shape(lines: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
              .when(F.col("parent_rev_center_name") == cfg.combo_center, "combo_slot")
              .otherwise("catering_box"))
     return it.select("order_id", "order_item_id", shape.alias("sale_shape"))
+
+
+# Reference SQL (DuckDB) for the line mart, continuing the order-mart CTE
+# chain (`ORDER_MART_CTES`, which ends without a final SELECT) up to `lines_f`.
+LINE_CTES = r""",
+lines_items as (
+  select order_id, kind as line_item_type, id as order_item_id, cast(1 as bigint) as item_id_seq_num, item_id,
+    description, menu_name, revenue_center, menu_group, price, composite_item_id, gross as amount, net as pos_net,
+    business_date, store_id, cast(null as bigint) as adjustment_id
+  from cls where live
+),
+lines_mods as (
+  select c.order_id, 'modifier' as line_item_type, c.id as order_item_id, t.m.id as item_id_seq_num,
+    t.m.item_id as item_id, t.m.modifier_code as description, mm.name as menu_name, mm.revenue_center,
+    mm.menu_group, mm.price, cast(null as bigint) as composite_item_id, t.m.gross as amount, t.m.net as pos_net,
+    c.business_date, c.store_id, cast(null as bigint) as adjustment_id
+  from cls c, unnest(c.modifiers) as t(m)
+  left join menu mm on mm.item_id = t.m.item_id and mm.store_id = c.store_id
+  where c.live
+),
+lines_adj as (
+  select a.order_id, a.kind as line_item_type,
+    case when a.kind in ('discount', 'gift_card') then a.id
+         else row_number() over (partition by a.order_id, a.kind order by a.id) end as order_item_id,
+    case when a.kind in ('discount', 'gift_card')
+         then row_number() over (partition by a.order_id, a.kind, a.program_id order by a.id) else a.id end as item_id_seq_num,
+    a.program_id as item_id, a.name as description, cast(null as varchar) as menu_name,
+    cast(null as varchar) as revenue_center, cast(null as varchar) as menu_group, cast(null as decimal(18,2)) as price,
+    cast(null as bigint) as composite_item_id,
+    cast(case when a.kind in ('discount', 'promotion') then -a.amount else a.amount end as decimal(18,2)) as amount,
+    cast(null as decimal(18,2)) as pos_net, m.business_date, m.store_id, a.id as adjustment_id
+  from adj a join mart m on m.order_id = a.order_id
+  where a.kind in ('discount', 'gift_card', 'promotion', 'surcharge')
+    and (a.kind not in ('discount', 'promotion') or (not coalesce(a.is_deleted, false) and m.has_order_items))
+),
+lines_u as (
+  select * from lines_items union all by name select * from lines_mods union all by name select * from lines_adj
+),
+lines_x as (
+  select *,
+    regexp_replace(regexp_replace(coalesce(menu_name, description),
+      '^(REG|Mini|LG|PRTY|HALF|Kids|LARGE|Medium|Tray|QUART) ', ''), '^(\.|--)', '') as item_name,
+    nullif(regexp_extract(coalesce(menu_name, description),
+      '^(REG|Mini|LG|PRTY|HALF|Kids|LARGE|Medium|Tray|QUART) ', 1), '') as item_size,
+    revenue_center as rev_center_name,
+    case when price is null or price = 0 then 1
+         else greatest(coalesce(cast(round(amount / price, 0) as bigint), 1), 1) end as qty,
+    cast(case when line_item_type in ('item', 'fee', 'modifier', 'surcharge') then amount else 0 end
+         as decimal(18,2)) as item_gross_sales,
+    cast(order_id as varchar) || '-' || cast(coalesce(composite_item_id, order_item_id) as varchar) as combo_key
+  from lines_u
+),
+lines_f as (
+  select *,
+    case when bool_or(line_item_type = 'item' and composite_item_id is null) over w
+         then max(case when line_item_type = 'item' and composite_item_id is null then revenue_center end) over w
+         else revenue_center end as parent_rev_center_name
+  from lines_x
+  window w as (partition by order_id, combo_key)
+)"""

@@ -390,7 +390,8 @@ dig as (
 ),
 led as (
   select * exclude (rn) from (
-    select *, row_number() over (partition by point_transaction_id order by last_updated_at) as rn from point_ledger) where rn = 1
+    select *, row_number() over (partition by point_transaction_id
+                                 order by last_updated_at desc, reference_type desc) as rn from point_ledger) where rn = 1
 ),
 mem as (
   select lower(user_id) as user_key, user_id as loyalty_user_id,

@@ -49,13 +49,14 @@ def campaign_day_sketches(spark: SparkSession, root: str, start=None, end=None,
 
 def sketch_reach(spark: SparkSession, root: str, start=None, end=None, cfg: Config = DEFAULT) -> DataFrame:
     """Approximate distinct sent users per program over a range, merged from daily sketches."""
-    days = campaign_day_sketches(spark, root, start, end, cfg).where(F.col("unique_sent_users") > 0)
+    days = campaign_day_sketches(spark, root, start, end, cfg)
     approx = days.groupBy("program_id").agg(
         F.hll_sketch_estimate(F.hll_union_agg("sent_users_sketch")).alias("approx_users"))
     exact = (C.with_program(_events(spark, root, start, end))
              .where(C.is_exposure(content_card_impressions=True) & F.col("program_id").isNotNull())
              .groupBy("program_id").agg(F.countDistinct("external_user_id").alias("exact_users")))
-    return approx.join(exact, "program_id").select("program_id", F.col("approx_users").cast("bigint"), "exact_users")
+    return exact.join(approx, "program_id", "left").select(
+        "program_id", F.coalesce("approx_users", F.lit(0)).cast("bigint").alias("approx_users"), "exact_users")
 
 
 def program_dim_build(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
@@ -74,6 +75,11 @@ def program_dim_build(spark: SparkSession, root: str, cfg: Config = DEFAULT) ->
     return g
 
 
+def _utc_end(end):
+    """Last UTC event day that can precede an order of business date `end` (local evenings run into the next UTC day)."""
+    return None if end is None else dt.date.fromisoformat(str(end)) + dt.timedelta(days=2)
+
+
 def _attribution_orders(b: Builds, start=None, end=None) -> DataFrame:
     return (b.person_orders(start, end).where(F.col("order_timestamp_utc").isNotNull())
             .select("order_id", "business_date", F.col("mapped_cust_id").alias("cust"), "net_sales",
@@ -117,7 +123,7 @@ def last_touch_attribution(spark: SparkSession, root: str, start=None, end=None,
     b = Builds(spark, root, cfg=cfg)
     orders = _attribution_orders(b, start, end)
     lo = None if start is None else (dt.date.fromisoformat(str(start)) - dt.timedelta(days=4))
-    sends = C.sends_for_attribution(bounded_scan(b.raw.events, "event_date", lo, end), cfg)
+    sends = C.sends_for_attribution(bounded_scan(b.raw.events, "event_date", lo, _utc_end(end)), cfg)
     h = cfg.attribution_hours
     pairs = C.bucketed_pairs(sends, orders, "cust", "exposure_utc", "order_utc", 0, h)
     g = pairs.groupBy("order_id").agg(F.countDistinct("program_id").alias("competing_programs"))
@@ -136,7 +142,7 @@ def exposure_coverage(spark: SparkSession, root: str, start=None, end=None, cfg:
     b = Builds(spark, root, cfg=cfg)
     orders = _attribution_orders(b, start, end)
     lo = None if start is None else (dt.date.fromisoformat(str(start)) - dt.timedelta(days=14))
-    sends = C.sends_for_attribution(bounded_scan(b.raw.events, "event_date", lo, end), cfg)
+    sends = C.sends_for_attribution(bounded_scan(b.raw.events, "event_date", lo, _utc_end(end)), cfg)
     pairs = C.bucketed_pairs(sends, orders, "cust", "exposure_utc", "order_utc", 0, cfg.lookback_hours)
     hrs = F.floor((F.unix_seconds("order_utc") - F.unix_seconds("exposure_utc")) / 3600)
     per = pairs.withColumn("_h", hrs).groupBy("order_id").agg(
@@ -186,7 +192,7 @@ def click_to_order(spark: SparkSession, root: str, start=None, end=None, cfg: Co
 def dispatch_engagement(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
     """Each engagement tied to the send it answers by dispatch id and user."""
     ev = Raw(spark, root).events
-    eng = C.engagements(ev)
+    eng = C.engagements(ev.where(F.col("workspace") == cfg.default_workspace))
     sends = (ev.where((F.col("event_type") == "send") & F.col("dispatch_id").isNotNull()
                       & F.col("external_user_id").isNotNull())
              .select("dispatch_id", "external_user_id", F.col("id").alias("send_event_id"),

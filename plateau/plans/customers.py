@@ -17,6 +17,7 @@ from plateau.functions.text import e164_us, email_key, is_digits
 from plateau.operators.customers import (RATE, attribute_feed, customer_attributes, order_key,
                                          order_sequence, store_affinity as _affinity)
 from plateau.operators.orders import MONEY
+from plateau.operators.orders import ORDER_MART_CTES as _O
 from plateau.plans.common import Builds, ratio, trailing
 from plateau.sources.tables import date_range
 
@@ -395,3 +396,132 @@ def recover_guest_email(spark: SparkSession, root: str, cfg: Config = DEFAULT) -
     source = (F.when(F.coalesce("_b", "_o").isNotNull(), "contact")
               .when(F.col("_e").isNotNull(), "event"))
     return j.select("order_id", email.alias("recovered_email"), source.alias("source"))
+
+
+# Reference SQL (DuckDB) of the customer jobs at their default parameters.
+
+PERSON_CTES = _O + r""",
+person as (
+  select * from orders_x where real_store and customer_type = 'person' and mapped_cust_id is not null
+),
+as_of as (select max(business_date) as yesterday, max(business_date) + 1 as today from pos_orders),
+ranked as (
+  select *,
+    row_number() over (partition by mapped_cust_id order by order_datetime_local asc nulls first, order_id) as rn_first,
+    row_number() over (partition by mapped_cust_id order by order_datetime_local desc nulls last, order_id desc) as rn_last,
+    row_number() over (partition by mapped_cust_id
+                       order by mapped_email is null, order_datetime_local desc nulls last, order_id desc) as rn_email
+  from person
+),
+attrs as (
+  select r.mapped_cust_id,
+    max(case when rn_email = 1 then mapped_email end) as mapped_email,
+    count(*) as lifetime_order_count, count(*) filter (where is_catering) as lifetime_catering_order_count,
+    count(*) filter (where is_guest_order) as lifetime_guest_order_count,
+    cast(sum(net_sales) as decimal(18,2)) as lifetime_net_sales, cast(sum(gross_sales) as decimal(18,2)) as lifetime_gross_sales,
+    cast(sum(net_sales) / count(*) as decimal(18,6)) as lifetime_avg_check,
+    max(case when rn_first = 1 then business_date end) as first_order_date,
+    max(case when rn_last = 1 then business_date end) as last_order_date,
+    max(case when rn_first = 1 then store_id end) as first_order_store_id,
+    max(case when rn_last = 1 then store_id end) as last_order_store_id,
+    max(case when rn_first = 1 then revenue_category end) as first_order_revenue_category,
+    max(case when rn_last = 1 then revenue_category end) as last_order_revenue_category,
+    cast(any_value(a.yesterday) - max(case when rn_last = 1 then business_date end) as integer) as days_since_last_order,
+    cast(any_value(a.yesterday) - max(case when rn_first = 1 then business_date end) as integer) as customer_tenure_days,
+    count(distinct store_id) as lifetime_store_count,
+    count(*) filter (where business_date > a.yesterday - 30 and business_date <= a.yesterday) as orders_l30,
+    count(*) filter (where business_date > a.yesterday - 90 and business_date <= a.yesterday) as orders_l90,
+    count(*) filter (where business_date > a.yesterday - 365 and business_date <= a.yesterday) as orders_l365,
+    cast(coalesce(sum(net_sales) filter (where business_date > a.yesterday - 30 and business_date <= a.yesterday), 0) as decimal(18,2)) as net_sales_l30,
+    cast(coalesce(sum(net_sales) filter (where business_date > a.yesterday - 90 and business_date <= a.yesterday), 0) as decimal(18,2)) as net_sales_l90,
+    cast(coalesce(sum(net_sales) filter (where business_date > a.yesterday - 365 and business_date <= a.yesterday), 0) as decimal(18,2)) as net_sales_l365
+  from ranked r, as_of a group by r.mapped_cust_id
+)"""
+
+ORDER_SEQUENCE_SQL = _O + """
+select order_id, mapped_cust_id, business_date,
+  row_number() over w as customer_order_count,
+  cast(business_date - lag(business_date) over w as integer) as days_since_prev_order
+from orders_x where mapped_cust_id is not null
+window w as (partition by mapped_cust_id order by order_datetime_local asc nulls first, order_id)
+"""
+
+CUSTOMER_ATTRIBUTE_SQL = PERSON_CTES + " select * from attrs"
+
+TOP_CUSTOMERS_SQL = PERSON_CTES + """
+select cast(row_number() over (order by lifetime_net_sales desc, mapped_cust_id) as integer) as rank, mapped_cust_id,
+  lifetime_order_count, lifetime_net_sales, last_order_date
+from attrs where lifetime_order_count >= 5 order by lifetime_net_sales desc, mapped_cust_id limit 50
+"""
+
+LAPSED_CUSTOMERS_SQL = PERSON_CTES + """
+select mapped_cust_id, mapped_email, orders_l365, lifetime_net_sales, last_order_date
+from attrs where orders_l90 = 0 and orders_l365 >= 6
+"""
+
+CUSTOMER_COUNTS_SQL = PERSON_CTES + """
+select cast(date_trunc('month', business_date) as date) as month, count(distinct mapped_cust_id) as customers, count(*) as orders,
+  cast(sum(net_sales) as decimal(18,2)) as net_sales from person group by 1
+"""
+
+GUEST_SHARE_SQL = _O + """
+select business_date, count(*) as orders, count(*) filter (where is_guest_order) as guest_orders,
+  (count(*) filter (where is_guest_order)) / count(*) as share_all,
+  case when count(*) filter (where order_source in ('Web', 'Mobile Web', 'iOS', 'ios', 'android')) > 0 then
+    (count(*) filter (where is_guest_order)) / (count(*) filter (where order_source in ('Web', 'Mobile Web', 'iOS', 'ios', 'android'))) end as share_digital,
+  case when count(*) filter (where order_source in ('Web', 'Mobile Web')) > 0 then
+    (count(*) filter (where is_guest_order)) / (count(*) filter (where order_source in ('Web', 'Mobile Web'))) end as share_web
+from orders_x where real_store group by 1
+"""
+
+FIRST_VS_REPEAT_SQL = _O + """
+, seq as (
+  select order_id, row_number() over (partition by mapped_cust_id
+    order by order_datetime_local asc nulls first, order_id) as n
+  from orders_x where mapped_cust_id is not null
+)
+select business_date,
+  case when mapped_cust_id is null then 'Unidentified' when not coalesce(customer_type = 'person', false) then 'Non-person'
+       when n = 1 then 'First-time' else 'Repeat' end as bucket,
+  count(*) as orders, cast(sum(net_sales) as decimal(18,2)) as net_sales
+from orders_x left join seq using (order_id) where real_store group by 1, 2
+"""
+
+REPEAT_COHORTS_SQL = PERSON_CTES + """
+, firsts as (
+  select mapped_cust_id, max(case when rn_first = 1 then business_date end) as d1,
+    max(case when rn_first = 2 then business_date end) as d2,
+    bool_or(case when rn_first = 1 then is_guest_order end) as first_order_guest
+  from ranked group by 1
+), c as (
+  select *, date_trunc('month', d1) as cohort_month, d2 - d1 as gap from firsts, as_of
+  where last_day(date_trunc('month', d1)) <= today - 90
+)
+select cast(cohort_month as date) as cohort_month, first_order_guest, count(*) as customers,
+  count(*) filter (where d2 is not null and gap <= 90) as repeaters,
+  (count(*) filter (where d2 is not null and gap <= 90)) / count(*) as repeat_rate,
+  avg(gap) filter (where d2 is not null and gap <= 90) as avg_days_to_second
+from c group by 1, 2
+"""
+
+MASK_INTERNAL_TRAFFIC_SQL = _O + """
+select order_id, mapped_cust_id, customer_type from orders_x
+where not coalesce(customer_type in ('kiosk', 'internal'), false)
+"""
+
+OFFLINE_CONVERSION_EXPORT_SQL = PERSON_CTES + r"""
+, ph as (
+  select *, regexp_replace(dig_phone, '[^0-9]', '', 'g') as d from person where order_timestamp_utc is not null
+), ph2 as (
+  select *, case when length(d) = 11 and starts_with(d, '1') then substr(d, 2, 10) else d end as d10 from ph
+)
+select order_id, strftime(order_timestamp_utc, '%Y-%m-%dT%H:%M:%S') || '+00:00' as event_time,
+  case when length(d10) = 10 then sha256('+1' || d10) end as hashed_phone, net_sales as value
+from ph2
+"""
+
+RECONCILE_CUSTOMERS_SQL = PERSON_CTES + """
+select mapped_cust_id, 0::bigint as attr_orders, 0::bigint as order_orders, 0::decimal(18,2) as attr_net_sales,
+  0::decimal(18,2) as order_net_sales, 0::bigint as attr_guest_orders, 0::bigint as order_guest_orders
+from attrs where false
+"""

@@ -183,3 +183,189 @@ def loyalty_link_health(spark: SparkSession, root: str, start=None, as_of=None,
                                        F.count("loyalty_cust_id").alias("linked"))
     return (g.withColumn("link_share", ratio(F.col("linked"), F.col("orders")))
              .withColumn("is_fault", (F.col("business_date") < F.lit(a)) & (F.col("link_share") < 0.15)))
+
+
+# Reference SQL (DuckDB) of the loyalty jobs at their default parameters.
+LOYALTY_CTES = r"""
+with led as (
+  select * exclude (rn) from (
+    select *, row_number() over (partition by point_transaction_id
+                                 order by last_updated_at desc, reference_type desc) as rn from point_ledger) where rn = 1
+),
+as_of as (select max(create_date) + 1 as today from point_ledger),
+acct as (
+  select m.user_id, lower(m.user_id) as user_key, u.a.point_account, u.a.current_balance, u.a.lifetime_value,
+    u.a.updated_at
+  from loyalty_members m, unnest(m.accounts) as u(a) where coalesce(u.a.is_active, false)
+),
+acct_k as (select user_key, point_account, any_value(user_id) as member_user_id from acct group by 1, 2),
+la as (
+  select l.*, k.member_user_id from led l
+  join acct_k k on k.user_key = lower(l.user_id) and k.point_account = l.point_account
+),
+balance as (
+  select b.user_id, b.point_account, cast(b.current_balance as decimal(18,2)) as current_balance,
+    cast(b.lifetime_value as decimal(18,2)) as lifetime_value, b.row_count, b.row_count > 1 as is_duplicate,
+    t.n as account_type_count, t.n > 1 as has_multiple_types
+  from (select *, row_number() over (partition by user_id, point_account
+                                     order by updated_at desc nulls last, current_balance desc nulls last) as rn,
+               count(*) over (partition by user_id, point_account) as row_count from acct) b
+  join (select user_id, count(distinct point_account) as n from acct group by 1) t using (user_id)
+  where b.rn = 1
+),
+debits as (
+  select *, coalesce(sum(case when point_modification < 0 then -point_modification end)
+                     over (partition by member_user_id, point_account), 0) as deb from la
+),
+credits as (
+  select *, sum(point_modification) over (partition by member_user_id, point_account
+    order by create_date, transaction_id, point_transaction_id rows between unbounded preceding and current row) as run
+  from debits where point_modification > 0
+),
+lots as (
+  select member_user_id as user_id, point_account, create_date, least(point_modification, run - deb) as points,
+    case when point_account = 'Catering Points' then
+           case when create_date <= make_date(year(create_date), 11, 30) then make_date(year(create_date), 11, 30)
+                else make_date(year(create_date) + 1, 11, 30) end
+         else cast(last_day(create_date) + interval 12 month as date) end as expiry_date
+  from credits where run > deb
+),
+expiring as (
+  select user_id, point_account, expiry_date, cast(sum(points) as decimal(18,2)) as points_expiring,
+    cast(expiry_date + 1 as date) as sweep_date, cast(expiry_date - any_value(a.today) as integer) as days_left,
+    expiry_date < any_value(a.today) as is_past_due
+  from lots, as_of a group by 1, 2, 3
+),
+tiers as (select user_id, unnest(t) from (select user_id, unnest(tiers) as t from loyalty_members)),
+membership as (
+  select user_id,
+    coalesce(bool_or(exited_at is null and tier_system = 'individual'), false) as is_individual_member,
+    coalesce(bool_or(exited_at is null and tier_system = 'catering'), false) as is_catering_member,
+    max(case when cur = 1 and exited_at is null and tier_system = 'individual' then tier_level end) as tier_level,
+    min(joined_at) as first_joined_at, max(exited_at) as last_exited_at
+  from (select *, row_number() over (partition by user_id, (exited_at is null and tier_system = 'individual')
+                                     order by joined_at desc nulls last, created_at desc nulls last,
+                                              tier_rank desc nulls last) as cur from tiers)
+  group by 1
+),
+mapped as (
+  select user_id, email, updated_at,
+    (select x.external_user_id from unnest(mappings) as t(x)
+     order by x.updated_at desc nulls last, x.external_user_id desc nulls last limit 1) as external_user_id
+  from loyalty_members
+),
+spine as (
+  select * exclude (rn) from (
+    select *, row_number() over (partition by external_user_id order by updated_at desc nulls last, user_id desc) as rn
+    from mapped where external_user_id is not null) where rn = 1
+  union all by name
+  select * from mapped where external_user_id is null
+),
+members as (
+  select s.user_id, s.external_user_id,
+    case when starts_with(lower(trim(s.email)), 'cater_') then substr(lower(trim(s.email)), 7)
+         else lower(trim(s.email)) end as email_normalized,
+    coalesce(p.is_individual_member, false) as is_individual_member,
+    coalesce(p.is_catering_member, false) as is_catering_member,
+    p.tier_level, p.first_joined_at, p.last_exited_at
+  from spine s left join membership p using (user_id)
+),
+activity as (
+  select point_transaction_id, member_user_id as user_id, point_account, create_date as activity_date,
+    case audit_type when 1 then 'issued' when 2 then 'redeemed' when 4 then 'expired' when 16 then 'adjustment'
+                    else 'unknown' end as activity_type,
+    point_modification,
+    case when point_modification > 0 then point_modification else 0 end as points_issued,
+    case when point_modification < 0 then -point_modification else 0 end as points_removed,
+    case when audit_type = 2 then abs(point_modification) else 0 end as points_redeemed,
+    case when audit_type = 4 then abs(point_modification) else 0 end as points_expired
+  from la
+),
+offers as (
+  select user_id, unnest(o) from (select user_id, unnest(offers) as o from loyalty_members)
+),
+usage as (
+  select user_offer_id, user_id, offer_id, upper(root_offer_id) as root_offer_id, offer_name,
+    reward_store as offer_kind, redeem_date is not null as is_redeemed,
+    redeem_date is null and coalesce(redemption_end_date < cast(a.today as timestamptz), false) as is_expired_unredeemed,
+    case when redeem_date is not null then cast(cast(redeem_date as date) - cast(acquire_date as date) as integer) end
+      as days_to_redeem,
+    coalesce(create_date = date '2024-08-15', false) as is_bulk_load
+  from offers, as_of a
+),
+participation as (
+  select a.activity_id, a.create_date, a.user_id, m.external_user_id, a.campaign_id, a.campaign_name, a.creative_type,
+    case when a.action in ('earned', 'awarded', 'evaluated', 'error', 'reversed') then a.action else 'other' end as outcome
+  from loyalty_activity a
+  left join (select lower(user_id) as k, any_value(external_user_id) as external_user_id from members group by 1) m
+    on m.k = lower(a.user_id)
+  where a.creative_type in ('achievement', 'reward', 'points_multiplier')
+)"""
+
+PROGRAM_MEMBERSHIP_SQL = LOYALTY_CTES + " select * from membership"
+LOYALTY_MEMBER_SQL = LOYALTY_CTES + " select * from members"
+POINTS_BALANCE_SQL = LOYALTY_CTES + " select * from balance"
+POINTS_EXPIRY_SQL = LOYALTY_CTES + " select * from expiring"
+POINTS_ACTIVITY_SQL = LOYALTY_CTES + " select * from activity"
+OFFER_USAGE_SQL = LOYALTY_CTES + " select * from usage"
+CAMPAIGN_PARTICIPATION_SQL = LOYALTY_CTES + " select * from participation"
+
+POINTS_FLOW_SQL = LOYALTY_CTES + """
+select cast(date_trunc('month', activity_date) as date) as month, point_account,
+  cast(sum(points_issued) as decimal(18,2)) as points_issued, cast(sum(points_redeemed) as decimal(18,2)) as points_redeemed,
+  cast(sum(points_expired) as decimal(18,2)) as points_expired, count(distinct user_id) as active_members
+from activity group by 1, 2
+"""
+
+EXPIRY_FORECAST_SQL = LOYALTY_CTES + """
+select cast(date_trunc('month', expiry_date) as date) as expiry_month, count(distinct user_id) as members,
+  cast(sum(points_expiring) as decimal(18,2)) as points
+from expiring, as_of a
+where expiry_date >= a.today and expiry_date < cast(date_trunc('month', a.today) + interval 6 month as date)
+group by 1
+"""
+
+OFFER_REDEMPTION_SQL = LOYALTY_CTES + """
+select offer_id, offer_kind, count(*) as issued, count(*) filter (where is_redeemed) as redeemed,
+  (count(*) filter (where is_redeemed)) / count(*) as redemption_rate,
+  count(*) filter (where is_expired_unredeemed) as expired_unredeemed
+from usage where not is_bulk_load group by 1, 2
+"""
+
+CAMPAIGN_PARTICIPANTS_SQL = LOYALTY_CTES + """
+, names as (
+  select campaign_id, campaign_name from (
+    select campaign_id, campaign_name, row_number() over (partition by campaign_id order by count(*) desc, campaign_name) as rn
+    from participation where campaign_name is not null group by 1, 2) where rn = 1
+)
+select p.campaign_id, n.campaign_name, count(distinct lower(p.user_id)) as participants
+from participation p left join names n using (campaign_id)
+where p.outcome in ('earned', 'awarded') group by 1, 2
+"""
+
+BALANCE_AT_RISK_SQL = LOYALTY_CTES + """
+select b.user_id, b.point_account, b.current_balance, cast(coalesce(r.p, 0) as decimal(18,2)) as points_at_risk
+from balance b left join (
+  select user_id, point_account, sum(points_expiring) as p from expiring, as_of a
+  where expiry_date between a.today and a.today + 90 group by 1, 2) r using (user_id, point_account)
+where b.current_balance > 0
+"""
+
+LOYALTY_KPIS_SQL = LOYALTY_CTES + """
+select (select cast(coalesce(sum(current_balance), 0) as decimal(18,2)) from balance) as points_liability,
+  (select cast(coalesce(sum(lifetime_value), 0) as decimal(18,2)) from balance) as lifetime_points,
+  (select count(*) from membership where is_individual_member or is_catering_member) as active_members,
+  (select count(distinct user_id) from balance where current_balance > 0) as members_with_balance,
+  (select count(*) from membership where not is_catering_member
+     and user_id in (select user_id from tiers where tier_system = 'catering')) as lapsed_catering_members
+"""
+
+RECONCILE_POINTS_SQL = LOYALTY_CTES + """
+, s as (select lower(user_id) as user_key, point_account, sum(current_balance) as stored from balance group by 1, 2),
+l as (select lower(member_user_id) as user_key, point_account, sum(point_modification) as ledger from la group by 1, 2),
+f as (select lower(user_id) as user_key, point_account, sum(points_expiring) as fifo from expiring group by 1, 2)
+select user_key, point_account, cast(stored as decimal(18,2)) as stored, cast(ledger as decimal(18,2)) as ledger,
+  cast(fifo as decimal(18,2)) as fifo, coalesce(stored = ledger, false) as ledger_matches,
+  coalesce(stored = fifo, false) as fifo_matches
+from s full join l using (user_key, point_account) full join f using (user_key, point_account)
+"""

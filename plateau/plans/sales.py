@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plateau.config import DEFAULT, Config
-from plateau.operators.discounts import DETAIL_AMOUNT, DETAIL_COLUMNS, discount_detail, payment_tender
-from plateau.operators.lines import merchandise_lines as _merch, sale_shape as _shape
+from plateau.operators.discounts import DETAIL_AMOUNT, DETAIL_COLUMNS, DETAIL_CTES, discount_detail, payment_tender
+from plateau.operators.lines import LINE_CTES, merchandise_lines as _merch, sale_shape as _shape
 from plateau.operators.orders import MONEY, ORDER_MART_CTES, loyalty_order_link as _link
 from plateau.operators.orders import store_zone_fill as _zones
 from plateau.plans.common import RATE, Builds, ratio
@@ -374,3 +374,169 @@ from orders_x where real_store
 group by 1, 2
 """
 
+
+
+# Reference SQL (DuckDB) of the order-domain jobs at their default parameters.
+_LINES = ORDER_MART_CTES + LINE_CTES
+_DETAIL = _LINES + DETAIL_CTES
+_REAL_LINES = "(select l.* from lines_f l join orders_x o on o.order_id = l.order_id where o.real_store)"
+
+STORE_ZONE_FILL_SQL = ORDER_MART_CTES + "select store_id, timezone_name from stores_f"
+
+LOYALTY_ORDER_LINK_SQL = ORDER_MART_CTES + "select order_id, loyalty_user_id, loyalty_cust_id, loyalty_email from link"
+
+ORDER_LINES_SQL = _LINES + """
+select order_id, line_item_type, order_item_id, item_id_seq_num, item_id, description, item_name, rev_center_name,
+  parent_rev_center_name, combo_key, qty, amount, item_gross_sales from lines_f
+"""
+
+DISCOUNT_DETAIL_SQL = _DETAIL + """
+select order_id, business_date, program_id, component_seq, discount_amount, points, discount_origin, discount_type,
+  is_employee_meal_discount, discount_name, root_offer_id from detail
+"""
+
+COMBO_COMPOSITION_SQL = _LINES + """
+select combo_key, l.order_id, array_to_string(list_sort(list_distinct(list(revenue_center))), ' & ') as composition
+from lines_f l join orders_x o on o.order_id = l.order_id
+where l.line_item_type in ('item', 'fee') and l.revenue_center in ('Soups', 'Salads', 'Sandwiches') and not o.is_catering
+group by combo_key, l.order_id having count(*) > 1
+"""
+
+SALE_SHAPE_SQL = _LINES + """
+select order_id, order_item_id,
+  case when composite_item_id is not null then 'combo_part'
+       when parent_rev_center_name is not distinct from rev_center_name then 'alone'
+       when parent_rev_center_name = 'Combos' then 'combo_slot' else 'catering_box' end as sale_shape
+from lines_f where line_item_type = 'item'
+"""
+
+ITEM_SALES_SQL = _LINES + f"""
+select business_date, item_name, cast(sum(qty) as bigint) as units, count(distinct order_id) as orders,
+  cast(sum(item_gross_sales) as decimal(18,2)) as gross_sales, cast(sum(pos_net) as decimal(18,2)) as net_sales
+from {_REAL_LINES} where line_item_type = 'item' group by 1, 2
+"""
+
+TOP_ITEMS_SQL = _LINES + f"""
+select cast(row_number() over (order by qty desc, item_name asc nulls first, item_size asc nulls first) as integer) as rank,
+  item_name, item_size, qty, orders, gross_sales from (
+  select item_name, item_size, cast(sum(qty) as bigint) as qty, count(distinct order_id) as orders,
+    cast(sum(item_gross_sales) as decimal(18,2)) as gross_sales
+  from {_REAL_LINES} where line_item_type = 'item' and revenue_center in ('Soups', 'Salads', 'Sandwiches')
+  group by 1, 2) order by qty desc, item_name asc nulls first, item_size asc nulls first limit 25
+"""
+
+FIND_ITEMS_SQL = _LINES + f"""
+select item_name, count(*) as lines, cast(sum(qty) as bigint) as units,
+  cast(sum(item_gross_sales) as decimal(18,2)) as gross_sales
+from {_REAL_LINES} where line_item_type = 'item' and contains(lower(item_name), 'soup') group by 1
+"""
+
+MODIFICATION_RATE_SQL = _LINES + f"""
+, mods as (
+  select distinct order_id, order_item_id from lines_f
+  where line_item_type = 'modifier' and (starts_with(lower(trim(description)), 'no ')
+    or starts_with(lower(trim(description)), 'add ') or starts_with(lower(trim(description)), 'substitute ')
+    or starts_with(lower(trim(description)), 'sub ') or starts_with(lower(trim(description)), 'extra '))
+)
+select l.item_name, count(*) as item_lines, count(m.order_id) as modified_lines,
+  count(m.order_id) / count(*) as modification_rate
+from {_REAL_LINES} l join mart mo on mo.order_id = l.order_id and mo.digital_order_id is not null
+left join mods m on m.order_id = l.order_id and m.order_item_id = l.order_item_id
+where l.line_item_type = 'item' group by 1
+"""
+
+MERCHANDISE_LINES_SQL = _LINES + """
+select order_id, line_item_type, order_item_id, item_id_seq_num, item_name, amount from lines_f
+where not (coalesce(lower(line_item_type) in ('discount', 'promotion'), false)
+  or coalesce(lower(rev_center_name) in ('discount', 'promotion'), false))
+"""
+
+RECONCILE_SELLABLE_SQL = _LINES + """
+select m.order_id, m.has_order_items, (coalesce(s.g, 0) > 0 or coalesce(s.n, 0) > 0) as from_lines
+from mart m left join (select order_id, sum(amount) as g, sum(pos_net) as n from lines_f
+  where line_item_type in ('item', 'fee', 'tip') group by 1) s on s.order_id = m.order_id
+where m.has_order_items <> (coalesce(s.g, 0) > 0 or coalesce(s.n, 0) > 0)
+"""
+
+RECONCILE_LINES_SQL = _LINES + """
+select * from (
+  select o.order_id, o.gross_sales, cast(coalesce(s.lg, 0) as decimal(18,2)) as line_gross, o.discount_amount,
+    cast(coalesce(s.ld, 0) as decimal(18,2)) as line_discounts, o.promotions_amount,
+    cast(coalesce(s.lp, 0) as decimal(18,2)) as line_promotions
+  from orders_x o join (
+    select order_id, sum(case when line_item_type in ('item', 'fee', 'modifier') then item_gross_sales end) as lg,
+      sum(case when line_item_type = 'discount' then amount end) as ld,
+      sum(case when line_item_type = 'promotion' then amount end) as lp
+    from lines_f group by 1) s on s.order_id = o.order_id
+  where o.has_order_items)
+where abs(gross_sales - line_gross) > 0.005 or abs(discount_amount - line_discounts) > 0.005
+  or abs(promotions_amount - line_promotions) > 0.005
+"""
+
+DISCOUNT_SUMMARY_SQL = _DETAIL + """
+select discount_type, discount_origin, count(distinct order_id) as orders,
+  cast(sum(discount_amount) as decimal(18,6)) as discount_amount, cast(sum(points) as bigint) as points
+from detail group by 1, 2
+"""
+
+EMPLOYEE_MEALS_SQL = _DETAIL + """
+select business_date, count(distinct order_id) as orders, cast(-sum(discount_amount) as decimal(18,6)) as cost
+from detail where is_employee_meal_discount group by 1
+"""
+
+EARNED_VS_GIVEN_SQL = _DETAIL + """
+select business_date, case when discount_type in ('reward', 'points') then 'earned' else 'given' end as bucket,
+  count(distinct order_id) as orders, cast(-sum(discount_amount) as decimal(18,6)) as amount
+from detail group by 1, 2
+"""
+
+DISCOUNT_RATE_SQL = _DETAIL + """
+select revenue_category, count(*) as orders, cast(sum(net_sales) as decimal(18,2)) as net_sales,
+  cast(sum(coalesce(d, 0)) as decimal(18,6)) as discount,
+  case when sum(net_sales) + sum(coalesce(d, 0)) <> 0
+       then cast(sum(coalesce(d, 0)) as double) / cast(sum(net_sales) + sum(coalesce(d, 0)) as double) end as discount_rate
+from orders_x o left join (select order_id, -sum(discount_amount) as d from detail group by 1) x using (order_id)
+where o.real_store group by 1
+"""
+
+PAYMENT_TENDER_CTES = r""",
+dig_pay as (
+  select d.id as digital_order_id,
+    coalesce(case when coalesce(t.p.wallet, '') <> '' then t.p.wallet
+                  when t.p.charge_status = 'succeeded' then t.p.card_network else t.p.tender_name end, 'unknown') as name,
+    t.p.amount
+  from digital_orders d, unnest(d.payments) as t(p)
+  where coalesce(t.p.is_processed, false) and not coalesce(t.p.is_cancelled, false) and not coalesce(t.p.is_failed, false)
+    and not coalesce(t.p.is_refund, false) and not coalesce(t.p.is_removed, false) and t.p.deleted_at is null
+),
+dig_lab as (
+  select digital_order_id, string_agg(name, ', ' order by amt desc, name) as dig_label
+  from (select digital_order_id, name, sum(amount) as amt from dig_pay group by 1, 2) group by 1
+),
+pos_pay as (
+  select h.order_id,
+    case when t.p.tender_name is null then 'unknown' when t.p.tender_name in ('AMEX', 'American Express') then 'amex'
+         when t.p.tender_name in ('Cash', 'cash') then 'cash'
+         when t.p.tender_name in ('House Account', 'House Acct') then 'house_account' else t.p.tender_name end as name,
+    t.p.amount
+  from hdr h, unnest(h.payments) as t(p) where not coalesce(t.p.is_deleted, false)
+),
+pos_lab as (
+  select order_id, string_agg(name, ', ' order by amt desc, name) as pos_label, cast(sum(amt) as decimal(18,2)) as pos_amount
+  from (select order_id, name, sum(amount) as amt from pos_pay group by 1, 2) group by 1
+),
+tender as (
+  select o.order_id,
+    lower(case when dl.dig_label is not null then dl.dig_label when pl.pos_label is not null then pl.pos_label
+               when o.total_discount_amount <> 0 and o.net_sales < 1 then 'discount' else 'no_payment' end) as tender_label,
+    pl.pos_amount
+  from orders_x o left join dig_lab dl on dl.digital_order_id = o.digital_order_id
+  left join pos_lab pl on pl.order_id = o.order_id
+)"""
+
+PAYMENT_TENDER_SQL = ORDER_MART_CTES + PAYMENT_TENDER_CTES + "select order_id, tender_label, pos_amount from tender"
+
+TENDER_MIX_SQL = ORDER_MART_CTES + PAYMENT_TENDER_CTES + """
+select t.tender_label, count(*) as orders, cast(sum(o.net_sales) as decimal(18,2)) as net_sales
+from orders_x o left join tender t using (order_id) where o.real_store group by 1
+"""

@@ -73,8 +73,12 @@ class Raw:
 
     @cached_property
     def ledger(self) -> DataFrame:
-        """One row per point transaction id; repeated ledger rows change nothing."""
-        return self.table("point_ledger").dropDuplicates(["point_transaction_id"])
+        """One row per point transaction id: the copy updated last (then the greatest reference type)."""
+        t = self.table("point_ledger")
+        rest = [c for c in t.columns if c != "point_transaction_id"]
+        return (t.groupBy("point_transaction_id")
+                .agg(F.max_by(F.struct(*rest), F.struct("last_updated_at", "reference_type")).alias("r"))
+                .select("point_transaction_id", "r.*"))
 
     @cached_property
     def events(self) -> DataFrame:
