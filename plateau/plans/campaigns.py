@@ -16,7 +16,7 @@ from plateau.config import DEFAULT, Config
 from plateau.functions.text import email_key, is_digits
 from plateau.operators import campaigns as C
 from plateau.operators.customers import order_sequence
-from plateau.operators.orders import MONEY
+from plateau.operators.orders import MONEY, ORDER_MART_CTES
 from plateau.plans.common import Builds, ratio
 from plateau.sources.tables import Raw, bounded_scan
 
@@ -383,3 +383,251 @@ def priority_flag(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> Data
                              & F.try_variant_get("_v", f"$.weather.{name}", "boolean"), F.lit(False))
         flag = F.when(is_true, F.lit(name)).otherwise(flag)
     return p.select("external_id", flag.alias("weather_flag"))
+
+
+# Reference SQL (DuckDB) of the campaign jobs at their default parameters.
+EVENT_CTES = r""",
+ev as (
+  select * exclude (rn) from (
+    select *, row_number() over (partition by id order by ingested_at) as rn from message_events) where rn = 1
+),
+evp as (
+  select *, coalesce(nullif(campaign_id, ''), canvas_id) as program_id,
+    case when (case when is_canvas is not null then is_canvas = 1 else coalesce(canvas_id <> '', false) end)
+         then 'canvas' else 'campaign' end as program_type,
+    case when (event_type = 'open' and channel in ('email', 'push')) or (event_type = 'read' and channel = 'rcs') then 'open'
+         when event_type = 'click' and channel in ('email', 'in_app', 'content_card', 'banner', 'sms', 'rcs') then 'click'
+         when event_type = 'reply' and channel in ('sms', 'rcs') then 'reply' end as engagement_type,
+    (event_type = 'open' and channel = 'email' and coalesce(machine_open, false)) as is_machine_open,
+    (event_type = 'send' and channel in ('email', 'push', 'sms', 'rcs', 'content_card'))
+      or (event_type = 'impression' and channel in ('banner', 'in_app')) as is_activity,
+    (event_type = 'send' and channel in ('email', 'push', 'sms', 'rcs'))
+      or (event_type = 'impression' and channel in ('banner', 'in_app', 'content_card')) as is_reach
+  from ev
+),
+activity as (
+  select id, external_user_id, workspace, event_date, event_timestamp, program_id, program_type, channel,
+    message_variation_id, dispatch_id, event_type as activity_type from evp where is_activity
+),
+eng as (
+  select id, external_user_id, workspace, event_date, event_timestamp, program_id, channel, engagement_type,
+    dispatch_id, is_machine_open, not is_machine_open as is_human from evp where engagement_type is not null
+),
+sends as (
+  select id as event_id, cast(external_user_id as bigint) as cust, program_id, channel, message_variation_id,
+    cast(event_timestamp as timestamptz) as exposure_utc
+  from evp where event_type = 'send' and channel in ('email', 'push', 'sms', 'rcs') and workspace = 'main'
+    and program_id is not null and regexp_full_match(coalesce(external_user_id, ''), '[0-9]+')
+)"""
+
+_O_EVENTS = ORDER_MART_CTES + EVENT_CTES
+_EVENTS = "with _unused as (select 1)" + EVENT_CTES
+_PERSON_UTC = ("(select order_id, business_date, mapped_cust_id as cust, net_sales, order_timestamp_utc as order_utc "
+               "from orders_x where real_store and customer_type = 'person' and mapped_cust_id is not null "
+               "and order_timestamp_utc is not null)")
+
+MESSAGE_ACTIVITY_SQL = _EVENTS + " select * from activity where workspace = 'main'"
+MESSAGE_ENGAGEMENTS_SQL = _EVENTS + " select * from eng where workspace = 'main'"
+
+CAMPAIGN_DAYS_SQL = _EVENTS + """
+select program_id, event_date, list_sort(list_distinct(list(channel))) as channels, count(distinct id) as events,
+  count(distinct external_user_id) as users
+from activity where workspace = 'main' and program_id is not null group by 1, 2
+"""
+
+USER_ENGAGEMENT_SQL = _EVENTS + """
+select external_user_id, program_id, min(event_timestamp) as first_engaged, max(event_timestamp) as last_engaged,
+  count(distinct id) as engagements, list_sort(list_distinct(list(channel))) as channels
+from eng where workspace = 'main' and is_human and program_id is not null and external_user_id is not null group by 1, 2
+"""
+
+ENGAGEMENT_RATE_SQL = _EVENTS + """
+, b as (select program_id, count(distinct external_user_id) as base_users from activity
+        where workspace = 'main' and activity_type = 'send' group by 1),
+e as (select program_id, count(distinct case when is_human then external_user_id end) as engaged_human,
+        count(distinct external_user_id) as engaged_all from eng where workspace = 'main' group by 1)
+select program_id, coalesce(base_users, 0) as base_users, coalesce(engaged_human, 0) as engaged_human,
+  coalesce(engaged_all, 0) as engaged_all,
+  case when e.program_id is not null and coalesce(base_users, 0) > 0 then engaged_human / base_users end as rate_human,
+  case when e.program_id is not null and coalesce(base_users, 0) > 0 then engaged_all / base_users end as rate_all
+from b full join e using (program_id)
+"""
+
+CAMPAIGN_DAY_FACT_SQL = _EVENTS + """
+select event_date, workspace, program_id, channel, message_variation_id,
+  count(*) filter (where event_type = 'send') as send_events,
+  count(*) filter (where event_type = 'impression') as impression_events,
+  count(*) filter (where event_type = 'delivery') as delivered_events,
+  count(*) filter (where engagement_type = 'open') as opens_all,
+  count(*) filter (where engagement_type = 'open' and not is_machine_open) as opens_human,
+  count(*) filter (where engagement_type = 'click') as clicks,
+  count(*) filter (where engagement_type = 'reply') as replies,
+  count(*) filter (where event_type = 'unsubscribe') as unsubscribes,
+  count(*) filter (where event_type = 'bounce') as bounces,
+  count(distinct external_user_id) filter (where is_reach) as unique_sent_users,
+  count(distinct external_user_id) filter (where event_type = 'delivery') as unique_delivered_users,
+  count(distinct external_user_id) filter (where engagement_type = 'open' and not is_machine_open) as unique_openers_human,
+  count(distinct external_user_id) filter (where engagement_type = 'click') as unique_clickers,
+  count(distinct external_user_id) filter (where engagement_type = 'reply') as unique_repliers,
+  count(distinct external_user_id) filter (where is_reach and regexp_full_match(external_user_id, '[0-9]+'))
+    as unique_sent_users_matchable
+from evp
+where program_id is not null and (event_type in ('send', 'impression', 'delivery', 'unsubscribe', 'bounce')
+  or engagement_type is not null)
+group by 1, 2, 3, 4, 5
+"""
+
+SUBSCRIPTION_CHANGES_SQL = _EVENTS + """
+select event_date, channel,
+  lower(case when json_valid(properties) then json_extract_string(properties, '$.subscription_status') end) as status,
+  case when json_valid(properties) then json_extract_string(properties, '$.state_change_source') end as source,
+  count(distinct id) as changes
+from ev where event_type = 'subscription' group by 1, 2, 3, 4
+"""
+
+ALL_CONVERSIONS_SQL = _EVENTS + """
+select id, external_user_id, event_timestamp, program_id,
+  case when coalesce(campaign_id, '') <> '' then 'campaign' else 'canvas' end as source,
+  try_cast(case when json_valid(properties) then json_extract_string(properties, '$.order_id') end as bigint) as order_ref,
+  try_cast(case when json_valid(properties) then json_extract_string(properties, '$.revenue') end as double) as revenue
+from evp where event_type = 'conversion'
+"""
+
+DISPATCH_ENGAGEMENT_SQL = _EVENTS + """
+, s as (
+  select * from (
+    select dispatch_id, external_user_id, id as send_event_id, event_timestamp as send_timestamp,
+      row_number() over (partition by dispatch_id, external_user_id order by event_timestamp, id) as rn
+    from ev where event_type = 'send' and dispatch_id is not null and external_user_id is not null) where rn = 1
+)
+select e.id as engagement_id, e.engagement_type, e.program_id, s.send_event_id, s.send_timestamp,
+  (epoch(e.event_timestamp) - epoch(s.send_timestamp)) / 3600.0 as hours_from_send
+from eng e left join s on s.dispatch_id = e.dispatch_id and s.external_user_id = e.external_user_id
+where e.workspace = 'main'
+"""
+
+LAST_TOUCH_SQL = _O_EVENTS + f"""
+, pairs as (
+  select o.*, s.event_id, s.program_id, s.channel, s.message_variation_id, s.exposure_utc
+  from {_PERSON_UTC} o join sends s on s.cust = o.cust
+    and s.exposure_utc >= o.order_utc - interval 72 hour and s.exposure_utc <= o.order_utc
+)
+select order_id, business_date, cust as mapped_cust_id, net_sales, program_id, channel, message_variation_id,
+  exposure_utc, (epoch(order_utc) - epoch(exposure_utc)) / 3600.0 as hours_to_order, competing_programs
+from (select *, row_number() over (partition by order_id order by exposure_utc desc, program_id, event_id) as rn,
+        count(distinct program_id) over (partition by order_id) as competing_programs from pairs)
+where rn = 1
+"""
+
+EXPOSURE_COVERAGE_SQL = _O_EVENTS + f"""
+, o as {_PERSON_UTC},
+p as (
+  select o.order_id, floor((epoch(o.order_utc) - epoch(s.exposure_utc)) / 3600) as h, s.program_id
+  from o join sends s on s.cust = o.cust
+    and s.exposure_utc >= o.order_utc - interval 336 hour and s.exposure_utc <= o.order_utc
+),
+per as (
+  select order_id, min(h) as h, count(distinct case when h <= 72 then program_id end) as p3,
+    count(distinct case when h <= 168 then program_id end) as p7 from p group by 1
+)
+select count(*) as person_orders, 100.0 * count(*) filter (where h is null) / count(*) as pct_no_exposure,
+  100.0 * count(*) filter (where h <= 24) / count(*) as pct_within_1d,
+  100.0 * count(*) filter (where h <= 48) / count(*) as pct_within_2d,
+  100.0 * count(*) filter (where h <= 72) / count(*) as pct_within_3d,
+  100.0 * count(*) filter (where h <= 120) / count(*) as pct_within_5d,
+  100.0 * count(*) filter (where h <= 168) / count(*) as pct_within_7d,
+  avg(coalesce(p3, 0)) as avg_programs_3d, avg(coalesce(p7, 0)) as avg_programs_7d
+from o left join per using (order_id)
+"""
+
+CLICK_TO_ORDER_SQL = _O_EVENTS + f"""
+, c as (
+  select distinct cast(external_user_id as bigint) as cust, cast(event_timestamp as timestamptz) as click_utc from ev
+  where event_type = 'click' and channel = 'email' and workspace = 'main'
+    and regexp_full_match(coalesce(external_user_id, ''), '[0-9]+')
+),
+h as (
+  select c.cust, c.click_utc, min(floor((epoch(o.order_utc) - epoch(c.click_utc)) / 3600)) as h
+  from c join {_PERSON_UTC} o on o.cust = c.cust and o.order_utc >= c.click_utc
+    and o.order_utc < c.click_utc + interval 336 hour
+  group by 1, 2
+)
+select count(*) as clicks, 100.0 * count(h.h) / count(*) as pct_ordered_14d,
+  100.0 * count(*) filter (where h.h <= 6) / count(*) as pct_within_6h,
+  100.0 * count(*) filter (where h.h <= 24) / count(*) as pct_within_1d,
+  100.0 * count(*) filter (where h.h <= 48) / count(*) as pct_within_2d,
+  100.0 * count(*) filter (where h.h <= 72) / count(*) as pct_within_3d,
+  100.0 * count(*) filter (where h.h <= 120) / count(*) as pct_within_5d,
+  100.0 * count(*) filter (where h.h <= 168) / count(*) as pct_within_7d,
+  100.0 * count(*) filter (where h.h <= 336) / count(*) as pct_within_14d
+from c left join h using (cust, click_utc)
+"""
+
+ONBOARDING_EVENTS_SQL = _O_EVENTS + """
+, firsts as (
+  select cast(mapped_cust_id as varchar) as external_user_id, order_timestamp_utc as t from (
+    select *, row_number() over (partition by mapped_cust_id order by order_datetime_local asc nulls first, order_id) as n
+    from orders_x where real_store and customer_type = 'person' and mapped_cust_id is not null) where n = 1
+    and order_timestamp_utc is not null
+)
+select e.event_type, count(distinct e.external_user_id) as customers, count(distinct e.id) as events
+from ev e join firsts f on f.external_user_id = e.external_user_id
+  and cast(e.event_timestamp as timestamptz) between f.t and f.t + interval 14 day
+group by 1
+"""
+
+PROGRAM_DIM_SQL = _EVENTS + """
+, named as (select *, case when program_type = 'canvas' then canvas_name else campaign_name end as name from evp
+            where program_id is not null)
+select workspace, program_id,
+  arg_max(program_type, (event_timestamp, id)) as program_type,
+  arg_max(name, (event_timestamp, name)) filter (where name is not null) as program_name,
+  min(event_date) as first_activity_date, max(event_date) as last_activity_date,
+  count(distinct event_date) as active_days, list_sort(list_distinct(list(channel))) as channels_used,
+  count(distinct message_variation_id) as variation_count, count(distinct name) as distinct_names_seen
+from named group by 1, 2
+"""
+
+PROGRAM_USER_SQL = _O_EVENTS + f"""
+, a as (select *, cast(event_timestamp as timestamptz) as utc from activity where external_user_id is not null),
+base as (
+  select workspace, program_id, external_user_id, min(utc) as first_exposure_utc, max(utc) as last_exposure_utc,
+    list_sort(list_distinct(list(channel))) as channels_touched from a group by 1, 2, 3
+),
+flags as (
+  select workspace, program_id, external_user_id,
+    bool_or(engagement_type = 'open' and not is_machine_open) as opened_human,
+    bool_or(engagement_type = 'click') as clicked, bool_or(engagement_type = 'reply') as replied
+  from evp where engagement_type is not null group by 1, 2, 3
+),
+unsub as (select distinct workspace, program_id, external_user_id from evp where event_type = 'unsubscribe'),
+att as (
+  select workspace, program_id, external_user_id, count(*) as n, sum(net_sales) as s from (
+    select distinct a.workspace, a.program_id, a.external_user_id, o.order_id, o.net_sales
+    from a join {_PERSON_UTC} o on o.cust = try_cast(a.external_user_id as bigint)
+      and regexp_full_match(a.external_user_id, '[0-9]+')
+      and o.order_utc >= a.utc and o.order_utc <= a.utc + interval 72 hour)
+  group by 1, 2, 3
+)
+select b.workspace, b.program_id, b.external_user_id, try_cast(b.external_user_id as bigint) as mapped_cust_id,
+  b.first_exposure_utc, b.last_exposure_utc, b.channels_touched,
+  coalesce(f.opened_human, false) as opened_human, coalesce(f.clicked, false) as clicked,
+  coalesce(f.replied, false) as replied, u.program_id is not null as unsubscribed,
+  coalesce(t.n, 0) as attributed_orders, cast(coalesce(t.s, 0) as decimal(18,2)) as attributed_net_sales
+from base b
+left join flags f on f.workspace = b.workspace and f.program_id is not distinct from b.program_id
+  and f.external_user_id = b.external_user_id
+left join unsub u on u.workspace = b.workspace and u.program_id is not distinct from b.program_id
+  and u.external_user_id = b.external_user_id
+left join att t on t.workspace = b.workspace and t.program_id is not distinct from b.program_id
+  and t.external_user_id = b.external_user_id
+"""
+
+EXTRACT_PROPERTIES_SQL = _EVENTS + """
+, j as (select id, case when json_valid(properties) then properties end as p from ev where event_type = 'custom')
+select id, json_extract_string(p, '$.name') as name, try_cast(json_extract_string(p, '$.store_id') as bigint) as store_id,
+  lower(trim(json_extract_string(p, '$.checkout.email'))) as checkout_email,
+  try_cast(json_extract_string(p, '$.checkout.items') as bigint) as checkout_items,
+  json_extract_string(p, '$.note') as note
+from j
+"""

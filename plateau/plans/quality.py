@@ -79,3 +79,28 @@ def table_profile(spark: SparkSession, root: str, tables=PROFILE_TABLES, cfg: Co
         g = g.select("table_name", "s.column_name", "rows", "s.nulls", "min_date", "max_date")
         out = g if out is None else out.unionByName(g)
     return out
+
+
+# Reference SQL (DuckDB) of the quality jobs at their default parameters.
+DUPLICATE_KEYS_SQL = """
+select 'pos_orders' as table_name, cast(order_id as varchar) as key_value, count(*) as rows, count(*) - 1 as surplus
+from pos_orders group by 2 having count(*) > 1
+union all
+select 'point_ledger', point_transaction_id, count(*), count(*) - 1 from point_ledger group by 2 having count(*) > 1
+union all
+select 'message_events', id, count(*), count(*) - 1 from message_events group by 2 having count(*) > 1
+"""
+
+
+def _hygiene_sql(table: str, col: str) -> str:
+    return f"""
+select '{table}' as table_name, '{col}' as column_name, count(*) as rows,
+  count(*) filter (where v <> lower(v) and v <> upper(v)) as mixed_case,
+  count(*) filter (where try_cast(trim(v) as bigint) is null) as not_numeric,
+  count(distinct v) as distinct_raw, count(distinct lower(trim(v))) as distinct_normalized,
+  (select count(*) from (select lower(trim({col})) from {table} where {col} is not null
+                         group by 1 having count(distinct {col}) > 1)) as one_to_many
+from (select {col} as v from {table} where {col} is not null)"""
+
+
+KEY_HYGIENE_SQL = "\nunion all\n".join(_hygiene_sql(t, c) for t, c in HYGIENE_COLUMNS)
