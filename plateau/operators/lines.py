@@ -3,9 +3,7 @@
 Items, fees and tips come from the POS line feed; modifiers are exploded
 from their parent line; discounts, promotions, gift cards and surcharges
 come from the adjustment feed.  All arms share one shape and are stacked
-with `unionByName`.  Each arm is keyed by order id, so the only shuffles
-are the header join (order id) and the window that finds a combo's parent
-(order id + combo key), which Catalyst plans on the same partitioning.
+with `unionByName` before any join, so each raw table is scanned once.
 """
 
 from __future__ import annotations
@@ -16,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plateau.config import DEFAULT, Config
-from plateau.operators.orders import MONEY, OrderBuild, not_deleted
+from plateau.functions.text import whole_word
+from plateau.operators.orders import MONEY, OrderBuild, is_live
 
 LINE_COLUMNS = [
     "order_id", "line_item_type", "order_item_id", "item_id_seq_num", "item_id", "description",
@@ -55,82 +54,89 @@ def item_type(line_type: Column, center: Column, cfg: Config = DEFAULT) -> Colum
 
 
 class LineBuild:
-    """Lazily assembled line mart over an `OrderBuild`."""
+    """Lazily assembled line mart over an `OrderBuild`.
+
+    One pass: live POS lines are exploded into their item row and one row
+    per modifier, stacked with the adjustment rows, joined once to the
+    order headers (order id) and once to the menu (item, store).  The
+    sellable flag, the adjustment ranks and the combo parent are windows
+    partitioned by order id first, so they run on the partitioning of the
+    header join without another shuffle, and each raw table is read once.
+    """
 
     def __init__(self, ob: OrderBuild):
         self.ob = ob
         self.cfg = ob.cfg
 
     @cached_property
-    def orders(self) -> DataFrame:
-        """Order context the lines carry: date, store, sellable flag, digital order."""
-        return self.ob.money.select("order_id", "business_date", "store_id", "has_order_items",
-                                    F.col("digital_order_id"))
-
-    @cached_property
-    def sold(self) -> DataFrame:
-        """Live item, fee and tip lines with their menu row."""
-        it = self.ob.items.where(F.col("live"))
-        return it.select(
-            "order_id", F.col("kind").alias("line_item_type"), F.col("id").alias("order_item_id"),
-            F.lit(1).cast("bigint").alias("item_id_seq_num"), "item_id", "description",
-            "menu_name", "revenue_center", "menu_group", "price", "composite_item_id",
-            F.col("gross").alias("amount"), F.col("net").alias("pos_net"), "modifiers",
-            "store_id", "business_date")
-
-    @cached_property
-    def modifiers(self) -> DataFrame:
-        """One line per modifier of a live line, under its parent's line id."""
-        menu = self.ob.raw.menu.select(
-            "item_id", "store_id", F.col("name").alias("menu_name"), "revenue_center", "menu_group", "price")
-        m = (self.sold.select("order_id", F.col("order_item_id").alias("parent_id"), "store_id", "business_date",
-                              F.explode("modifiers").alias("m"))
-             .select("order_id", F.col("parent_id").alias("order_item_id"),
-                     F.col("m.id").alias("item_id_seq_num"), F.col("m.item_id").alias("item_id"),
-                     F.col("m.modifier_code").alias("description"), F.col("m.gross").alias("amount"),
-                     F.col("m.net").alias("pos_net"), "store_id", "business_date"))
-        return (m.join(menu, ["item_id", "store_id"], "left")
-                 .withColumn("line_item_type", F.lit("modifier"))
-                 .withColumn("composite_item_id", F.lit(None).cast("bigint")))
-
-    @cached_property
-    def adjustments(self) -> DataFrame:
-        """Discount, gift card, promotion and surcharge lines with their keys and signs."""
-        o = self.orders
-        a = self.ob.raw.adjustments.join(o, "order_id")
-        live = not_deleted()
-        sellable = F.col("has_order_items")
-        by_prog = Window.partitionBy("order_id", "kind", "program_id").orderBy("id")
-        by_order = Window.partitionBy("order_id", "kind").orderBy("id")
-        keep = (F.when(F.col("kind").isin("discount", "promotion"), live & sellable)
-                .otherwise(F.lit(True)))
-        a = a.where(keep & F.col("kind").isin("discount", "gift_card", "promotion", "surcharge"))
-        rank_prog = F.row_number().over(by_prog).cast("bigint")
-        rank_order = F.row_number().over(by_order).cast("bigint")
-        oid = F.when(F.col("kind").isin("discount", "gift_card"), F.col("id")).otherwise(rank_order)
-        seq = F.when(F.col("kind").isin("discount", "gift_card"), rank_prog).otherwise(F.col("id"))
-        amount = F.when(F.col("kind").isin("discount", "promotion"), -F.col("amount")).otherwise(F.col("amount"))
-        return a.select(
-            "order_id", F.col("kind").alias("line_item_type"), oid.alias("order_item_id"),
-            seq.alias("item_id_seq_num"), F.col("program_id").alias("item_id"),
-            F.col("name").alias("description"), amount.cast(MONEY).alias("amount"),
-            F.lit(None).cast(MONEY).alias("pos_net"), "store_id", "business_date",
-            F.lit(None).cast("string").alias("menu_name"), F.lit(None).cast("string").alias("revenue_center"),
-            F.lit(None).cast("string").alias("menu_group"), F.lit(None).cast(MONEY).alias("price"),
-            F.lit(None).cast("bigint").alias("composite_item_id"), F.col("id").alias("adjustment_id"),
-            F.col("program_id"))
+    def raw_lines(self) -> DataFrame:
+        """Item, modifier and adjustment rows of the raw feeds, before any join."""
+        raw = self.ob.raw
+        live = raw.items.where(is_live())
+        item = F.struct(
+            F.lit("item").alias("src"), F.col("id").alias("order_item_id"),
+            F.lit(1).cast("bigint").alias("item_id_seq_num"), F.col("item_id").alias("item_id"),
+            F.col("description").alias("description"), F.col("gross").alias("amount"), F.col("net").alias("pos_net"),
+            F.col("composite_item_id").alias("composite_item_id"))
+        mods = F.transform(F.coalesce(F.col("modifiers"), F.array()), lambda m: F.struct(
+            F.lit("modifier").alias("src"), F.col("id").alias("order_item_id"), m["id"].alias("item_id_seq_num"),
+            m["item_id"].alias("item_id"), m["modifier_code"].alias("description"), m["gross"].alias("amount"),
+            m["net"].alias("pos_net"), F.lit(None).cast("bigint").alias("composite_item_id")))
+        sold = (live.select("order_id", F.explode(F.concat(F.array(item), mods)).alias("l"))
+                .select("order_id", "l.*")
+                .withColumn("adjustment_id", F.lit(None).cast("bigint"))
+                .withColumn("program_id", F.lit(None).cast("bigint"))
+                .withColumn("adj_deleted", F.lit(None).cast("boolean")))
+        adj = raw.adjustments.where(F.col("kind").isin("discount", "gift_card", "promotion", "surcharge")).select(
+            "order_id", F.col("kind").alias("src"), F.lit(None).cast("bigint").alias("order_item_id"),
+            F.lit(None).cast("bigint").alias("item_id_seq_num"), F.col("program_id").alias("item_id"),
+            F.col("name").alias("description"),
+            F.when(F.col("kind").isin("discount", "promotion"), -F.col("amount")).otherwise(F.col("amount"))
+            .cast(MONEY).alias("amount"),
+            F.lit(None).cast(MONEY).alias("pos_net"), F.lit(None).cast("bigint").alias("composite_item_id"),
+            F.col("id").alias("adjustment_id"), "program_id", F.col("is_deleted").alias("adj_deleted"))
+        return sold.unionByName(adj)
 
     @cached_property
     def full(self) -> DataFrame:
-        """All line arms with derived columns, plus private context columns."""
+        """All lines with derived columns, plus private context columns."""
         cfg = self.cfg
-        s = self.sold.drop("modifiers")
-        arms = [s, self.modifiers, self.adjustments]
-        u = arms[0]
-        for a in arms[1:]:
-            u = u.unionByName(a, allowMissingColumns=True)
-        name = F.coalesce(F.col("menu_name"), F.col("description"))
+        hdr = self.ob.keys
+        menu = self.ob.raw.menu.select(
+            F.col("item_id").alias("_menu_item"), F.col("store_id").alias("_menu_store"),
+            F.col("name").alias("menu_name"), "revenue_center", "menu_group", "price")
+        u = self.raw_lines.join(hdr, "order_id")
+        is_sold = F.col("src").isin("item", "modifier")
+        u = u.withColumn("_menu_key", F.when(is_sold, F.col("item_id")))
+        u = u.join(menu, (u._menu_key == menu._menu_item) & (u.store_id == menu._menu_store), "left").drop(
+            "_menu_key", "_menu_item", "_menu_store")
+        kind = (F.when(F.col("src") != "item", F.col("src"))
+                .when(whole_word(F.col("menu_name"), "fee"), "fee")
+                .when(whole_word(F.col("menu_name"), "tip"), "tip")
+                .otherwise("item"))
+        u = u.withColumn("line_item_type", kind)
+        # Sellable: live item, fee and tip lines sum above 0 in gross or net.
+        per_order = Window.partitionBy("order_id")
         t = F.col("line_item_type")
+        pos = t.isin("item", "fee", "tip")
+        sellable = ((F.coalesce(F.sum(F.when(pos, F.col("amount"))).over(per_order), F.lit(0)) > 0)
+                    | (F.coalesce(F.sum(F.when(pos, F.col("pos_net"))).over(per_order), F.lit(0)) > 0))
+        u = u.withColumn("has_order_items", sellable)
+        keep = (F.when(t.isin("discount", "promotion"),
+                       ~F.coalesce(F.col("adj_deleted"), F.lit(False)) & F.col("has_order_items"))
+                .otherwise(F.lit(True)))
+        u = u.where(keep)
+        by_prog = Window.partitionBy("order_id", "line_item_type", "program_id").orderBy("adjustment_id")
+        by_kind = Window.partitionBy("order_id", "line_item_type").orderBy("adjustment_id")
+        is_adj = F.col("adjustment_id").isNotNull()
+        first_key = t.isin("discount", "gift_card")
+        u = (u.withColumn("order_item_id", F.when(~is_adj, F.col("order_item_id"))
+                          .when(first_key, F.col("adjustment_id"))
+                          .otherwise(F.row_number().over(by_kind).cast("bigint")))
+              .withColumn("item_id_seq_num", F.when(~is_adj, F.col("item_id_seq_num"))
+                          .when(first_key, F.row_number().over(by_prog).cast("bigint"))
+                          .otherwise(F.col("adjustment_id"))))
+        name = F.coalesce(F.col("menu_name"), F.col("description"))
         u = (u.withColumn("item_name", group_name(name, cfg))
               .withColumn("item_size", size_prefix(name, cfg))
               .withColumn("rev_center_name", F.col("revenue_center"))
@@ -143,8 +149,7 @@ class LineBuild:
                                                 F.coalesce(F.col("composite_item_id"), F.col("order_item_id"))
                                                 .cast("string")))
               .withColumn("item_type", item_type(t, F.col("revenue_center"), cfg)))
-        # The parent of a combo group is its item line without a composite id;
-        # a window over (order, combo key) finds it without a self-join.
+        # The parent of a combo group is its item line without a composite id.
         w = Window.partitionBy("order_id", "combo_key")
         parent_center = F.max(F.when((t == "item") & F.col("composite_item_id").isNull(),
                                      F.struct(F.lit(1).alias("p"), F.col("revenue_center").alias("c")))).over(w)

@@ -40,17 +40,37 @@ def not_deleted(c: str = "is_deleted") -> Column:
     return ~F.coalesce(F.col(c), F.lit(False))
 
 
-def order_headers(raw: Raw, start_date=None) -> DataFrame:
-    """One header per order id: the copy with the lowest insertion job."""
-    po = raw.pos_orders
+def _date_bounds(po: DataFrame, start_date=None, end_date=None) -> DataFrame:
     if start_date is not None:
         po = po.where(F.col("business_date") >= F.lit(start_date).cast("date"))
+    if end_date is not None:
+        po = po.where(F.col("business_date") <= F.lit(end_date).cast("date"))
+    return po
+
+
+def order_headers(raw: Raw, start_date=None, end_date=None) -> DataFrame:
+    """One header per order id: the copy with the lowest insertion job."""
+    po = _date_bounds(raw.pos_orders, start_date, end_date)
     cols = [c for c in po.columns if c != "order_id"]
     return (po.groupBy("order_id")
             .agg(F.min_by(F.struct(*cols), F.col("insertion_job")).alias("h"))
             .select("order_id", "h.*"))
 
 
+def order_keys(raw: Raw, start_date=None, end_date=None) -> DataFrame:
+    """Store and business date of each order's lowest-job header, reading only the key columns.
+
+    The child tables need only these two columns of the header; a narrow
+    aggregate of its own lets the scan prune every other column (an
+    aggregate over the whole header row cannot be pruned).
+    """
+    po = _date_bounds(raw.pos_orders.select("order_id", "insertion_job", "store_id", "business_date"),
+                      start_date, end_date)
+    return (po.groupBy("order_id")
+            .agg(F.min_by(F.struct("store_id", "business_date"), F.col("insertion_job")).alias("k"))
+            .select("order_id", "k.store_id", "k.business_date"))
+
+
 def store_zone_fill(raw: Raw, cfg: Config = DEFAULT) -> DataFrame:
     """Stores with a missing time zone filled from their state."""
     zone_map = F.create_map(*[F.lit(x) for kv in cfg.state_zones for x in kv])
@@ -171,19 +191,25 @@ class OrderBuild:
         "is_guest_order", "in_store_scan", "customer_type",
     ]
 
-    def __init__(self, raw: Raw, start_date=None, cfg: Config = DEFAULT, stores: DataFrame | None = None):
+    def __init__(self, raw: Raw, start_date=None, cfg: Config = DEFAULT, stores: DataFrame | None = None,
+                 end_date=None):
         self.raw = raw
         self.start_date = start_date
+        self.end_date = end_date
         self.cfg = cfg
         self._stores = stores
 
     @cached_property
     def headers(self) -> DataFrame:
-        return order_headers(self.raw, self.start_date)
+        return order_headers(self.raw, self.start_date, self.end_date)
+
+    @cached_property
+    def keys(self) -> DataFrame:
+        return order_keys(self.raw, self.start_date, self.end_date)
 
     @cached_property
     def items(self) -> DataFrame:
-        return classified_items(self.raw, self.headers, self.cfg)
+        return classified_items(self.raw, self.keys, self.cfg)
 
     @cached_property
     def stores(self) -> DataFrame:

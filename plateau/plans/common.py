@@ -18,12 +18,12 @@ RATE = "decimal(18,6)"
 class Builds:
     """The raw feeds of one folder and the marts built lazily on them."""
 
-    def __init__(self, spark: SparkSession, root: str, start_date=None, cfg: Config = DEFAULT):
+    def __init__(self, spark: SparkSession, root: str, start_date=None, cfg: Config = DEFAULT, end_date=None):
         self.spark = spark
         self.root = root
         self.cfg = cfg
         self.raw = Raw(spark, root)
-        self.ob = OrderBuild(self.raw, start_date=start_date, cfg=cfg)
+        self.ob = OrderBuild(self.raw, start_date=start_date, cfg=cfg, end_date=end_date)
         self.lb = LineBuild(self.ob)
 
     def as_of(self, as_of=None) -> dt.date:

@@ -28,7 +28,7 @@ def _as_date(v) -> dt.date:
 
 def weekly_sales(spark: SparkSession, root: str, start=None, end=None, cfg: Config = DEFAULT) -> DataFrame:
     """Weekly net sales, weeks labelled by their Saturday, partial weeks flagged."""
-    b = Builds(spark, root, start, cfg)
+    b = Builds(spark, root, start, cfg, end_date=end)
     if start is None or end is None:
         lo, hi = b.raw.pos_orders.agg(F.min("business_date"), F.max("business_date")).first()
         start, end = start or lo, end or hi
@@ -65,7 +65,7 @@ def fiscal_sales(spark: SparkSession, root: str, as_of=None, n: int = 3, cfg: Co
     if lo is None:
         return weeks.select("fsc_year", "fsc_period", "fsc_week", "week_beginning",
                             F.lit(0).cast("bigint").alias("orders"), F.lit(0).cast(MONEY).alias("net_sales"))
-    d = _daily(b, lo, hi).select(
+    d = _daily(Builds(spark, root, lo, cfg, end_date=hi), lo, hi).select(
         cal.fiscal_year("business_date").alias("fsc_year"), cal.fiscal_period("business_date").alias("fsc_period"),
         cal.fiscal_week_of_period("business_date").alias("fsc_week"), "orders", "net_sales")
     g = d.groupBy("fsc_year", "fsc_period", "fsc_week").agg(F.sum("orders").alias("orders"),
@@ -78,7 +78,7 @@ def fiscal_sales(spark: SparkSession, root: str, as_of=None, n: int = 3, cfg: Co
 
 def holiday_effect(spark: SparkSession, root: str, start=None, end=None, cfg: Config = DEFAULT) -> DataFrame:
     """Average net sales per trading day for each holiday label and for ordinary days."""
-    d = _daily(Builds(spark, root, start, cfg), start, end)
+    d = _daily(Builds(spark, root, start, cfg, end_date=end), start, end)
     d = d.withColumn("holiday", F.coalesce(cal.holiday_label("business_date"), F.lit("Ordinary")))
     g = d.groupBy("holiday").agg(F.count("*").alias("trading_days"), F.sum("net_sales").cast(MONEY).alias("net_sales"))
     return g.withColumn("net_sales_per_day", ratio(F.col("net_sales"), F.col("trading_days"), RATE))
@@ -86,8 +86,8 @@ def holiday_effect(spark: SparkSession, root: str, start=None, end=None, cfg: Co
 
 def year_over_year(spark: SparkSession, root: str, start=None, end=None, cfg: Config = DEFAULT) -> DataFrame:
     """Each day's net sales beside the same weekday 364 days earlier."""
-    b = Builds(spark, root, cfg=cfg)
     prior_start = None if start is None else _as_date(start) - dt.timedelta(days=364)
+    b = Builds(spark, root, prior_start, cfg, end_date=end)
     daily = _daily(b, prior_start, end)
     cur = daily.where(F.col("business_date") >= F.lit(_as_date(start))) if start is not None else daily
     prev = daily.select(F.date_add("business_date", 364).alias("business_date"),

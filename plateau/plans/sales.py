@@ -90,7 +90,7 @@ def sales_summary(spark: SparkSession, root: str, start=None, end=None, by: str
 
     `by` is revenue_category (default), destination, order_source, store_id or store_state.
     """
-    o = Builds(spark, root, start, cfg).report_orders(start, end)
+    o = Builds(spark, root, start, cfg, end_date=end).report_orders(start, end)
     return (o.groupBy("business_date", by)
             .agg(F.count("*").alias("orders"),
                  F.sum("net_sales").cast(MONEY).alias("net_sales"),
@@ -101,7 +101,7 @@ def sales_summary(spark: SparkSession, root: str, start=None, end=None, by: str
 def tender_mix(spark: SparkSession, root: str, start=None, end=None, bucket_split: bool = False,
                cfg: Config = DEFAULT) -> DataFrame:
     """Orders and net sales per tender label; multi-tender labels optionally bucketed as split."""
-    b = Builds(spark, root, start, cfg)
+    b = Builds(spark, root, start, cfg, end_date=end)
     o = b.report_orders(start, end).select("order_id", "net_sales")
     t = payment_tender(b.ob, cfg).select("order_id", "tender_label")
     label = F.col("tender_label")
@@ -114,7 +114,7 @@ def tender_mix(spark: SparkSession, root: str, start=None, end=None, bucket_spli
 def item_sales(spark: SparkSession, root: str, start=None, end=None, catering: str = "include",
                combos: str = "include", cfg: Config = DEFAULT) -> DataFrame:
     """Units, orders, gross and net per business day and item name for item lines."""
-    b = Builds(spark, root, start, cfg)
+    b = Builds(spark, root, start, cfg, end_date=end)
     lines = b.real_lines(start, end).where(F.col("line_item_type") == "item")
     if catering != "include":
         cat = b.ob.with_channel.select("order_id", "is_catering")
@@ -131,7 +131,7 @@ def item_sales(spark: SparkSession, root: str, start=None, end=None, catering: s
 
 def combo_mix(spark: SparkSession, root: str, start=None, end=None, cfg: Config = DEFAULT) -> DataFrame:
     """Distinct combos sold per composition."""
-    b = Builds(spark, root, start, cfg)
+    b = Builds(spark, root, start, cfg, end_date=end)
     ch = b.report_orders(start, end)
     comp = b.lb.combo_composition(ch)
     return comp.groupBy("composition").agg(F.countDistinct("combo_key").alias("combos"))
@@ -139,7 +139,7 @@ def combo_mix(spark: SparkSession, root: str, start=None, end=None, cfg: Config
 
 def modification_rate(spark: SparkSession, root: str, start=None, end=None, cfg: Config = DEFAULT) -> DataFrame:
     """Share of digital-order item lines carrying a No, Add, Substitute or Extra modifier."""
-    b = Builds(spark, root, start, cfg)
+    b = Builds(spark, root, start, cfg, end_date=end)
     dig = b.ob.money.where(F.col("digital_order_id").isNotNull()).select("order_id")
     items = (b.real_lines(start, end).where(F.col("line_item_type") == "item")
              .join(dig, "order_id", "left_semi")
@@ -159,7 +159,7 @@ def modification_rate(spark: SparkSession, root: str, start=None, end=None, cfg:
 
 def giveaway_programs(spark: SparkSession, root: str, start=None, end=None, cfg: Config = DEFAULT) -> DataFrame:
     """Lines and amount per promotion name and per discount program name."""
-    b = Builds(spark, root, start, cfg)
+    b = Builds(spark, root, start, cfg, end_date=end)
     lines = (b.real_lines(start, end).where(F.col("line_item_type").isin("promotion", "discount"))
              .select("line_item_type", "program_id", "store_id", F.trim("description").alias("name"), "amount"))
     # Most frequent non-NULL name per promotion program and store (ties: smallest).
@@ -177,7 +177,7 @@ def giveaway_programs(spark: SparkSession, root: str, start=None, end=None, cfg:
 
 def top_items(spark: SparkSession, root: str, start=None, end=None, k: int = 25, cfg: Config = DEFAULT) -> DataFrame:
     """The k entree item-and-size pairs with the highest quantity."""
-    b = Builds(spark, root, start, cfg)
+    b = Builds(spark, root, start, cfg, end_date=end)
     lines = b.real_lines(start, end).where(
         (F.col("line_item_type") == "item") & F.col("revenue_center").isin(*cfg.entree_centers))
     g = lines.groupBy("item_name", "item_size").agg(
@@ -195,7 +195,7 @@ def top_items(spark: SparkSession, root: str, start=None, end=None, k: int = 25,
 def find_items(spark: SparkSession, root: str, fragment: str = "soup", start=None, end=None,
                cfg: Config = DEFAULT) -> DataFrame:
     """Item names containing a fragment, ignoring case, by gross sales."""
-    b = Builds(spark, root, start, cfg)
+    b = Builds(spark, root, start, cfg, end_date=end)
     lines = b.real_lines(start, end).where(
         (F.col("line_item_type") == "item") & F.lower("item_name").contains(fragment.lower()))
     return (lines.groupBy("item_name").agg(
@@ -207,7 +207,7 @@ def find_items(spark: SparkSession, root: str, fragment: str = "soup", start=Non
 # Discount reports --------------------------------------------------------
 
 def _detail(spark, root, start, end, cfg) -> DataFrame:
-    b = Builds(spark, root, start, cfg)
+    b = Builds(spark, root, start, cfg, end_date=end)
     return date_range(discount_detail(b.lb), "business_date", start, end)
 
 
@@ -239,7 +239,7 @@ def earned_vs_given(spark: SparkSession, root: str, start=None, end=None, cfg: C
 
 def discount_rate(spark: SparkSession, root: str, start=None, end=None, cfg: Config = DEFAULT) -> DataFrame:
     """Discounts beside net sales per revenue category, discounts rolled up to the order first."""
-    b = Builds(spark, root, start, cfg)
+    b = Builds(spark, root, start, cfg, end_date=end)
     o = b.report_orders(start, end).select("order_id", "revenue_category", "net_sales")
     per_order = (discount_detail(b.lb).groupBy("order_id")
                  .agg((-F.sum("discount_amount")).alias("_disc")))
@@ -304,7 +304,7 @@ def offer_resolution_drift(spark: SparkSession, root: str, narrow_start=None, wi
 
 def reconcile_lines(spark: SparkSession, root: str, start=None, end=None, cfg: Config = DEFAULT) -> DataFrame:
     """Orders whose header gross, discounts or promotions differ from their lines by over half a cent."""
-    b = Builds(spark, root, start, cfg)
+    b = Builds(spark, root, start, cfg, end_date=end)
     o = date_range(b.ob.mart, "business_date", start, end).where(F.col("has_order_items"))
     t = F.col("line_item_type")
     sums = b.lb.full.groupBy("order_id").agg(
@@ -324,7 +324,7 @@ def reconcile_lines(spark: SparkSession, root: str, start=None, end=None, cfg: C
 
 def reconcile_discount_total(spark: SparkSession, root: str, start=None, end=None, cfg: Config = DEFAULT) -> DataFrame:
     """Prorated discount detail against the discount and promotion lines, and NULL types."""
-    b = Builds(spark, root, start, cfg)
+    b = Builds(spark, root, start, cfg, end_date=end)
     # Both sides stacked into one aggregate: one pass, no join.
     d = date_range(discount_detail(b.lb), "business_date", start, end).select(
         F.col("discount_amount").alias("_d"), F.lit(None).cast(MONEY).alias("_l"),
@@ -355,7 +355,7 @@ def reconcile_order_discounts(spark: SparkSession, root: str, start=None, as_of=
 
 def reconcile_sellable(spark: SparkSession, root: str, start=None, end=None, cfg: Config = DEFAULT) -> DataFrame:
     """Orders whose has-items flag disagrees with one re-derived from their lines."""
-    b = Builds(spark, root, start, cfg)
+    b = Builds(spark, root, start, cfg, end_date=end)
     o = date_range(b.ob.mart, "business_date", start, end).select("order_id", "has_order_items")
     s = (b.lb.full.where(F.col("line_item_type").isin("item", "fee", "tip"))
          .groupBy("order_id").agg(F.sum("amount").alias("g"), F.sum("pos_net").alias("n")))
