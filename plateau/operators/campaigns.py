@@ -1,10 +1,10 @@
 """Messaging events as exposures, engagements, daily facts and order matches.
 
-All channel events arrive in one long table.  Replays repeat an event id,
-so every measure counts distinct ids: the events are reduced to one row
-per id first (a hash aggregate on the id), after which row counts are id
-counts.  Event times are UTC wall times; sessions run in UTC, so casting
-them to `timestamp` gives the instant.
+All channel events arrive in one long table.  A replay repeats an event
+id, and copies need not agree, so every job first selects the rows it
+needs and only then counts distinct ids or keeps one copy per id
+(`one_per_id`).  Event times are UTC wall times; sessions run in UTC, so
+casting them to `timestamp` gives the instant.
 
 Matching orders to messages is an interval join per customer.  It is
 planned as an equi-join on (customer, time bucket) with the exact window
@@ -71,22 +71,39 @@ def machine_open() -> Column:
             & F.coalesce(F.col("machine_open"), F.lit(False)))
 
 
+def one_per_id(rows: DataFrame) -> DataFrame:
+    """One row per event id among the selected rows, which carry `ingested_at`.
+
+    The copy kept is the first ingested; ties go to the smallest row in
+    column order, so a rerun keeps the same copy.  It is an aggregate on
+    the id, so copies are combined before the shuffle.
+    """
+    rest = [c for c in rows.columns if c not in ("id", "ingested_at")]
+    first = rows.groupBy("id").agg(F.min(F.struct("ingested_at", *rest)).alias("_r"))
+    return first.select("id", *[F.col("_r")[c].alias(c) for c in rest])
+
+
 def activity(events: DataFrame) -> DataFrame:
     """Exposure events in one shape: sends of five channels, impressions of banner and in-app."""
     e = with_program(events).where(is_exposure())
-    return e.select("id", "external_user_id", "workspace", "event_date", "event_timestamp", "program_id",
-                    "program_type", "channel", "message_variation_id", "dispatch_id",
-                    F.col("event_type").alias("activity_type"))
+    return one_per_id(e.select("id", "external_user_id", "workspace", "event_date", "event_timestamp", "program_id",
+                               "program_type", "channel", "message_variation_id", "dispatch_id",
+                               F.col("event_type").alias("activity_type"), "ingested_at"))
 
 
-def engagements(events: DataFrame) -> DataFrame:
-    """Engagement events in one shape: opens, clicks and replies, with the machine-open flag."""
+def engagement_rows(events: DataFrame) -> DataFrame:
+    """Every engagement row (replays included) with its type and machine-open flag."""
     e = with_program(events).withColumn("engagement_type", engagement_type()).where(
         F.col("engagement_type").isNotNull())
     mo = machine_open()
     return e.select("id", "external_user_id", "workspace", "event_date", "event_timestamp", "program_id",
                     "channel", "engagement_type", "dispatch_id", mo.alias("is_machine_open"),
-                    (~mo).alias("is_human"))
+                    (~mo).alias("is_human"), "ingested_at")
+
+
+def engagements(events: DataFrame) -> DataFrame:
+    """Engagement events in one shape: opens, clicks and replies, with the machine-open flag."""
+    return one_per_id(engagement_rows(events))
 
 
 DAY_GRAIN = ["event_date", "workspace", "program_id", "channel", "message_variation_id"]
@@ -96,9 +113,12 @@ SKETCH_PRECISION = 15
 def campaign_day_fact(events: DataFrame, with_sketches: bool = False) -> DataFrame:
     """Daily counts and distinct users per day, workspace, program, channel and variation.
 
-    Events are first reduced to one row per (grain, user) carrying flags,
-    so each distinct-user measure is a plain count of flagged rows and the
-    distinct counts need no per-measure expansion of the input.
+    Each counted row stands twice, once keyed by its event id and once by
+    its user, each with the measure flags.  One aggregate on (grain, kind,
+    key) takes the flags' OR, which folds replays and a user's repeated
+    events map-side; a second on the grain counts flagged keys.  So every
+    event measure counts distinct ids, every user measure distinct users,
+    and no distinct count expands the input once per measure.
     """
     e = with_program(events).where(F.col("program_id").isNotNull())
     et = F.col("event_type")
@@ -114,34 +134,34 @@ def campaign_day_fact(events: DataFrame, with_sketches: bool = False) -> DataFra
         "sent": is_exposure(content_card_impressions=True), "delivered": et == "delivery",
         "opener": human_open, "clicker": eng == "click", "replier": eng == "reply",
     }
-    cols = [F.coalesce(v, F.lit(False)).alias("_e_" + k) for k, v in flags.items()]
-    cols += [F.coalesce(v, F.lit(False)).alias("_u_" + k) for k, v in users.items()]
-    e = e.select(*DAY_GRAIN, "external_user_id", *cols)
+    names = ["_e_" + k for k in flags] + ["_u_" + k for k in users]
+    cols = [F.coalesce(v, F.lit(False)).alias(n) for n, v in zip(names, list(flags.values()) + list(users.values()))]
+    e = e.select(*DAY_GRAIN, "id", "external_user_id", *cols)
     counted = F.lit(False)
-    for k in list(flags) + list(users):
-        counted = counted | F.col(("_e_" if k in flags else "_u_") + k)
-    e = e.where(counted)
-    per_user = e.groupBy(*DAY_GRAIN, "external_user_id").agg(
-        *[F.count_if(F.col("_e_" + k)).alias("_e_" + k) for k in flags],
-        *[F.max(F.col("_u_" + k)).alias("_u_" + k) for k in users])
-    has_user = F.col("external_user_id").isNotNull()
-    aggs = [F.sum("_e_" + k).cast("bigint").alias(k) for k in flags]
+    for n in names:
+        counted = counted | F.col(n)
+    keyed = e.where(counted).select(*DAY_GRAIN, *names, F.inline(F.array(
+        F.struct(F.lit(0).alias("_kind"), F.col("id").alias("_key")),
+        F.struct(F.lit(1).alias("_kind"), F.col("external_user_id").alias("_key")))))
+    per_key = keyed.groupBy(*DAY_GRAIN, "_kind", "_key").agg(*[F.max(n).alias(n) for n in names])
+    is_id = F.col("_kind") == 0
+    is_user = (F.col("_kind") == 1) & F.col("_key").isNotNull()
+    aggs = [F.count_if(is_id & F.col("_e_" + k)).alias(k) for k in flags]
     aggs += [
-        F.count_if(has_user & F.col("_u_sent")).alias("unique_sent_users"),
-        F.count_if(has_user & F.col("_u_delivered")).alias("unique_delivered_users"),
-        F.count_if(has_user & F.col("_u_opener")).alias("unique_openers_human"),
-        F.count_if(has_user & F.col("_u_clicker")).alias("unique_clickers"),
-        F.count_if(has_user & F.col("_u_replier")).alias("unique_repliers"),
-        F.count_if(has_user & F.col("_u_sent") & is_digits(F.col("external_user_id"))).alias("unique_sent_users_matchable"),
+        F.count_if(is_user & F.col("_u_sent")).alias("unique_sent_users"),
+        F.count_if(is_user & F.col("_u_delivered")).alias("unique_delivered_users"),
+        F.count_if(is_user & F.col("_u_opener")).alias("unique_openers_human"),
+        F.count_if(is_user & F.col("_u_clicker")).alias("unique_clickers"),
+        F.count_if(is_user & F.col("_u_replier")).alias("unique_repliers"),
+        F.count_if(is_user & F.col("_u_sent") & is_digits(F.col("_key"))).alias("unique_sent_users_matchable"),
     ]
     if with_sketches:
-        def sk(flag, name):
-            return F.hll_sketch_agg(F.when(F.col(flag), F.col("external_user_id")), SKETCH_PRECISION).alias(name)
+        def sk(cond, name):
+            return F.hll_sketch_agg(F.when(is_user & cond, F.col("_key")), SKETCH_PRECISION).alias(name)
         engaged = F.col("_u_opener") | F.col("_u_clicker") | F.col("_u_replier")
-        aggs += [sk("_u_sent", "sent_users_sketch"), sk("_u_opener", "opener_users_sketch"),
-                 sk("_u_clicker", "clicker_users_sketch"),
-                 F.hll_sketch_agg(F.when(engaged, F.col("external_user_id")), SKETCH_PRECISION).alias("engaged_users_sketch")]
-    return per_user.groupBy(*DAY_GRAIN).agg(*aggs)
+        aggs += [sk(F.col("_u_sent"), "sent_users_sketch"), sk(F.col("_u_opener"), "opener_users_sketch"),
+                 sk(F.col("_u_clicker"), "clicker_users_sketch"), sk(engaged, "engaged_users_sketch")]
+    return per_key.groupBy(*DAY_GRAIN).agg(*aggs)
 
 
 def bucketed_pairs(left: DataFrame, right: DataFrame, key: str, l_time: str, r_time: str,
@@ -168,6 +188,8 @@ def sends_for_attribution(events: DataFrame, cfg: Config = DEFAULT) -> DataFrame
         (F.col("event_type") == "send") & F.col("channel").isin(*cfg.attribution_channels)
         & (F.col("workspace") == cfg.default_workspace) & F.col("program_id").isNotNull()
         & is_digits(F.col("external_user_id")))
+    e = one_per_id(e.select("id", "external_user_id", "program_id", "channel", "message_variation_id",
+                            "event_timestamp", "event_date", "ingested_at"))
     return e.select(F.col("id").alias("event_id"), F.col("external_user_id").cast("bigint").alias("cust"),
                     "program_id", "channel", "message_variation_id",
                     instant("event_timestamp").alias("exposure_utc"), "event_date")

@@ -65,7 +65,7 @@ def program_dim_build(spark: SparkSession, root: str, cfg: Config = DEFAULT) ->
     name = F.when(F.col("program_type") == "canvas", F.col("canvas_name")).otherwise(F.col("campaign_name"))
     e = e.withColumn("_name", name)
     g = e.groupBy("workspace", "program_id").agg(
-        F.max_by("program_type", F.struct("event_timestamp", "id")).alias("program_type"),
+        F.max_by("program_type", F.struct("event_timestamp", "id", "program_type")).alias("program_type"),
         F.max_by("_name", F.when(F.col("_name").isNotNull(), F.struct("event_timestamp", "_name"))).alias("program_name"),
         F.min("event_date").alias("first_activity_date"), F.max("event_date").alias("last_activity_date"),
         F.countDistinct("event_date").alias("active_days"),
@@ -96,7 +96,7 @@ def program_user_build(spark: SparkSession, root: str, cfg: Config = DEFAULT) ->
     base = act.groupBy(*keys).agg(
         F.min("_utc").alias("first_exposure_utc"), F.max("_utc").alias("last_exposure_utc"),
         F.array_sort(F.collect_set("channel")).alias("channels_touched"))
-    eng = C.engagements(ev)
+    eng = C.engagement_rows(ev)
     unsub = C.with_program(ev).where(F.col("event_type") == "unsubscribe").select(*keys).withColumn("_unsub", F.lit(True))
     flags = eng.groupBy(*keys).agg(
         F.max(F.col("is_human") & (F.col("engagement_type") == "open")).alias("opened_human"),
@@ -110,7 +110,12 @@ def program_user_build(spark: SparkSession, root: str, cfg: Config = DEFAULT) ->
     att = (pairs.select(*keys, "order_id", "net_sales").dropDuplicates(keys + ["order_id"])
            .groupBy(*keys).agg(F.count("*").alias("attributed_orders"),
                                F.sum("net_sales").cast(MONEY).alias("attributed_net_sales")))
-    j = base.join(flags, keys, "left").join(unsub, keys, "left").join(att, keys, "left")
+    # A NULL program is its own group, so the per-group parts join null-safely.
+    j = base
+    for part in (flags, unsub, att):
+        part = part.select(*[F.col(k).alias("_p_" + k) for k in keys], *[c for c in part.columns if c not in keys])
+        on = [F.col(k).eqNullSafe(F.col("_p_" + k)) for k in keys]
+        j = j.join(part, on, "left").drop(*["_p_" + k for k in keys])
     return j.select(*keys, F.col("external_user_id").try_cast("bigint").alias("mapped_cust_id"),
                     "first_exposure_utc", "last_exposure_utc", "channels_touched",
                     *[F.coalesce(c, F.lit(False)).alias(c) for c in ("opened_human", "clicked", "replied", "unsubscribed")],
@@ -228,7 +233,8 @@ def holdout_comparison(spark: SparkSession, root: str, program_id: str | None =
     sends = C.with_program(b.raw.events).where((F.col("event_type") == "send") & is_digits(F.col("external_user_id")))
     if program_id is None or send_date is None:
         # Default: the program and day with the most sends (one scalar row).
-        top = (sends.where(F.col("program_id").isNotNull()).groupBy("program_id", "event_date").count()
+        top = (sends.where(F.col("program_id").isNotNull()).groupBy("program_id", "event_date")
+               .agg(F.countDistinct("id").alias("count"))
                .orderBy(F.col("count").desc(), "program_id", "event_date").first())
         program_id, send_date = (top["program_id"], top["event_date"]) if top else ("", dt.date(1970, 1, 1))
     sd = send_date if isinstance(send_date, dt.date) else dt.date.fromisoformat(str(send_date))
@@ -318,7 +324,7 @@ def data_maturity(spark: SparkSession, root: str, as_of=None, now=None, load_wat
     a = a if isinstance(a, dt.date) else dt.date.fromisoformat(str(a))
     now = now or dt.datetime.combine(a, dt.time(0))
     lw = load_watermark if load_watermark is not None else raw.message_events.agg(F.max("ingested_at")).first()[0]
-    g = raw.events.groupBy("event_date", "channel").agg(F.count("*").alias("events"))
+    g = raw.events.groupBy("event_date", "channel").agg(F.countDistinct("id").alias("events"))
     in_progress = F.lit(lw).cast("timestamp") > F.lit(now).cast("timestamp") if lw is not None else F.lit(False)
     return g.select("event_date", "channel", "events",
                     (F.col("event_date") <= F.date_sub(F.lit(a), 2)).alias("is_mature"),
@@ -329,9 +335,10 @@ def all_conversions(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> Da
     """Campaign and journey conversions in one table with the order reference from the payload."""
     e = C.with_program(Raw(spark, root).events).where(F.col("event_type") == "conversion")
     src = F.when(F.coalesce(F.col("campaign_id"), F.lit("")) != "", "campaign").otherwise("canvas")
-    return e.select("id", "external_user_id", "event_timestamp", "program_id", src.alias("source"),
-                    F.get_json_object("properties", "$.order_id").try_cast("bigint").alias("order_ref"),
-                    F.get_json_object("properties", "$.revenue").try_cast("double").alias("revenue"))
+    return C.one_per_id(e.select(
+        "id", "external_user_id", "event_timestamp", "program_id", src.alias("source"),
+        F.get_json_object("properties", "$.order_id").try_cast("bigint").alias("order_ref"),
+        F.get_json_object("properties", "$.revenue").try_cast("double").alias("revenue"), "ingested_at"))
 
 
 def json_key_census(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
@@ -357,9 +364,10 @@ def extract_properties(spark: SparkSession, root: str, cfg: Config = DEFAULT) ->
     def g(path):
         return F.get_json_object("properties", path)
 
-    return e.select("id", g("$.name").alias("name"), g("$.store_id").try_cast("bigint").alias("store_id"),
-                    email_key(g("$.checkout.email")).alias("checkout_email"),
-                    g("$.checkout.items").try_cast("bigint").alias("checkout_items"), g("$.note").alias("note"))
+    return C.one_per_id(e.select(
+        "id", g("$.name").alias("name"), g("$.store_id").try_cast("bigint").alias("store_id"),
+        email_key(g("$.checkout.email")).alias("checkout_email"),
+        g("$.checkout.items").try_cast("bigint").alias("checkout_items"), g("$.note").alias("note"), "ingested_at"))
 
 
 def app_adoption(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
@@ -386,11 +394,29 @@ def priority_flag(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> Data
 
 
 # Reference SQL (DuckDB) of the campaign jobs at their default parameters.
-EVENT_CTES = r""",
-ev as (
-  select * exclude (rn) from (
-    select *, row_number() over (partition by id order by ingested_at) as rn from message_events) where rn = 1
-),
+def _first_copy(cols: str) -> str:
+    """SQL filter keeping one row per id: the first ingested, ties to the smallest row in column order."""
+    order = ", ".join(f"{c.strip()} asc nulls first" for c in cols.split(","))
+    return f"qualify row_number() over (partition by id order by ingested_at, {order}) = 1"
+
+
+_ACTIVITY_COLS = ("external_user_id, workspace, event_date, event_timestamp, program_id, program_type, channel, "
+                  "message_variation_id, dispatch_id")
+_ENG_COLS = "external_user_id, workspace, event_date, event_timestamp, program_id, channel, engagement_type, dispatch_id"
+
+
+def _shaped(name: str, extra: str) -> str:
+    """CTE of exposure (activity*) or engagement (eng*) rows, one per id after the extra row filter."""
+    if name.startswith("activity"):
+        return (f"{name} as (\n  select id, {_ACTIVITY_COLS}, event_type as activity_type from evp where is_activity {extra}\n  "
+                + _first_copy(_ACTIVITY_COLS + ", event_type") + "\n),\n")
+    return (f"{name} as (\n  select id, {_ENG_COLS}, is_machine_open, not is_machine_open as is_human from evp\n"
+            f"  where engagement_type is not null {extra}\n  "
+            + _first_copy(_ENG_COLS + ", is_machine_open, not is_machine_open") + "\n),\n")
+
+
+EVENT_CTES = (r""",
+ev as (select * from message_events),
 evp as (
   select *, coalesce(nullif(campaign_id, ''), canvas_id) as program_id,
     case when (case when is_canvas is not null then is_canvas = 1 else coalesce(canvas_id <> '', false) end)
@@ -405,20 +431,15 @@ evp as (
       or (event_type = 'impression' and channel in ('banner', 'in_app', 'content_card')) as is_reach
   from ev
 ),
-activity as (
-  select id, external_user_id, workspace, event_date, event_timestamp, program_id, program_type, channel,
-    message_variation_id, dispatch_id, event_type as activity_type from evp where is_activity
-),
-eng as (
-  select id, external_user_id, workspace, event_date, event_timestamp, program_id, channel, engagement_type,
-    dispatch_id, is_machine_open, not is_machine_open as is_human from evp where engagement_type is not null
-),
+""" + _shaped("activity", "") + _shaped("activity_main", "and workspace = 'main'")
+  + _shaped("eng", "") + _shaped("eng_main", "and workspace = 'main'") + r"""
 sends as (
   select id as event_id, cast(external_user_id as bigint) as cust, program_id, channel, message_variation_id,
     cast(event_timestamp as timestamptz) as exposure_utc
   from evp where event_type = 'send' and channel in ('email', 'push', 'sms', 'rcs') and workspace = 'main'
     and program_id is not null and regexp_full_match(coalesce(external_user_id, ''), '[0-9]+')
-)"""
+  """ + _first_copy("external_user_id, program_id, channel, message_variation_id, event_timestamp, event_date") + r"""
+)""")
 
 _O_EVENTS = ORDER_MART_CTES + EVENT_CTES
 _EVENTS = "with _unused as (select 1)" + EVENT_CTES
@@ -426,26 +447,26 @@ _PERSON_UTC = ("(select order_id, business_date, mapped_cust_id as cust, net_sal
                "from orders_x where real_store and customer_type = 'person' and mapped_cust_id is not null "
                "and order_timestamp_utc is not null)")
 
-MESSAGE_ACTIVITY_SQL = _EVENTS + " select * from activity where workspace = 'main'"
-MESSAGE_ENGAGEMENTS_SQL = _EVENTS + " select * from eng where workspace = 'main'"
+MESSAGE_ACTIVITY_SQL = _EVENTS + " select * from activity_main"
+MESSAGE_ENGAGEMENTS_SQL = _EVENTS + " select * from eng_main"
 
 CAMPAIGN_DAYS_SQL = _EVENTS + """
 select program_id, event_date, list_sort(list_distinct(list(channel))) as channels, count(distinct id) as events,
   count(distinct external_user_id) as users
-from activity where workspace = 'main' and program_id is not null group by 1, 2
+from activity_main where program_id is not null group by 1, 2
 """
 
 USER_ENGAGEMENT_SQL = _EVENTS + """
 select external_user_id, program_id, min(event_timestamp) as first_engaged, max(event_timestamp) as last_engaged,
   count(distinct id) as engagements, list_sort(list_distinct(list(channel))) as channels
-from eng where workspace = 'main' and is_human and program_id is not null and external_user_id is not null group by 1, 2
+from eng_main where is_human and program_id is not null and external_user_id is not null group by 1, 2
 """
 
 ENGAGEMENT_RATE_SQL = _EVENTS + """
-, b as (select program_id, count(distinct external_user_id) as base_users from activity
-        where workspace = 'main' and activity_type = 'send' group by 1),
+, b as (select program_id, count(distinct external_user_id) as base_users from activity_main
+        where activity_type = 'send' group by 1),
 e as (select program_id, count(distinct case when is_human then external_user_id end) as engaged_human,
-        count(distinct external_user_id) as engaged_all from eng where workspace = 'main' group by 1)
+        count(distinct external_user_id) as engaged_all from eng_main group by 1)
 select program_id, coalesce(base_users, 0) as base_users, coalesce(engaged_human, 0) as engaged_human,
   coalesce(engaged_all, 0) as engaged_all,
   case when e.program_id is not null and coalesce(base_users, 0) > 0 then engaged_human / base_users end as rate_human,
@@ -455,15 +476,15 @@ from b full join e using (program_id)
 
 CAMPAIGN_DAY_FACT_SQL = _EVENTS + """
 select event_date, workspace, program_id, channel, message_variation_id,
-  count(*) filter (where event_type = 'send') as send_events,
-  count(*) filter (where event_type = 'impression') as impression_events,
-  count(*) filter (where event_type = 'delivery') as delivered_events,
-  count(*) filter (where engagement_type = 'open') as opens_all,
-  count(*) filter (where engagement_type = 'open' and not is_machine_open) as opens_human,
-  count(*) filter (where engagement_type = 'click') as clicks,
-  count(*) filter (where engagement_type = 'reply') as replies,
-  count(*) filter (where event_type = 'unsubscribe') as unsubscribes,
-  count(*) filter (where event_type = 'bounce') as bounces,
+  count(distinct id) filter (where event_type = 'send') as send_events,
+  count(distinct id) filter (where event_type = 'impression') as impression_events,
+  count(distinct id) filter (where event_type = 'delivery') as delivered_events,
+  count(distinct id) filter (where engagement_type = 'open') as opens_all,
+  count(distinct id) filter (where engagement_type = 'open' and not is_machine_open) as opens_human,
+  count(distinct id) filter (where engagement_type = 'click') as clicks,
+  count(distinct id) filter (where engagement_type = 'reply') as replies,
+  count(distinct id) filter (where event_type = 'unsubscribe') as unsubscribes,
+  count(distinct id) filter (where event_type = 'bounce') as bounces,
   count(distinct external_user_id) filter (where is_reach) as unique_sent_users,
   count(distinct external_user_id) filter (where event_type = 'delivery') as unique_delivered_users,
   count(distinct external_user_id) filter (where engagement_type = 'open' and not is_machine_open) as unique_openers_human,
@@ -486,12 +507,14 @@ from ev where event_type = 'subscription' group by 1, 2, 3, 4
 """
 
 ALL_CONVERSIONS_SQL = _EVENTS + """
-select id, external_user_id, event_timestamp, program_id,
-  case when coalesce(campaign_id, '') <> '' then 'campaign' else 'canvas' end as source,
-  try_cast(case when json_valid(properties) then json_extract_string(properties, '$.order_id') end as bigint) as order_ref,
-  try_cast(case when json_valid(properties) then json_extract_string(properties, '$.revenue') end as double) as revenue
-from evp where event_type = 'conversion'
-"""
+select * exclude (ingested_at) from (
+  select id, external_user_id, event_timestamp, program_id,
+    case when coalesce(campaign_id, '') <> '' then 'campaign' else 'canvas' end as source,
+    try_cast(case when json_valid(properties) then json_extract_string(properties, '$.order_id') end as bigint) as order_ref,
+    try_cast(case when json_valid(properties) then json_extract_string(properties, '$.revenue') end as double) as revenue,
+    ingested_at
+  from evp where event_type = 'conversion')
+""" + _first_copy("external_user_id, event_timestamp, program_id, source, order_ref, revenue")
 
 DISPATCH_ENGAGEMENT_SQL = _EVENTS + """
 , s as (
@@ -502,8 +525,7 @@ DISPATCH_ENGAGEMENT_SQL = _EVENTS + """
 )
 select e.id as engagement_id, e.engagement_type, e.program_id, s.send_event_id, s.send_timestamp,
   (epoch(e.event_timestamp) - epoch(s.send_timestamp)) / 3600.0 as hours_from_send
-from eng e left join s on s.dispatch_id = e.dispatch_id and s.external_user_id = e.external_user_id
-where e.workspace = 'main'
+from eng_main e left join s on s.dispatch_id = e.dispatch_id and s.external_user_id = e.external_user_id
 """
 
 LAST_TOUCH_SQL = _O_EVENTS + f"""
@@ -580,7 +602,7 @@ PROGRAM_DIM_SQL = _EVENTS + """
 , named as (select *, case when program_type = 'canvas' then canvas_name else campaign_name end as name from evp
             where program_id is not null)
 select workspace, program_id,
-  arg_max(program_type, (event_timestamp, id)) as program_type,
+  arg_max(program_type, (event_timestamp, id, program_type)) as program_type,
   arg_max(name, (event_timestamp, name)) filter (where name is not null) as program_name,
   min(event_date) as first_activity_date, max(event_date) as last_activity_date,
   count(distinct event_date) as active_days, list_sort(list_distinct(list(channel))) as channels_used,
@@ -624,10 +646,12 @@ left join att t on t.workspace = b.workspace and t.program_id is not distinct fr
 """
 
 EXTRACT_PROPERTIES_SQL = _EVENTS + """
-, j as (select id, case when json_valid(properties) then properties end as p from ev where event_type = 'custom')
-select id, json_extract_string(p, '$.name') as name, try_cast(json_extract_string(p, '$.store_id') as bigint) as store_id,
-  lower(trim(json_extract_string(p, '$.checkout.email'))) as checkout_email,
-  try_cast(json_extract_string(p, '$.checkout.items') as bigint) as checkout_items,
-  json_extract_string(p, '$.note') as note
-from j
-"""
+, j as (select id, ingested_at, case when json_valid(properties) then properties end as p from ev where event_type = 'custom')
+select * exclude (ingested_at) from (
+  select id, json_extract_string(p, '$.name') as name,
+    try_cast(json_extract_string(p, '$.store_id') as bigint) as store_id,
+    lower(trim(json_extract_string(p, '$.checkout.email'))) as checkout_email,
+    try_cast(json_extract_string(p, '$.checkout.items') as bigint) as checkout_items,
+    json_extract_string(p, '$.note') as note, ingested_at
+  from j)
+""" + _first_copy("name, store_id, checkout_email, checkout_items, note")

@@ -389,7 +389,7 @@ def recover_guest_email(spark: SparkSession, root: str, cfg: Config = DEFAULT) -
                   email_key(F.get_json_object("properties", "$.checkout.email")).alias("_e")))
     ev = ev.where(is_digits(F.col("_ext")))
     latest = ev.groupBy("_ext", "business_date").agg(
-        F.max_by("_e", F.struct("event_timestamp", "id")).alias("_e"))
+        F.max_by("_e", F.struct("event_timestamp", "id", "_e")).alias("_e"))
     j = o.join(latest, (F.col("mapped_cust_id").cast("string") == F.col("_ext"))
                & (o.business_date == latest.business_date), "left")
     email = F.coalesce("_b", "_o", "_e")

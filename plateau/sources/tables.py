@@ -82,8 +82,9 @@ class Raw:
 
     @cached_property
     def events(self) -> DataFrame:
-        """One row per event id; replays are copies of the event."""
-        return self.table("message_events").dropDuplicates(["id"])
+        """Every event row.  A replay repeats an id, and its copies need not agree, so jobs
+        select their rows first and then count distinct ids or keep one copy per id."""
+        return self.table("message_events")
 
     def latest_business_date(self) -> dt.date | None:
         """Latest business date in the POS feed (one scalar aggregate)."""
