@@ -655,3 +655,10 @@ select * exclude (ingested_at) from (
     json_extract_string(p, '$.note') as note, ingested_at
   from j)
 """ + _first_copy("name, store_id, checkout_email, checkout_items, note")
+
+DATA_MATURITY_SQL = _EVENTS + """
+, p as (select max(event_date) + 1 as as_of, max(ingested_at) as lw from message_events)
+select event_date, channel, count(distinct id) as events, event_date <= any_value(as_of) - 2 as is_mature,
+  coalesce(any_value(lw) > cast(any_value(as_of) as timestamptz), false) as load_in_progress
+from ev, p group by event_date, channel
+"""

@@ -525,3 +525,50 @@ select mapped_cust_id, 0::bigint as attr_orders, 0::bigint as order_orders, 0::d
   0::decimal(18,2) as order_net_sales, 0::bigint as attr_guest_orders, 0::bigint as order_guest_orders
 from attrs where false
 """
+
+_AFFINITY = PERSON_CTES + """
+, aff_per as (
+  select mapped_cust_id, store_id, count(*) as orders, max(business_date) as last_order_date from person group by 1, 2
+),
+aff as (
+  select p.*, s.store_name,
+    row_number() over (partition by p.mapped_cust_id order by p.orders desc, p.last_order_date desc, p.store_id) as pos
+  from aff_per p left join stores s on s.store_id = p.store_id
+)
+"""
+
+STORE_AFFINITY_SQL = _AFFINITY + """
+select mapped_cust_id,
+  list({'store_id': store_id, 'store_name': store_name, 'orders': orders, 'last_order_date': last_order_date}
+       order by pos) as stores,
+  max(store_id) filter (where pos = 1) as primary_store_id,
+  to_json(list(store_name order by pos) filter (where pos <= 25)) as store_names_json,
+  to_json(list({'store_id': store_id, 'store_name': store_name, 'orders': orders} order by pos) filter (where pos <= 25))
+    as stores_json
+from aff group by 1
+"""
+
+CUSTOMER_STORE_ROWS_SQL = _AFFINITY + """
+select mapped_cust_id, cast(pos as integer) as position, store_id, store_name, orders, last_order_date from aff
+where mapped_cust_id in (select mapped_cust_id from aff_per group by 1 having count(*) >= 3)
+"""
+
+ORDER_CADENCE_SQL = PERSON_CTES + """
+, seq as (
+  select mapped_cust_id, business_date, net_sales, row_number() over w as n,
+    business_date - lag(business_date) over w as gap
+  from person window w as (partition by mapped_cust_id order by order_datetime_local asc nulls first, order_id)
+),
+g as (
+  select mapped_cust_id, min(business_date) as first_order_date, max(business_date) as last_order_date,
+    count(*) filter (where business_date > yesterday - 90) as orders_l90,
+    count(*) filter (where business_date > yesterday - 180) as orders_l180,
+    count(*) filter (where business_date > yesterday - 365) as orders_l365,
+    cast(coalesce(sum(net_sales) filter (where business_date > yesterday - 90), 0) as decimal(18,2)) as net_sales_l90,
+    avg(gap) filter (where business_date > yesterday - 90 and n > 1) as avg_gap_l90
+  from seq, as_of where business_date <= yesterday group by 1
+)
+select mapped_cust_id, first_order_date, last_order_date, orders_l90, orders_l180, orders_l365, net_sales_l90,
+  case when orders_l90 > 0 then cast(net_sales_l90 / orders_l90 as decimal(18,6)) end as avg_ticket_l90, avg_gap_l90
+from g
+"""

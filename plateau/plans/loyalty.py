@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plateau.config import DEFAULT, Config
 from plateau.operators import loyalty as L
-from plateau.operators.orders import MONEY
+from plateau.operators.orders import MONEY, ORDER_MART_CTES
 from plateau.plans.common import Builds, ratio
 from plateau.sources.tables import Raw
 
@@ -186,12 +186,16 @@ def loyalty_link_health(spark: SparkSession, root: str, start=None, as_of=None,
 
 
 # Reference SQL (DuckDB) of the loyalty jobs at their default parameters.
-LOYALTY_CTES = r"""
+LEDGER_CTE = r"""
 with led as (
   select * exclude (rn) from (
     select *, row_number() over (partition by point_transaction_id
                                  order by last_updated_at desc, reference_type desc) as rn from point_ledger) where rn = 1
-),
+)
+"""
+
+# The loyalty CTEs that follow the ledger; they can extend another chain that defines led.
+LOYALTY_BODY = r"""
 as_of as (select max(create_date) + 1 as today from point_ledger),
 acct as (
   select m.user_id, lower(m.user_id) as user_key, u.a.point_account, u.a.current_balance, u.a.lifetime_value,
@@ -302,6 +306,8 @@ participation as (
   where a.creative_type in ('achievement', 'reward', 'points_multiplier')
 )"""
 
+LOYALTY_CTES = LEDGER_CTE.rstrip() + ",\n" + LOYALTY_BODY
+
 PROGRAM_MEMBERSHIP_SQL = LOYALTY_CTES + " select * from membership"
 LOYALTY_MEMBER_SQL = LOYALTY_CTES + " select * from members"
 POINTS_BALANCE_SQL = LOYALTY_CTES + " select * from balance"
@@ -369,3 +375,20 @@ select user_key, point_account, cast(stored as decimal(18,2)) as stored, cast(le
   coalesce(stored = fifo, false) as fifo_matches
 from s full join l using (user_key, point_account) full join f using (user_key, point_account)
 """
+
+MEMBER_SALES_SQL = ORDER_MART_CTES + ",\n" + LOYALTY_BODY + """
+, m as (
+  select user_id, external_user_id,
+    case when is_catering_member then 'catering' when is_individual_member then 'individual' end as program
+  from members
+),
+pts as (select user_id, sum(current_balance) as p from balance group by 1),
+sales as (
+  select mapped_cust_id, sum(net_sales) as ns from orders_x
+  where real_store and customer_type = 'person' and mapped_cust_id is not null group by 1
+)
+select program, count(*) as members, cast(coalesce(sum(pts.p), 0) as decimal(18,2)) as points,
+  cast(coalesce(sum(sales.ns), 0) as decimal(18,2)) as net_sales
+from m left join pts using (user_id) left join sales on sales.mapped_cust_id = try_cast(m.external_user_id as bigint)
+where program is not null group by 1
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from plateau.config import DEFAULT, Config
 from plateau.functions import calendar as cal
-from plateau.operators.orders import MONEY
+from plateau.operators.orders import MONEY, ORDER_MART_CTES
 from plateau.plans.common import RATE, Builds, ratio
 
 
@@ -96,3 +96,18 @@ def year_over_year(spark: SparkSession, root: str, start=None, end=None, cfg: Co
     growth = F.when(F.col("prior_net_sales") != 0, F.col("net_sales") / F.col("prior_net_sales") - 1)
     return j.select("business_date", F.col("net_sales").cast(MONEY).alias("net_sales"),
                     F.col("prior_net_sales").cast(MONEY).alias("prior_net_sales"), growth.cast("double").alias("growth"))
+
+
+# Reference SQL (DuckDB): weekly sales over the span of the order feed.
+WEEKLY_SALES_SQL = ORDER_MART_CTES + """
+, span as (select min(business_date) as s, max(business_date) as e from pos_orders),
+w as (
+  select o.business_date, o.net_sales, cast(o.business_date + cast(6 - dayofweek(o.business_date) as integer) as date) as week_ending
+  from orders_x o, span where o.real_store and o.business_date between span.s and span.e
+)
+select week_ending, count(*) as orders, cast(sum(net_sales) as decimal(18,2)) as net_sales,
+  cast(greatest(least(week_ending, any_value(e)) - greatest(week_ending - 6, any_value(s)) + 1, 0) as integer)
+    as days_in_range,
+  greatest(least(week_ending, any_value(e)) - greatest(week_ending - 6, any_value(s)) + 1, 0) < 7 as is_partial
+from w, span group by week_ending
+"""

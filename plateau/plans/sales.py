@@ -540,3 +540,14 @@ TENDER_MIX_SQL = ORDER_MART_CTES + PAYMENT_TENDER_CTES + """
 select t.tender_label, count(*) as orders, cast(sum(o.net_sales) as decimal(18,2)) as net_sales
 from orders_x o left join tender t using (order_id) where o.real_store group by 1
 """
+
+COMBO_MIX_SQL = _LINES + """
+, c as (
+  select combo_key, l.order_id, array_to_string(list_sort(list_distinct(list(revenue_center))), ' & ') as composition
+  from lines_f l join orders_x o on o.order_id = l.order_id
+  where l.line_item_type in ('item', 'fee') and l.revenue_center in ('Soups', 'Salads', 'Sandwiches')
+    and not o.is_catering and o.real_store
+  group by combo_key, l.order_id having count(*) > 1
+)
+select composition, count(distinct combo_key) as combos from c group by 1
+"""

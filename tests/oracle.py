@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+from pyspark.sql import Row
 
 TABLES = ["stores", "geo_centroids", "menu_items", "pos_orders", "pos_items", "pos_adjustments",
           "digital_orders", "loyalty_members", "point_ledger", "loyalty_activity", "message_events",
@@ -34,6 +35,8 @@ def norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.replace(microsecond=0)
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
