@@ -51,8 +51,12 @@ def member_spine(members: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
         "user_id", "email", "updated_at",
         F.when(F.size("mappings") > 0, newest_mapping(F.col("mappings"))["external_user_id"]).alias("external_user_id"))
     mapped = m.where(F.col("external_user_id").isNotNull())
-    w = Window.partitionBy("external_user_id").orderBy(F.col("updated_at").desc_nulls_last(), F.col("user_id").desc())
-    kept = mapped.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    # Newest user per external id: latest updated_at (NULL oldest), then greatest user id.  An
+    # aggregate rather than a window, so an external id shared by many users combines map-side.
+    kept = (mapped.groupBy("external_user_id")
+            .agg(F.max(F.struct("updated_at", "user_id", "email")).alias("_k"))
+            .select(F.col("_k.user_id").alias("user_id"), F.col("_k.email").alias("email"),
+                    F.col("_k.updated_at").alias("updated_at"), "external_user_id"))
     spine = kept.unionByName(m.where(F.col("external_user_id").isNull()))
     pm = program_membership(members)
     j = spine.join(pm, "user_id", "left")

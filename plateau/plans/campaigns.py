@@ -662,3 +662,18 @@ select event_date, channel, count(distinct id) as events, event_date <= any_valu
   coalesce(any_value(lw) > cast(any_value(as_of) as timestamptz), false) as load_in_progress
 from ev, p group by event_date, channel
 """
+
+APP_ADOPTION_SQL = """
+with p as (
+  select external_id, case when json_valid(apps) and json_type(apps) = 'ARRAY' then apps end as a from message_profiles
+),
+e as (
+  select external_id, unnest(from_json(a, '[{"platform": "VARCHAR", "first_used": "VARCHAR"}]')) as x from p
+),
+c as (
+  select external_id, count(*) as n, max(try_cast(x.first_used as timestamp)) as t from e
+  where lower(x.platform) in ('ios', 'android') group by 1
+)
+select p.external_id, cast(coalesce(c.n, 0) as integer) as app_count, c.t as latest_first_used
+from p left join c using (external_id)
+"""

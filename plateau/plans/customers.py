@@ -342,14 +342,18 @@ def duplicate_trend(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> Da
         F.min(order_key()).alias("k"))
     first = first.select("mapped_cust_id", F.trunc("f.business_date", "month").alias("month"),
                          email_key(F.col("f.mapped_email")).alias("email"), "k")
-    # Ids without email are never duplicates; they skip the per-email window
-    # so that the NULL key does not gather into one task.
-    with_email = first.where(F.col("email").isNotNull())
-    w = Window.partitionBy("email").orderBy(F.col("k").asc_nulls_first(), "mapped_cust_id")
-    dup = with_email.withColumn("_dup", F.row_number().over(w) > 1)
-    no_email = first.where(F.col("email").isNull()).withColumn("_dup", F.lit(False))
-    u = dup.unionByName(no_email)
-    g = u.groupBy("month").agg(F.count("*").alias("new_ids"), F.count_if("_dup").alias("duplicate_ids"))
+    # Each email's first id (earliest first order by local time, equal times to
+    # the lower id) is the only one of its email that is not a duplicate, so a
+    # month's duplicates are its ids with an email minus the first ids that
+    # fall in it.  Both counts are aggregates that combine map-side: an email
+    # shared by a third of all ids never gathers in one task, and ids without
+    # email are never duplicates.
+    per_month = first.groupBy("month").agg(F.count("*").alias("new_ids"), F.count("email").alias("_with_email"))
+    firsts = (first.where(F.col("email").isNotNull()).groupBy("email")
+              .agg(F.min(F.struct(F.col("k.t").alias("t"), "mapped_cust_id", "month")).alias("_w"))
+              .groupBy(F.col("_w.month").alias("month")).agg(F.count("*").alias("_firsts")))
+    g = per_month.join(firsts, "month", "left").select(
+        "month", "new_ids", (F.col("_with_email") - F.coalesce("_firsts", F.lit(0))).alias("duplicate_ids"))
     return g.withColumn("duplicate_share", ratio(F.col("duplicate_ids"), F.col("new_ids")))
 
 
@@ -572,3 +576,19 @@ select mapped_cust_id, first_order_date, last_order_date, orders_l90, orders_l18
   case when orders_l90 > 0 then cast(net_sales_l90 / orders_l90 as decimal(18,6)) end as avg_ticket_l90, avg_gap_l90
 from g
 """
+
+DUPLICATE_TREND_SQL = PERSON_CTES + """
+, f as (
+  select mapped_cust_id, business_date, order_datetime_local, lower(trim(mapped_email)) as email
+  from ranked where rn_first = 1
+),
+d as (
+  select *, case when email is null then false
+                 else row_number() over (partition by email order by order_datetime_local asc nulls first, mapped_cust_id) > 1
+            end as dup
+  from f
+)
+select cast(date_trunc('month', business_date) as date) as month, count(*) as new_ids,
+  count(*) filter (where dup) as duplicate_ids, (count(*) filter (where dup)) / count(*) as duplicate_share
+from d group by 1
+"""

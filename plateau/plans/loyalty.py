@@ -392,3 +392,11 @@ select program, count(*) as members, cast(coalesce(sum(pts.p), 0) as decimal(18,
 from m left join pts using (user_id) left join sales on sales.mapped_cust_id = try_cast(m.external_user_id as bigint)
 where program is not null group by 1
 """
+
+LOYALTY_LINK_HEALTH_SQL = ORDER_MART_CTES + """
+, a as (select max(business_date) + 1 as as_of from pos_orders)
+select business_date, count(*) as orders, count(loyalty_cust_id) as linked,
+  count(loyalty_cust_id) / count(*) as link_share,
+  business_date < any_value(as_of) and count(loyalty_cust_id) / count(*) < 0.15 as is_fault
+from orders_x, a where real_store group by business_date
+"""

@@ -551,3 +551,36 @@ COMBO_MIX_SQL = _LINES + """
 )
 select composition, count(distinct combo_key) as combos from c group by 1
 """
+
+EMPLOYEE_FLAG_GAPS_SQL = _DETAIL + """
+select case when regexp_matches(lower(discount_name), 'manager|comp') then 'manager_comp' else 'name_pattern' end as cause,
+  discount_name, count(*) as rows, count(distinct order_id) as orders, cast(sum(discount_amount) as decimal(18,6)) as amount
+from detail where not is_employee_meal_discount and regexp_matches(lower(discount_name), 'meal|staff|crew|manager|comp')
+group by 1, 2
+"""
+
+DISCOUNT_ERROR_HEALTH_SQL = _DETAIL + """
+, a as (select max(business_date) + 1 as as_of from pos_orders)
+select business_date, count(*) as online_rows, count(*) filter (where discount_type = 'Error') as error_rows,
+  (count(*) filter (where discount_type = 'Error')) / count(*) as error_share,
+  business_date < any_value(as_of) and count(*) filter (where discount_type = 'Error') > 1 as is_fault
+from detail, a where discount_origin = 'online' group by business_date
+"""
+
+RECONCILE_DISCOUNT_TOTAL_SQL = _DETAIL + f"""
+, d as (select cast(round(coalesce(sum(discount_amount), 0), 2) as decimal(18,2)) as detail_total,
+          count(*) filter (where discount_type is null) as null_types from detail),
+l as (select cast(coalesce(sum(amount), 0) as decimal(18,2)) as line_total from {_REAL_LINES}
+      where line_item_type in ('discount', 'promotion'))
+select detail_total, line_total, null_types, detail_total = line_total and null_types = 0 as passes from d, l
+"""
+
+RECONCILE_ORDER_DISCOUNTS_SQL = _DETAIL + """
+, a as (select max(business_date) + 1 as as_of from pos_orders),
+m as (select order_id, total_discount_amount as v from orders_x, a where real_store and business_date < as_of),
+d as (select order_id, round(sum(discount_amount), 2) as v from detail, a where business_date < as_of group by 1)
+select order_id, cast(coalesce(m.v, 0) as decimal(18,2)) as mart_discount,
+  cast(coalesce(d.v, 0) as decimal(18,2)) as detail_discount
+from m full join d using (order_id)
+where cast(coalesce(m.v, 0) as decimal(18,2)) <> cast(coalesce(d.v, 0) as decimal(18,2))
+"""

@@ -132,13 +132,14 @@ def test_engagement_rate_example(spark):
     # Made-up events for the test.
     cols = ("id string, event_type string, channel string, external_user_id string, workspace string, "
             "event_date date, event_timestamp timestamp_ntz, campaign_id string, canvas_id string, "
-            "is_canvas bigint, machine_open boolean, message_variation_id string, dispatch_id string")
+            "is_canvas bigint, machine_open boolean, message_variation_id string, dispatch_id string, "
+            "ingested_at timestamp")
     d = dt.date(2026, 2, 1)
     ts = T(2026, 2, 1, 9)
-    rows = [(f"s{u}", "send", "email", f"{u}", "main", d, ts, "p1", None, 0, None, "v", "d1") for u in range(4)]
-    rows += [("o1", "open", "email", "0", "main", d, ts, "p1", None, 0, True, "v", "d1"),
-             ("c1", "click", "email", "1", "main", d, ts, "p1", None, 0, None, "v", "d1"),
-             ("c2", "click", "email", "1", "main", d, ts, "p1", None, 0, None, "v", "d1")]
+    rows = [(f"s{u}", "send", "email", f"{u}", "main", d, ts, "p1", None, 0, None, "v", "d1", ts) for u in range(4)]
+    rows += [("o1", "open", "email", "0", "main", d, ts, "p1", None, 0, True, "v", "d1", ts),
+             ("c1", "click", "email", "1", "main", d, ts, "p1", None, 0, None, "v", "d1", ts),
+             ("c2", "click", "email", "1", "main", d, ts, "p1", None, 0, None, "v", "d1", ts)]
     ev = spark.createDataFrame(rows, cols)
     base = C.activity(ev).groupBy("program_id").agg(F.countDistinct("external_user_id").alias("b")).first().b
     eng = C.engagements(ev).groupBy("program_id").agg(
