@@ -269,8 +269,10 @@ def holdout_comparison(spark: SparkSession, root: str, program_id: str | None =
 def campaign_days(spark: SparkSession, root: str, start=None, end=None, cfg: Config = DEFAULT) -> DataFrame:
     """Channels, exposure events and users reached per program and day."""
     a = message_activity(spark, root, start, end, cfg=cfg).where(F.col("program_id").isNotNull())
+    # The activity table holds one row per id, so its rows count distinct ids and the only
+    # distinct count left is the users' (no expansion of the input per distinct measure).
     return a.groupBy("program_id", "event_date").agg(
-        F.array_sort(F.collect_set("channel")).alias("channels"), F.countDistinct("id").alias("events"),
+        F.array_sort(F.collect_set("channel")).alias("channels"), F.count("*").alias("events"),
         F.countDistinct("external_user_id").alias("users"))
 
 
@@ -280,7 +282,7 @@ def user_engagement(spark: SparkSession, root: str, start=None, end=None, cfg: C
         F.col("is_human") & F.col("program_id").isNotNull() & F.col("external_user_id").isNotNull())
     return e.groupBy("external_user_id", "program_id").agg(
         F.min("event_timestamp").alias("first_engaged"), F.max("event_timestamp").alias("last_engaged"),
-        F.countDistinct("id").alias("engagements"), F.array_sort(F.collect_set("channel")).alias("channels"))
+        F.count("*").alias("engagements"), F.array_sort(F.collect_set("channel")).alias("channels"))
 
 
 def engagement_rate(spark: SparkSession, root: str, start=None, end=None, base: str = "sent",
@@ -292,9 +294,13 @@ def engagement_rate(spark: SparkSession, root: str, start=None, end=None, base:
     else:
         b_rows = C.with_program(ev).where(F.col("event_type") == "delivery")
     bases = b_rows.groupBy("program_id").agg(F.countDistinct("external_user_id").alias("base_users"))
-    eng = C.engagements(ev).groupBy("program_id").agg(
-        F.countDistinct(F.when(F.col("is_human"), F.col("external_user_id"))).alias("engaged_human"),
-        F.countDistinct("external_user_id").alias("engaged_all"), F.lit(True).alias("_has"))
+    # Engagements reduce to one row per (program, user) first; both engaged counts are then
+    # plain counts of that row set.
+    per_user = C.engagements(ev).groupBy("program_id", "external_user_id").agg(F.max("is_human").alias("_h"))
+    has_user = F.col("external_user_id").isNotNull()
+    eng = per_user.groupBy("program_id").agg(
+        F.count_if(has_user & F.col("_h")).alias("engaged_human"),
+        F.count_if(has_user).alias("engaged_all"), F.lit(True).alias("_has"))
     j = bases.join(eng, "program_id", "full")
     has = F.coalesce("_has", F.lit(False))
 

@@ -16,6 +16,7 @@ from plateau.config import DEFAULT, Config
 from plateau.functions.text import e164_us, email_key, is_digits
 from plateau.operators.customers import (RATE, attribute_feed, customer_attributes, order_key,
                                          order_sequence, store_affinity as _affinity)
+from plateau.operators.lines import LINE_CTES
 from plateau.operators.orders import MONEY
 from plateau.operators.orders import ORDER_MART_CTES as _O
 from plateau.plans.common import Builds, ratio, trailing
@@ -592,3 +593,46 @@ select cast(date_trunc('month', business_date) as date) as month, count(*) as ne
   count(*) filter (where dup) as duplicate_ids, (count(*) filter (where dup)) / count(*) as duplicate_share
 from d group by 1
 """
+
+SERVING_ORDER_VIEW_SQL = PERSON_CTES + """
+, seq as (
+  select order_id, row_number() over w as n, cast(business_date - lag(business_date) over w as integer) as gap
+  from orders_x where mapped_cust_id is not null
+  window w as (partition by mapped_cust_id order by order_datetime_local asc nulls first, order_id)
+),
+ext as (
+  select distinct u.m.external_user_id as e from loyalty_members, unnest(mappings) as u(m)
+  where u.m.external_user_id is not null
+)
+select o.order_id, o.business_date, o.store_id, o.net_sales, o.mapped_cust_id,
+  coalesce(seq.n, 0) as customer_order_count, seq.gap as days_since_prev_order,
+  coalesce(a.lifetime_order_count, 0) as lifetime_order_count, a.lifetime_net_sales,
+  ext.e is not null as has_loyalty_account
+from orders_x o
+left join seq on seq.order_id = o.order_id
+left join attrs a on a.mapped_cust_id = o.mapped_cust_id
+left join ext on ext.e = cast(o.mapped_cust_id as varchar)
+where o.real_store and o.business_date >= make_date(cast(year((select today from as_of)) as integer) - 3, 1, 1)
+"""
+
+PROFILE_COVERAGE_SQL = PERSON_CTES + """
+, prof as (select distinct external_id as e from message_profiles),
+member_ids as (select distinct u.m.external_user_id as e from loyalty_members, unnest(mappings) as u(m))
+select cast(date_trunc('month', a.first_order_date) as date) as first_order_month, member_ids.e is not null as is_loyalty,
+  count(*) as customers, count(*) filter (where prof.e is null) as without_profile,
+  (count(*) filter (where prof.e is null)) / count(*) as share_without
+from attrs a
+left join prof on prof.e = cast(a.mapped_cust_id as varchar)
+left join member_ids on member_ids.e = cast(a.mapped_cust_id as varchar)
+group by 1, 2
+"""
+
+PRODUCT_HISTORY_SQL = PERSON_CTES + LINE_CTES + """
+select p.mapped_cust_id, l.menu_group as product_group, count(distinct l.order_id) as orders,
+  cast(sum(l.qty) as bigint) as units, count(distinct l.item_name) as distinct_items,
+  max(p.business_date) as last_purchase_date
+from lines_f l join person p on p.order_id = l.order_id, as_of
+where l.line_item_type = 'item' and l.menu_group is not null
+  and p.business_date > as_of.yesterday - 365 and p.business_date <= as_of.yesterday
+group by 1, 2
+"""

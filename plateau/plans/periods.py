@@ -111,3 +111,10 @@ select week_ending, count(*) as orders, cast(sum(net_sales) as decimal(18,2)) as
   greatest(least(week_ending, any_value(e)) - greatest(week_ending - 6, any_value(s)) + 1, 0) < 7 as is_partial
 from w, span group by week_ending
 """
+
+YEAR_OVER_YEAR_SQL = ORDER_MART_CTES + """
+, d as (select business_date, sum(net_sales) as ns from orders_x where real_store group by 1)
+select c.business_date, cast(c.ns as decimal(18,2)) as net_sales, cast(p.ns as decimal(18,2)) as prior_net_sales,
+  case when p.ns <> 0 then cast(c.ns as double) / cast(p.ns as double) - 1 end as growth
+from d c left join d p on p.business_date = c.business_date - 364
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateau.config import DEFAULT, Config
+from plateau.sources.schemas import RAW_DDL
 from plateau.sources.tables import Raw
 
 GRAIN_CHECKS = (("pos_orders", ("order_id",)), ("point_ledger", ("point_transaction_id",)),
@@ -104,3 +105,29 @@ from (select {col} as v from {table} where {col} is not null)"""
 
 
 KEY_HYGIENE_SQL = "\nunion all\n".join(_hygiene_sql(t, c) for t, c in HYGIENE_COLUMNS)
+
+
+def _top_level_columns(ddl: str) -> list[str]:
+    """Column names of a declared table schema, skipping the commas inside nested types."""
+    names, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch in "<(":
+            depth += 1
+        elif ch in ">)":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].split()[0])
+            start = i + 1
+    return names
+
+
+def _profile_sql(table: str) -> str:
+    d = PROFILE_DATES.get(table)
+    span = (f"(select min({d}) from {table}) as min_date, (select max({d}) from {table}) as max_date" if d
+            else "cast(null as date) as min_date, cast(null as date) as max_date")
+    return "\nunion all\n".join(
+        f"select '{table}' as table_name, '{c}' as column_name, count(*) as rows, count(*) - count({c}) as nulls, "
+        f"{span} from {table}" for c in _top_level_columns(RAW_DDL[table]))
+
+
+TABLE_PROFILE_SQL = "\nunion all\n".join(_profile_sql(t) for t in PROFILE_TABLES)
