@@ -636,3 +636,52 @@ where l.line_item_type = 'item' and l.menu_group is not null
   and p.business_date > as_of.yesterday - 365 and p.business_date <= as_of.yesterday
 group by 1, 2
 """
+
+CATEGORY_PREFERENCES_SQL = PERSON_CTES + LINE_CTES + """
+, it as (
+  select l.order_id, l.order_item_id, l.item_name, l.revenue_center, l.qty, p.mapped_cust_id, p.business_date as bd
+  from lines_f l join person p on p.order_id = l.order_id where l.line_item_type = 'item'
+),
+pc as (
+  select mapped_cust_id, revenue_center as category, sum(qty) as units, max(bd) as last_date from it
+  where revenue_center is not null and revenue_center <> 'Combos' group by 1, 2
+),
+fav as (
+  select mapped_cust_id,
+    max(category) filter (where r = 1) as favorite_category,
+    map_from_entries(list({'k': category, 'v': last_date})) as last_purchase
+  from (select *, row_number() over (partition by mapped_cust_id order by units desc, last_date desc, category) as r from pc)
+  group by 1
+),
+fl as (
+  select it.mapped_cust_id,
+    list_sort(list_distinct(list(it.revenue_center) filter (where it.revenue_center <> 'Combos'))) as first_categories,
+    arg_min(it.item_name, it.order_item_id) as first_item
+  from it join ranked r on r.order_id = it.order_id and r.rn_first = 1 group by 1
+)
+select f.mapped_cust_id, f.favorite_category, coalesce(fl.first_categories, []::varchar[]) as first_categories,
+  fl.first_item, f.last_purchase
+from fav f left join fl on fl.mapped_cust_id = f.mapped_cust_id
+"""
+
+RECOVER_GUEST_EMAIL_SQL = _O + """
+, ge as (
+  select external_user_id as ext, event_date as d, event_timestamp, id,
+    lower(trim(case when json_valid(properties) then json_extract_string(properties, '$.checkout.email') end)) as e
+  from message_events
+  where event_type = 'custom' and event_name = 'guest_checkout' and regexp_full_match(external_user_id, '[0-9]+')
+),
+latest as (
+  select ext, d, e from (
+    select *, row_number() over (partition by ext, d order by event_timestamp desc, id desc, e desc nulls last) as r
+    from ge) where r = 1
+),
+o as (
+  select x.order_id, x.business_date, x.mapped_cust_id, lower(trim(m.booking_email)) as b, lower(trim(m.order_email)) as oe
+  from orders_x x join mart m on m.order_id = x.order_id
+  where x.real_store and x.order_source in ('Web', 'Mobile Web') and x.mapped_email is null
+)
+select o.order_id, coalesce(o.b, o.oe, latest.e) as recovered_email,
+  case when coalesce(o.b, o.oe) is not null then 'contact' when latest.e is not null then 'event' end as source
+from o left join latest on latest.ext = cast(o.mapped_cust_id as varchar) and latest.d = o.business_date
+"""

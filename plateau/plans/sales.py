@@ -584,3 +584,23 @@ select order_id, cast(coalesce(m.v, 0) as decimal(18,2)) as mart_discount,
 from m full join d using (order_id)
 where cast(coalesce(m.v, 0) as decimal(18,2)) <> cast(coalesce(d.v, 0) as decimal(18,2))
 """
+
+GIVEAWAY_PROGRAMS_SQL = _LINES + f"""
+, gl as (
+  select line_item_type, item_id as program_id, store_id, trim(description) as name, amount from {_REAL_LINES}
+  where line_item_type in ('promotion', 'discount')
+),
+pn as (
+  select a.program_id, h.store_id, trim(a.name) as name, count(*) as c from adj a join hdr h on h.order_id = a.order_id
+  where a.kind = 'promotion' and trim(a.name) is not null group by 1, 2, 3
+),
+top as (
+  select program_id, store_id, name as top_name from (
+    select *, row_number() over (partition by program_id, store_id order by c desc, name) as r from pn) where r = 1
+)
+select gl.line_item_type,
+  case when gl.line_item_type = 'promotion' and gl.name is null then top.top_name else gl.name end as name,
+  count(*) as lines, cast(sum(gl.amount) as decimal(18,2)) as amount
+from gl left join top on top.program_id = gl.program_id and top.store_id = gl.store_id
+group by 1, 2
+"""
