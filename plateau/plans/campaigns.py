@@ -353,14 +353,15 @@ def json_key_census(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> Da
     obj = F.when(F.ltrim("properties").startswith("{"), F.from_json("properties", "map<string,string>"))
     e = e.withColumn("_m", obj)
     bad = e.where(F.col("_m").isNull()).select(F.lit(None).cast("string").alias("path"))
-    kv = e.where(F.col("_m").isNotNull()).select(F.monotonically_increasing_id().alias("_row"),
-                                                   F.explode("_m").alias("k", "v"))
-    sub = F.when(F.ltrim("v").startswith("{"), F.from_json("v", "map<string,string>"))
-    paths = kv.select("_row", F.array_union(
-        F.array(F.col("k")),
-        F.coalesce(F.transform(F.map_keys(sub), lambda s: F.concat(F.col("k"), F.lit("."), s)),
-                   F.array().cast("array<string>"))).alias("_p"))
-    paths = paths.select("_row", F.explode("_p").alias("path")).distinct().select("path")
+    # Each row's paths are made distinct inside the row, so the only shuffle is
+    # the final count, which combines map-side.
+    per_key = F.transform(F.map_entries("_m"), lambda kv: F.array_union(
+        F.array(kv["key"]),
+        F.coalesce(F.transform(F.map_keys(F.from_json(
+            F.when(F.ltrim(kv["value"]).startswith("{"), kv["value"]), "map<string,string>")),
+            lambda s2: F.concat(kv["key"], F.lit("."), s2)), F.array().cast("array<string>"))))
+    paths = e.where(F.col("_m").isNotNull()).select(
+        F.explode(F.array_distinct(F.flatten(per_key))).alias("path"))
     return paths.unionByName(bad).groupBy("path").agg(F.count("*").alias("rows"))
 
 
@@ -683,3 +684,58 @@ c as (
 select p.external_id, cast(coalesce(c.n, 0) as integer) as app_count, c.t as latest_first_used
 from p left join c using (external_id)
 """
+
+HOLDOUT_COMPARISON_SQL = _O_EVENTS + """
+, s as (
+  select id, program_id, event_date, cast(external_user_id as bigint) as cust from evp
+  where event_type = 'send' and regexp_full_match(coalesce(external_user_id, ''), '[0-9]+')
+),
+sd as (
+  select program_id, event_date from s where program_id is not null group by 1, 2
+  order by count(distinct id) desc, program_id, event_date limit 1
+),
+exposed as (select distinct s.cust from s join sd on s.program_id = sd.program_id and s.event_date = sd.event_date),
+control as (
+  select cast(external_id as bigint) as cust from message_profiles
+  where is_holdout and regexp_full_match(coalesce(external_id, ''), '[0-9]+')
+  except select cust from exposed
+),
+grp as (select cust, 'exposed' as g from exposed union all select cust, 'control' as g from control),
+sizes as (select g, count(*) as n from grp group by 1),
+ord as (
+  select distinct mapped_cust_id as cust, cast(business_date - (select event_date from sd) as integer) as off from orders_x
+  where real_store and customer_type = 'person' and mapped_cust_id is not null
+),
+hit as (select o.off, grp.g, count(distinct o.cust) as k from ord o join grp using (cust) group by 1, 2),
+offs as (select cast(range as integer) as day_offset from range(-14, 8)),
+per as (
+  select day_offset,
+    (select n from sizes where g = 'exposed') as ne, (select n from sizes where g = 'control') as nc,
+    (select k from hit where hit.off = offs.day_offset and hit.g = 'exposed') as ke,
+    (select k from hit where hit.off = offs.day_offset and hit.g = 'control') as kc
+  from offs
+)
+select day_offset, coalesce(ne, 0) as exposed_users, coalesce(nc, 0) as control_users,
+  case when ne > 0 then 1000.0 * coalesce(ke, 0) / ne end as exposed_per_1000,
+  case when nc > 0 then 1000.0 * coalesce(kc, 0) / nc end as control_per_1000,
+  (case when ne > 0 then 1000.0 * coalesce(ke, 0) / ne end) - (case when nc > 0 then 1000.0 * coalesce(kc, 0) / nc end) as gap
+from per
+"""
+
+JSON_KEY_CENSUS_SQL = """
+with p as (
+  select row_number() over () as rid, properties as j,
+    case when json_valid(properties) then json_type(properties) = 'OBJECT' else false end as ok
+  from message_events where properties is not null
+),
+k1 as (select rid, j, unnest(json_keys(case when ok then j end)) as k from p where ok),
+paths as (
+  select rid, k as path from k1
+  union
+  select rid, k || '.' || unnest(json_keys(json_extract(j, '$."' || k || '"'))) as path from k1
+  where json_type(json_extract(j, '$."' || k || '"')) = 'OBJECT'
+)
+select path, count(*) as rows from paths group by 1
+union all
+select null as path, count(*) as rows from p where not ok
+"""
