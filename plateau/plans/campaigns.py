@@ -352,7 +352,6 @@ def json_key_census(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> Da
     e = Raw(spark, root).message_events.select("properties").where(F.col("properties").isNotNull())
     obj = F.when(F.ltrim("properties").startswith("{"), F.from_json("properties", "map<string,string>"))
     e = e.withColumn("_m", obj)
-    bad = e.where(F.col("_m").isNull()).select(F.lit(None).cast("string").alias("path"))
     # Each row's paths are made distinct inside the row, so the only shuffle is
     # the final count, which combines map-side.
     per_key = F.transform(F.map_entries("_m"), lambda kv: F.array_union(
@@ -360,9 +359,10 @@ def json_key_census(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> Da
         F.coalesce(F.transform(F.map_keys(F.from_json(
             F.when(F.ltrim(kv["value"]).startswith("{"), kv["value"]), "map<string,string>")),
             lambda s2: F.concat(kv["key"], F.lit("."), s2)), F.array().cast("array<string>"))))
-    paths = e.where(F.col("_m").isNotNull()).select(
-        F.explode(F.array_distinct(F.flatten(per_key))).alias("path"))
-    return paths.unionByName(bad).groupBy("path").agg(F.count("*").alias("rows"))
+    # A value that is not a valid object stands as one NULL path; one scan serves both.
+    paths = F.when(F.col("_m").isNull(), F.array(F.lit(None).cast("string"))).otherwise(
+        F.array_distinct(F.flatten(per_key)))
+    return e.select(F.explode(paths).alias("path")).groupBy("path").agg(F.count("*").alias("rows"))
 
 
 def extract_properties(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
