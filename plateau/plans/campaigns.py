@@ -739,3 +739,14 @@ select path, count(*) as rows from paths group by 1
 union all
 select null as path, count(*) as rows from p where not ok
 """
+
+PRIORITY_FLAG_SQL = """
+with p as (select external_id, case when json_valid(custom_attributes) then custom_attributes end as j from message_profiles)
+select external_id,
+  case when coalesce(json_type(j, '$.weather.snow') = 'BOOLEAN' and json_extract_string(j, '$.weather.snow') = 'true', false) then 'snow'
+       when coalesce(json_type(j, '$.weather.rain') = 'BOOLEAN' and json_extract_string(j, '$.weather.rain') = 'true', false) then 'rain'
+       when coalesce(json_type(j, '$.weather.hot') = 'BOOLEAN' and json_extract_string(j, '$.weather.hot') = 'true', false) then 'hot'
+       when coalesce(json_type(j, '$.weather.cold') = 'BOOLEAN' and json_extract_string(j, '$.weather.cold') = 'true', false) then 'cold'
+  end as weather_flag
+from p
+"""
