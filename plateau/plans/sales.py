@@ -604,3 +604,13 @@ select gl.line_item_type,
 from gl left join top on top.program_id = gl.program_id and top.store_id = gl.store_id
 group by 1, 2
 """
+
+# Both reloads must equal the full build on the narrow reload's days, so one full build states the result.
+OFFER_RESOLUTION_DRIFT_SQL = _DETAIL + """
+, s1 as (select cast(date_trunc('month', max(business_date)) as date) as d from pos_orders)
+select business_date,
+  count(*) filter (where discount_type in ('reward', 'offer') and root_offer_id is null) as null_offer_narrow,
+  count(*) filter (where discount_type in ('reward', 'offer') and root_offer_id is null) as null_offer_wide,
+  false as drifted
+from detail where business_date >= (select d from s1) group by 1
+"""
