@@ -76,3 +76,12 @@ def test_day_fact_counts_distinct_ids_per_measure(spark):
 def test_messaging_jobs_on_odd_rows(spark, odd, job, sql):
     """The tables with repeated ids, disagreeing copies and NULLs give the reference SQL's rows."""
     compare(job(spark, odd), sql, odd)
+
+
+def test_sketch_reach_within_tolerance(spark, sf001):
+    """Merged daily sketches estimate each program's reach within 2% (or 2 users under 100)."""
+    rows = P.sketch_reach(spark, sf001).collect()
+    assert rows
+    for r in rows:
+        allowed = 2 if r.exact_users < 100 else 0.02 * r.exact_users
+        assert abs(r.approx_users - r.exact_users) <= allowed, r
