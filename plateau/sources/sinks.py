@@ -66,7 +66,9 @@ def replace_window(spark: SparkSession, rows: DataFrame, target: str, date_col:
     folder = f"{target}/runs/{run}"
     if start_date is not None:
         rows = rows.where(F.col(date_col) >= F.lit(start_date).cast("date"))
-    (rows.withColumn("_part", F.col(date_col).cast("string")).repartition("_part")
+    # Rebalancing on the day keeps a day's rows together where that is cheap, while adaptive
+    # execution splits a day larger than the advisory partition size over several writers.
+    (rows.withColumn("_part", F.col(date_col).cast("string")).hint("rebalance", "_part")
      .sortWithinPartitions(date_col).write.partitionBy("_part").parquet(folder))
     try:
         made = [r[0] for r in spark.read.parquet(folder).select("_part").distinct().collect()]
