@@ -58,6 +58,24 @@ def _run_id(run_ts: dt.datetime) -> str:
     return f"{run_ts:%Y%m%dT%H%M%S}-{time.time_ns():020d}"
 
 
+def _write_days(spark: SparkSession, rows: DataFrame, folder: str, date_col: str) -> list[str]:
+    """Write rows into one folder per day under `folder`; returns the days written."""
+    # Rebalancing on the day keeps a day's rows together where that is cheap, while adaptive
+    # execution splits a day larger than the advisory partition size over several writers.
+    (rows.withColumn("_part", F.col(date_col).cast("string")).hint("rebalance", "_part")
+     .sortWithinPartitions(date_col).write.partitionBy("_part").parquet(folder))
+    try:
+        # Partition discovery may type the folder values (as dates); manifests hold them as text.
+        return [str(r[0]) for r in spark.read.parquet(folder).select("_part").distinct().collect()]
+    except AnalysisException:  # nothing was written
+        return []
+
+
+def _commit(spark: SparkSession, target: str, run: str, entries: list[tuple[str, str, str]]) -> None:
+    spark.createDataFrame(entries, "run_id string, part string, path string").coalesce(1) \
+        .write.json(f"{target}/manifests/{run}")
+
+
 def replace_window(spark: SparkSession, rows: DataFrame, target: str, date_col: str, start_date,
                    run_ts: dt.datetime) -> str:
     """Replace the days on or after start_date with `rows` (None: every day); returns the run id."""
@@ -66,22 +84,37 @@ def replace_window(spark: SparkSession, rows: DataFrame, target: str, date_col:
     folder = f"{target}/runs/{run}"
     if start_date is not None:
         rows = rows.where(F.col(date_col) >= F.lit(start_date).cast("date"))
-    # Rebalancing on the day keeps a day's rows together where that is cheap, while adaptive
-    # execution splits a day larger than the advisory partition size over several writers.
-    (rows.withColumn("_part", F.col(date_col).cast("string")).hint("rebalance", "_part")
-     .sortWithinPartitions(date_col).write.partitionBy("_part").parquet(folder))
-    try:
-        made = [r[0] for r in spark.read.parquet(folder).select("_part").distinct().collect()]
-    except AnalysisException:  # the window came out empty
-        made = []
+    made = _write_days(spark, rows, folder, date_col)
     new = [(run, p, f"{folder}/_part={p}") for p in made]
     prev = current_manifest(spark, target)
     kept = []
     if prev is not None:
         cut = None if start_date is None else str(start_date)
         kept = [(run, r.part, r.path) for r in prev.collect() if cut is not None and r.part < cut]
-    spark.createDataFrame(kept + new, "run_id string, part string, path string").coalesce(1) \
-        .write.json(f"{target}/manifests/{run}")
+    _commit(spark, target, run, kept + new)
+    return run
+
+
+def read_days(spark: SparkSession, target: str, days) -> DataFrame | None:
+    """The current rows of the given days of a date-partitioned table (only their folders are read)."""
+    m = current_manifest(spark, target)
+    if m is None:
+        return None
+    wanted = {str(d) for d in days}
+    paths = [r.path for r in m.collect() if r.part in wanted]
+    return spark.read.parquet(*paths) if paths else None
+
+
+def replace_days(spark: SparkSession, rows: DataFrame, target: str, date_col: str, run_ts: dt.datetime) -> str:
+    """Replace exactly the days present in `rows`; every other day keeps its folder.  Returns the run id."""
+    target = target.rstrip("/")
+    run = _run_id(run_ts)
+    folder = f"{target}/runs/{run}"
+    made = _write_days(spark, rows, folder, date_col)
+    prev = current_manifest(spark, target)
+    done = set(made)
+    kept = [] if prev is None else [(run, r.part, r.path) for r in prev.collect() if r.part not in done]
+    _commit(spark, target, run, kept + [(run, p, f"{folder}/_part={p}") for p in made])
     return run
 
 
@@ -91,6 +124,5 @@ def replace_all(spark: SparkSession, rows: DataFrame, target: str, run_ts: dt.da
     run = _run_id(run_ts)
     folder = f"{target}/runs/{run}/{WHOLE}"
     rows.write.parquet(folder)
-    spark.createDataFrame([(run, WHOLE, folder)], "run_id string, part string, path string").coalesce(1) \
-        .write.json(f"{target}/manifests/{run}")
+    _commit(spark, target, run, [(run, WHOLE, folder)])
     return run

@@ -43,3 +43,29 @@ def test_replace_all(spark, tmp_path):
     sinks.replace_all(spark, _rows(spark, [2], "b"), target, RUN)
     assert {r.tag for r in sinks.read_table(spark, target).select("tag").distinct().collect()} == {"b"}
     assert sinks.read_table(spark, target).where(F.col("tag") == "a").count() == 0
+
+
+def test_utc_backfill_rewrites_only_days_with_repairs(spark, sf0001, tmp_path):
+    from plateau.operators.orders import OrderBuild
+    from plateau.plans.stores import utc_backfill, write_utc_backfill
+    from plateau.sources.tables import Raw
+
+    raw = Raw(spark, sf0001)
+    cols = ["order_id", "business_date", "store_id", "order_datetime_local", "order_timestamp_utc"]
+    unfilled = OrderBuild(raw, stores=raw.stores).with_channel.select(*cols)
+    target = str(tmp_path / "orders")
+    sinks.replace_window(spark, unfilled, target, "business_date", None, RUN)
+    before = {r.part: r.path for r in sinks.current_manifest(spark, target).collect()}
+    expected = {r.order_id: r.order_timestamp_utc for r in utc_backfill(spark, sf0001).collect()}
+    assert expected
+
+    write_utc_backfill(spark, sf0001, target, RUN)
+    after = {r.part: r.path for r in sinks.current_manifest(spark, target).collect()}
+    got = {r.order_id: r for r in sinks.read_table(spark, target).collect()}
+    assert set(got) == {r.order_id for r in unfilled.collect()}
+    for oid, utc in expected.items():
+        assert got[oid].order_timestamp_utc == utc
+    repaired_days = {str(got[oid].business_date) for oid in expected}
+    assert set(after) == set(before)
+    for day in before:
+        assert (after[day] != before[day]) == (day in repaired_days)
