@@ -118,3 +118,50 @@ select c.business_date, cast(c.ns as decimal(18,2)) as net_sales, cast(p.ns as d
   case when p.ns <> 0 then cast(c.ns as double) / cast(p.ns as double) - 1 end as growth
 from d c left join d p on p.business_date = c.business_date - 364
 """
+
+# The last three complete fiscal periods before the day after the latest business date.  The fiscal
+# year ends on the last Sunday of December; weeks run Monday to Sunday; periods follow 4-4-5 weeks
+# per quarter and a 53rd week joins period 12.
+FISCAL_SALES_SQL = ORDER_MART_CTES + """
+, a as (select max(business_date) + 1 as as_of from pos_orders),
+days as (
+  select cast(unnest(generate_series(as_of - 180, as_of, interval 1 day)) as date) as d from a
+),
+fy as (
+  select d, case when d > make_date(year(d), 12, 31) - cast(dayofweek(make_date(year(d), 12, 31)) as integer) then year(d) + 1
+                 else year(d) end as fsc_year
+  from days
+),
+wk as (
+  select d, fsc_year,
+    cast(floor((d - (make_date(fsc_year - 1, 12, 31) - cast(dayofweek(make_date(fsc_year - 1, 12, 31)) as integer) + 1)) / 7) as integer)
+      as w
+  from fy
+),
+per as (
+  select d, fsc_year, w + 1 as woy,
+    case when w >= 52 then 12
+         else 3 * least(w // 13, 3) + case when w - 13 * least(w // 13, 3) < 4 then 1
+                                            when w - 13 * least(w // 13, 3) < 8 then 2 else 3 end end as fsc_period
+  from wk
+),
+cal as (
+  select d, fsc_year, fsc_period,
+    woy - (13 * ((fsc_period - 1) // 3) + [0, 4, 8][((fsc_period - 1) % 3) + 1] + 1) + 1 as fsc_week
+  from per
+),
+chosen as (
+  select fsc_year, fsc_period from cal group by 1, 2 having max(d) < (select as_of from a)
+  order by fsc_year desc, fsc_period desc limit 3
+),
+sel as (select c.* from cal c join chosen using (fsc_year, fsc_period)),
+weeks as (select fsc_year, fsc_period, fsc_week, min(d) as week_beginning from sel group by 1, 2, 3),
+o as (
+  select s.fsc_year, s.fsc_period, s.fsc_week, count(*) as n, sum(x.net_sales) as ns
+  from orders_x x join sel s on s.d = x.business_date where x.real_store group by 1, 2, 3
+)
+select cast(w.fsc_year as integer) as fsc_year, cast(w.fsc_period as integer) as fsc_period,
+  cast(w.fsc_week as integer) as fsc_week, w.week_beginning,
+  cast(coalesce(o.n, 0) as bigint) as orders, cast(coalesce(o.ns, 0) as decimal(18,2)) as net_sales
+from weeks w left join o using (fsc_year, fsc_period, fsc_week)
+"""
