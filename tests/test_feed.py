@@ -1,4 +1,4 @@
-"""The attribute feed: a full first export, nothing when only recency moves, one row per real change."""
+"""The attribute feed round trip, and the churn score's range and order."""
 
 import datetime as dt
 import json
@@ -34,3 +34,20 @@ def test_feed_writes_nulls(spark, sf0001):
     attrs = customer_attribute_build(spark, sf0001).withColumn("mapped_email", F.lit(None).cast("string")).limit(1)
     payload = json.loads(attribute_feed(attrs, None, RUN)[0].first().payload)
     assert "mapped_email" in payload and payload["mapped_email"] is None
+
+
+def test_churn_scores_are_probabilities_rising_with_recency(spark, sf001):
+    from plateau.plans.customers import churn_propensity
+
+    rows = churn_propensity(spark, sf001).collect()
+    assert rows and len({r.mapped_cust_id for r in rows}) == len(rows)
+    for r in rows:
+        assert 0.0 <= r.churn_score <= 1.0 and r.expected_gap_days >= 1.0 and r.orders >= 1
+        assert r.days_since_last_order >= 1 and r.first_order_date <= r.last_order_date
+    # With an equal expected gap, a longer silence never scores lower.
+    by_gap = {}
+    for r in rows:
+        by_gap.setdefault(round(r.expected_gap_days, 6), []).append(r)
+    for group in by_gap.values():
+        group.sort(key=lambda r: r.days_since_last_order)
+        assert all(a.churn_score <= b.churn_score for a, b in zip(group, group[1:]))
