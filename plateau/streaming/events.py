@@ -51,12 +51,17 @@ def ingest_events(spark: SparkSession, source: str, target: str, checkpoint: str
 
     def land(batch: DataFrame, batch_id: int) -> None:
         first = (batch.groupBy("id").agg(F.min_by(F.struct(*cols), F.col("ingested_at")).alias("e"))
-                 .select("id", "e.*"))
+                 .select("id", "e.*")).persist()
+        out = first
         landed = _read_or_none(spark, target)
         if landed is not None:
-            earlier = landed.where(F.col("batch_id") != batch_id).select("id")
-            first = first.join(earlier, "id", "left_anti")
-        first.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
+            # Only landed ids that recur in this batch matter: a semi join with the batch's ids
+            # (broadcast when small) filters the landed id column without shuffling it.
+            seen = (landed.where(F.col("batch_id") != batch_id).select("id")
+                    .join(first.select("id"), "id", "left_semi"))
+            out = first.join(seen, "id", "left_anti")
+        out.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
+        first.unpersist()
 
     q = (event_stream(spark, source, max_files).writeStream.foreachBatch(land)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
