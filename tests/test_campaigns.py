@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from plateau.operators import campaigns as C
 from plateau.plans import campaigns as P
@@ -85,3 +86,18 @@ def test_sketch_reach_within_tolerance(spark, sf001):
     for r in rows:
         allowed = 2 if r.exact_users < 100 else 0.02 * r.exact_users
         assert abs(r.approx_users - r.exact_users) <= allowed, r
+
+
+def test_daily_sketches_estimate_their_own_counts(spark, sf001):
+    """Each stored daily sketch estimates the exact distinct count beside it."""
+    days = P.campaign_day_sketches(spark, sf001).select(
+        "unique_sent_users", "unique_openers_human", "unique_clickers",
+        F.hll_sketch_estimate("sent_users_sketch").alias("sent"),
+        F.hll_sketch_estimate("opener_users_sketch").alias("openers"),
+        F.hll_sketch_estimate("clicker_users_sketch").alias("clickers")).collect()
+    assert days
+    for r in days:
+        for exact, approx in ((r.unique_sent_users, r.sent), (r.unique_openers_human, r.openers),
+                              (r.unique_clickers, r.clickers)):
+            allowed = 2 if exact < 100 else 0.02 * exact
+            assert abs((approx or 0) - exact) <= allowed, r
