@@ -20,7 +20,6 @@ from plateau.operators.lines import LINE_CTES
 from plateau.operators.orders import MONEY
 from plateau.operators.orders import ORDER_MART_CTES as _O
 from plateau.plans.common import Builds, ratio, trailing
-from plateau.sources.tables import date_range
 
 
 def order_sequence_build(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
