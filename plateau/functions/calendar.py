@@ -106,11 +106,7 @@ def easter_sunday(year: Column) -> Column:
 
 
 # Holiday labels, at most one per date; earlier entries win a collision
-# (so Valentine's Day beats Presidents Day Weekend).  Labels are produced
-# for 2001 to 2050 only.
-HOLIDAY_YEARS = (2001, 2050)
-
-
+# (so Valentine's Day beats Presidents Day Weekend).
 def holiday_label(d) -> Column:
     d = _d(d)
     y = F.year(d)
@@ -129,7 +125,7 @@ def holiday_label(d) -> Column:
     def weekend_before(monday):
         return (d == F.date_sub(monday, 2)) | (d == F.date_sub(monday, 1))
 
-    label = (F.when(fixed(1, 1), "New Year's Day")
+    return (F.when(fixed(1, 1), "New Year's Day")
              .when(fixed(2, 14), "Valentine's Day")
              .when(fixed(6, 19), "Juneteenth")
              .when(fixed(7, 4), "Independence Day")
@@ -154,7 +150,6 @@ def holiday_label(d) -> Column:
              .when(d == F.date_add(thanksgiving, 2), "C5 - Saturday")
              .when(d == F.date_add(thanksgiving, 3), "C5 - Sunday")
              .when(d == F.date_add(thanksgiving, 4), "C5 - Cyber Monday"))
-    return F.when(y.between(*HOLIDAY_YEARS), label)
 
 
 def date_dim(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:

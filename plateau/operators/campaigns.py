@@ -177,9 +177,9 @@ def bucketed_pairs(left: DataFrame, right: DataFrame, key: str, l_time: str, r_t
     rb = right.withColumn("_rb", F.floor(F.unix_seconds(F.col(r_time)) / width)).withColumn(
         "_bucket", F.explode(F.array(F.col("_rb"), F.col("_rb") - 1))).drop("_rb")
     j = lb.join(rb, [key, "_bucket"]).drop("_bucket")
-    d = F.unix_seconds(F.col(r_time)) - F.unix_seconds(F.col(l_time))
-    upper = d < int(hi_hours * 3600) if hi_open else d <= int(hi_hours * 3600)
-    return j.where((d >= lo_s) & upper)
+    d = F.unix_micros(F.col(r_time)) - F.unix_micros(F.col(l_time))
+    most = int(hi_hours * 3600) * 1_000_000
+    return j.where((d >= lo_s * 1_000_000) & (d < most if hi_open else d <= most))
 
 
 def sends_for_attribution(events: DataFrame, cfg: Config = DEFAULT) -> DataFrame:

@@ -72,7 +72,7 @@ class LineBuild:
     def raw_lines(self) -> DataFrame:
         """Item, modifier and adjustment rows of the raw feeds, before any join."""
         raw = self.ob.raw
-        live = raw.items.where(is_live())
+        live = raw.items_of(self.ob.keys.select("order_id")).where(is_live())
         item = F.struct(
             F.lit("item").alias("src"), F.col("id").alias("order_item_id"),
             F.lit(1).cast("bigint").alias("item_id_seq_num"), F.col("item_id").alias("item_id"),
@@ -87,7 +87,7 @@ class LineBuild:
                 .withColumn("adjustment_id", F.lit(None).cast("bigint"))
                 .withColumn("program_id", F.lit(None).cast("bigint"))
                 .withColumn("adj_deleted", F.lit(None).cast("boolean")))
-        adj = raw.adjustments.where(F.col("kind").isin("discount", "gift_card", "promotion", "surcharge")).select(
+        adj = raw.adjustments_of(self.ob.keys.select("order_id")).where(F.col("kind").isin("discount", "gift_card", "promotion", "surcharge")).select(
             "order_id", F.col("kind").alias("src"), F.lit(None).cast("bigint").alias("order_item_id"),
             F.lit(None).cast("bigint").alias("item_id_seq_num"), F.col("program_id").alias("item_id"),
             F.col("name").alias("description"),

@@ -22,7 +22,7 @@ def normalized_email(email: Column, cfg: Config = DEFAULT) -> Column:
     """lower(trim(email)) without a leading catering prefix."""
     e = F.lower(F.trim(email))
     p = cfg.catering_email_prefix
-    return F.when(e.startswith(p), F.substring(e, len(p) + 1, 1 << 20)).otherwise(e)
+    return F.when(e.startswith(p), F.substr(e, F.lit(len(p) + 1))).otherwise(e)
 
 
 def program_membership(members: DataFrame) -> DataFrame:

@@ -87,7 +87,7 @@ def classified_items(raw: Raw, hdr: DataFrame, cfg: Config = DEFAULT) -> DataFra
     menu = raw.menu.select(
         "item_id", "store_id", F.col("name").alias("menu_name"), "revenue_center",
         "menu_group", "price")
-    it = raw.items.join(hdr.select("order_id", "store_id", "business_date"), "order_id")
+    it = raw.items_of(hdr.select("order_id", "store_id", "business_date"))
     it = it.join(menu, ["item_id", "store_id"], "left")
     kind = (F.when(whole_word(F.col("menu_name"), "fee"), "fee")
             .when(whole_word(F.col("menu_name"), "tip"), "tip")
@@ -110,9 +110,9 @@ def item_rollup(items: DataFrame) -> DataFrame:
     )
 
 
-def adjustment_rollup(raw: Raw) -> DataFrame:
+def adjustment_rollup(raw: Raw, orders: DataFrame) -> DataFrame:
     """Per order: summed non-deleted discount and promotion amounts (positive)."""
-    adj = raw.adjustments.where(not_deleted())
+    adj = raw.adjustments_of(orders.select("order_id")).where(not_deleted())
     return adj.groupBy("order_id").agg(
         F.sum(F.when(F.col("kind") == "discount", F.col("amount"))).alias("_disc"),
         F.sum(F.when(F.col("kind") == "promotion", F.col("amount"))).alias("_promo"),
@@ -133,9 +133,10 @@ def loyalty_order_link(raw: Raw, cfg: Config = DEFAULT) -> DataFrame:
     """POS orders linked to loyalty members through ledger entries naming the order.
 
     The ledger key is trimmed and cast to a long; members match ignoring
-    case; the newest ledger row per order wins.
+    case; the newest ledger row per order wins.  All copies of a ledger row
+    count, since copies can disagree about the order that they name.
     """
-    led = (raw.ledger
+    led = (raw.point_ledger
            .select(F.trim("pos_transaction_key").try_cast("bigint").alias("order_id"),
                    F.lower("user_id").alias("user_key"), "last_updated_at", "point_transaction_id")
            .where(F.col("order_id").isNotNull()))
@@ -143,7 +144,7 @@ def loyalty_order_link(raw: Raw, cfg: Config = DEFAULT) -> DataFrame:
     linked = led.join(mem, "user_key")
     return (linked.groupBy("order_id")
             .agg(F.max_by(F.struct("loyalty_user_id", "loyalty_cust_id", "loyalty_email"),
-                          F.struct("last_updated_at", "point_transaction_id")).alias("m"))
+                          F.struct("last_updated_at", "point_transaction_id", "loyalty_user_id")).alias("m"))
             .select("order_id", "m.*"))
 
 
@@ -220,7 +221,7 @@ class OrderBuild:
         """Order money columns (the published mart) plus private context columns."""
         h = self.headers
         o = (h.join(item_rollup(self.items), "order_id", "left")
-              .join(adjustment_rollup(self.raw), "order_id", "left")
+              .join(adjustment_rollup(self.raw, self.keys), "order_id", "left")
               .join(latest_digital(self.raw), "order_id", "left"))
         sellable = (F.coalesce(F.col("_live_gross"), F.lit(0)) > 0) | (F.coalesce(F.col("_live_net"), F.lit(0)) > 0)
 
@@ -349,16 +350,6 @@ def local_to_utc(local: Column, zone: Column) -> Column:
     return F.when(zone.isNotNull(), F.convert_timezone(zone, F.lit("UTC"), local).cast("timestamp"))
 
 
-def real_store_orders(orders: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
-    """Orders at stores whose type is known and not test."""
-    return orders.where(F.col("store_type") != cfg.test_store_type)
-
-
-def person_orders(orders: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
-    return real_store_orders(orders, cfg).where(
-        (F.col("customer_type") == "person") & F.col("mapped_cust_id").isNotNull())
-
-
 # Reference SQL (DuckDB) for the order mart with channel and identity
 # columns, as a chain of CTEs ending in `orders_full`.  Tests compare the
 # DataFrame build with it; report queries append their own SELECT.
@@ -414,11 +405,6 @@ dig as (
     select *, row_number() over (partition by order_id order by id desc) as rn
     from digital_orders where order_id is not null) where rn = 1
 ),
-led as (
-  select * exclude (rn) from (
-    select *, row_number() over (partition by point_transaction_id
-                                 order by last_updated_at desc, reference_type desc) as rn from point_ledger) where rn = 1
-),
 mem as (
   select lower(user_id) as user_key, user_id as loyalty_user_id,
     try_cast((select m.external_user_id from unnest(mappings) as t(m)
@@ -430,8 +416,8 @@ link as (
   select * exclude (rn) from (
     select try_cast(trim(l.pos_transaction_key) as bigint) as order_id, m.loyalty_user_id, m.loyalty_cust_id, m.loyalty_email,
       row_number() over (partition by try_cast(trim(l.pos_transaction_key) as bigint)
-                         order by l.last_updated_at desc, l.point_transaction_id desc) as rn
-    from led l join mem m on m.user_key = lower(l.user_id)
+                         order by l.last_updated_at desc, l.point_transaction_id desc, m.loyalty_user_id desc) as rn
+    from point_ledger l join mem m on m.user_key = lower(l.user_id)
     where try_cast(trim(l.pos_transaction_key) as bigint) is not null) where rn = 1
 ),
 money as (

@@ -149,7 +149,7 @@ def exposure_coverage(spark: SparkSession, root: str, start=None, end=None, cfg:
     lo = None if start is None else (dt.date.fromisoformat(str(start)) - dt.timedelta(days=14))
     sends = C.sends_for_attribution(bounded_scan(b.raw.events, "event_date", lo, _utc_end(end)), cfg)
     pairs = C.bucketed_pairs(sends, orders, "cust", "exposure_utc", "order_utc", 0, cfg.lookback_hours)
-    hrs = F.floor((F.unix_seconds("order_utc") - F.unix_seconds("exposure_utc")) / 3600)
+    hrs = F.floor((F.unix_micros("order_utc") - F.unix_micros("exposure_utc")) / 3_600_000_000)
     per = pairs.withColumn("_h", hrs).groupBy("order_id").agg(
         F.min("_h").alias("h"),
         F.countDistinct(F.when(F.col("_h") <= 72, F.col("program_id"))).alias("p3"),
@@ -179,7 +179,7 @@ def click_to_order(spark: SparkSession, root: str, start=None, end=None, cfg: Co
     hi = None if end is None else (dt.date.fromisoformat(str(end)) + dt.timedelta(days=15))
     orders = _attribution_orders(b, start, hi)
     pairs = C.bucketed_pairs(clicks, orders, "cust", "click_utc", "order_utc", 0, cfg.lookback_hours, hi_open=True)
-    hrs = F.floor((F.unix_seconds("order_utc") - F.unix_seconds("click_utc")) / 3600)
+    hrs = F.floor((F.unix_micros("order_utc") - F.unix_micros("click_utc")) / 3_600_000_000)
     per = pairs.groupBy("cust", "click_utc").agg(F.min(hrs).alias("h"))
     j = clicks.join(per, ["cust", "click_utc"], "left")
 

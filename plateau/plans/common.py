@@ -33,14 +33,21 @@ class Builds:
     def event_as_of(self, as_of=None) -> dt.date:
         return _date(as_of) if as_of is not None else self.raw.default_event_as_of()
 
+    def within(self, start=None, end=None) -> Builds:
+        """The same builds on the orders of a date range, so that the dates reach the order scan."""
+        if start is None and end is None:
+            return self
+        return Builds(self.spark, self.root, self.ob.start_date if start is None else start, self.cfg,
+                      self.ob.end_date if end is None else end)
+
     def report_orders(self, start=None, end=None) -> DataFrame:
         """Mart rows with channel columns at real stores in [start, end]."""
-        o = self.ob.with_channel.where(F.col("store_type") != self.cfg.test_store_type)
+        o = self.within(start, end).ob.with_channel.where(F.col("store_type") != self.cfg.test_store_type)
         return date_range(o, "business_date", start, end)
 
     def full_orders(self, start=None, end=None) -> DataFrame:
         """Mart rows with channel and identity columns at real stores in [start, end]."""
-        o = self.ob.full.where(F.col("store_type") != self.cfg.test_store_type)
+        o = self.within(start, end).ob.full.where(F.col("store_type") != self.cfg.test_store_type)
         return date_range(o, "business_date", start, end)
 
     def person_orders(self, start=None, end=None) -> DataFrame:

@@ -20,6 +20,8 @@ from plateau.operators.lines import LINE_CTES
 from plateau.operators.orders import MONEY
 from plateau.operators.orders import ORDER_MART_CTES as _O
 from plateau.plans.common import Builds, ratio, trailing
+from plateau.session import checkpoint_dir
+from plateau.sources import sinks
 
 
 def order_sequence_build(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
@@ -53,6 +55,17 @@ def customer_attribute_feed(spark: SparkSession, root: str, as_of=None, last_sen
     return out
 
 
+def export_attribute_feed(spark: SparkSession, root: str, target: str, as_of=None, run_ts=None, cfg: Config = DEFAULT) -> DataFrame:
+    """Export what changed since the stored state of the last run; the export and the next state are one commit."""
+    checkpoint_dir(spark)
+    b = Builds(spark, root, cfg=cfg)
+    a = _default_as_of(b, as_of)
+    ts = run_ts if run_ts is not None else dt.datetime.combine(a + dt.timedelta(days=1), dt.time(5))
+    out, state = attribute_feed(_attrs(b, a).checkpoint(), sinks.read_part(spark, target, "state"), ts)
+    sinks.replace_parts(spark, {"export": out, "state": state}, target, ts)
+    return sinks.read_part(spark, target, "export")
+
+
 def attribute_feed_state(spark: SparkSession, root: str, as_of=None, cfg: Config = DEFAULT) -> DataFrame:
     """Fingerprints to store as the next last-sent state of the attribute feed."""
     b = Builds(spark, root, cfg=cfg)
@@ -175,7 +188,7 @@ def order_cadence(spark: SparkSession, root: str, as_of=None, cfg: Config = DEFA
 
 def _person_items(b: Builds, start=None, end=None) -> DataFrame:
     p = b.person_orders(start, end).select("order_id", "mapped_cust_id", "order_datetime_local")
-    lines = b.lb.full.where(F.col("line_item_type") == "item")
+    lines = b.within(start, end).lb.full.where(F.col("line_item_type") == "item")
     return lines.join(p, "order_id")
 
 
@@ -223,8 +236,9 @@ def behavior_profile(spark: SparkSession, root: str, as_of=None, days: int = 90,
     """
     b = Builds(spark, root, cfg=cfg)
     a = _default_as_of(b, as_of)
-    p = b.person_orders().where(trailing(F.col("business_date"), a, days) & F.col("has_order_items"))
-    menu = (b.lb.full.where(F.col("line_item_type") == "item").join(p.select("order_id"), "order_id", "left_semi")
+    since = a - dt.timedelta(days=days - 1)
+    p = b.person_orders(since, a).where(F.col("has_order_items"))
+    menu = (b.within(since, a).lb.full.where(F.col("line_item_type") == "item").join(p.select("order_id"), "order_id", "left_semi")
             .groupBy("order_id").agg(
                 F.max(F.col("revenue_center").isin(*cfg.entree_centers)).alias("_entree"),
                 F.max(F.col("revenue_center") == "Kids").alias("_kids"),
@@ -257,10 +271,9 @@ def behavior_profile(spark: SparkSession, root: str, as_of=None, days: int = 90,
 
 
 def churn_propensity(spark: SparkSession, root: str, as_of=None, cfg: Config = DEFAULT) -> DataFrame:
-    """Score each digital customer's likelihood of not ordering again.
+    """Score each person customer's likelihood of not ordering again.
 
-    Customers are digital customer ids (the order's digital order) with
-    orders at real stores.  Inter-order gaps are treated as exponential
+    Inter-order gaps are treated as exponential
     with the customer's own mean gap (the population's mean for one-time
     customers), so the chance that a customer who was going to return
     would still be silent after d days is exp(-d / gap); the score is one
@@ -268,10 +281,7 @@ def churn_propensity(spark: SparkSession, root: str, as_of=None, cfg: Config = D
     """
     b = Builds(spark, root, cfg=cfg)
     a = b.as_of(as_of)
-    o = b.report_orders(None, a).where(F.col("_dig_id").isNotNull())
-    dig = b.raw.digital_orders.select(F.col("id").alias("_dig_id"), "customer_id")
-    o = o.join(dig, "_dig_id").where(F.col("customer_id").isNotNull())
-    g = o.groupBy("customer_id").agg(
+    g = b.person_orders(None, a).groupBy("mapped_cust_id").agg(
         F.count("*").alias("orders"), F.min("business_date").alias("first_order_date"),
         F.max("business_date").alias("last_order_date"), F.sum("net_sales").cast(MONEY).alias("net_sales"))
     g = g.withColumn("mean_gap_days", F.when(
@@ -280,7 +290,7 @@ def churn_propensity(spark: SparkSession, root: str, as_of=None, cfg: Config = D
     pop = g.agg(F.avg("mean_gap_days")).first()[0]
     gap = F.greatest(F.coalesce(F.col("mean_gap_days"), F.lit(float(pop or 30.0))), F.lit(1.0))
     recency = F.datediff(F.lit(a), "last_order_date")
-    return g.select(F.col("customer_id").alias("mapped_cust_id"), "orders", "first_order_date", "last_order_date",
+    return g.select("mapped_cust_id", "orders", "first_order_date", "last_order_date",
                     "net_sales", recency.cast("int").alias("days_since_last_order"),
                     gap.alias("expected_gap_days"),
                     (1 - F.exp(-recency / gap)).alias("churn_score"))

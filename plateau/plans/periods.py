@@ -84,6 +84,31 @@ def holiday_effect(spark: SparkSession, root: str, start=None, end=None, cfg: Co
     return g.withColumn("net_sales_per_day", ratio(F.col("net_sales"), F.col("trading_days"), RATE))
 
 
+def holiday_labels(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
+    """The holiday label of every date of the order feed, NULL on ordinary days."""
+    span = Builds(spark, root, cfg=cfg).raw.pos_orders.agg(F.min("business_date").alias("a"), F.max("business_date").alias("b"))
+    days = span.where("a is not null").select(F.explode(F.sequence("a", "b")).alias("cal_date"))
+    return days.select("cal_date", cal.holiday_label("cal_date").alias("holiday"))
+
+
+def fiscal_year_over_year(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Net sales of each fiscal week and period beside the same week or period one fiscal year earlier.
+
+    Units pair by their number, so week 53 has no partner.
+    """
+    daily = _daily(Builds(spark, root, cfg=cfg), None, None)
+    d = F.col("business_date")
+    units = F.array(F.struct(F.lit("week").alias("grain"), cal.fiscal_week_of_year(d).cast("int").alias("unit")),
+                    F.struct(F.lit("period").alias("grain"), cal.fiscal_period(d).cast("int").alias("unit")))
+    now = (daily.select(cal.fiscal_year(d).cast("int").alias("fsc_year"), "net_sales", F.inline(units))
+           .groupBy("grain", "fsc_year", "unit").agg(F.count("*").alias("trading_days"), F.sum("net_sales").cast(MONEY).alias("net_sales")))
+    prior = now.select("grain", (F.col("fsc_year") + 1).alias("fsc_year"), "unit", F.col("trading_days").alias("prior_trading_days"),
+                       F.col("net_sales").alias("prior_net_sales"))
+    growth = F.when(F.col("prior_net_sales") != 0, F.col("net_sales") / F.col("prior_net_sales") - 1).cast("double")
+    return now.join(prior, ["grain", "fsc_year", "unit"], "left").select(
+        "grain", "fsc_year", "unit", "trading_days", "net_sales", "prior_trading_days", "prior_net_sales", growth.alias("growth"))
+
+
 def year_over_year(spark: SparkSession, root: str, start=None, end=None, cfg: Config = DEFAULT) -> DataFrame:
     """Each day's net sales beside the same weekday 364 days earlier."""
     prior_start = None if start is None else _as_date(start) - dt.timedelta(days=364)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from plateau.config import DEFAULT, Config
 from plateau.operators.discounts import DETAIL_AMOUNT, DETAIL_COLUMNS, DETAIL_CTES, discount_detail, payment_tender
 from plateau.operators.lines import LINE_CTES, merchandise_lines as _merch, sale_shape as _shape
-from plateau.operators.orders import MONEY, ORDER_MART_CTES, loyalty_order_link as _link
+from plateau.operators.orders import MONEY, ORDER_MART_CTES, order_keys, loyalty_order_link as _link
 from plateau.operators.orders import store_zone_fill as _zones
 from plateau.plans.common import RATE, Builds, ratio
 from plateau.sources.tables import date_range
@@ -163,9 +163,10 @@ def giveaway_programs(spark: SparkSession, root: str, start=None, end=None, cfg:
     lines = (b.real_lines(start, end).where(F.col("line_item_type").isin("promotion", "discount"))
              .select("line_item_type", "program_id", "store_id", F.trim("description").alias("name"), "amount"))
     # Most frequent non-NULL name per promotion program and store (ties: smallest).
-    promo = b.raw.adjustments.where(F.col("kind") == "promotion").select(
-        "order_id", "program_id", F.trim("name").alias("name")).where(F.col("name").isNotNull())
-    promo = promo.join(b.ob.headers.select("order_id", "store_id"), "order_id")
+    # All dates count, so that a line keeps its name whatever range is asked for.
+    stores = order_keys(b.raw).select("order_id", "store_id")
+    promo = b.raw.adjustments_of(stores).where(F.col("kind") == "promotion").select(
+        "store_id", "program_id", F.trim("name").alias("name")).where(F.col("name").isNotNull())
     freq = (promo.groupBy("program_id", "store_id", "name").count()
             .groupBy("program_id", "store_id")
             .agg(F.min_by("name", F.struct((-F.col("count")).alias("c"), F.col("name").alias("n"))).alias("_top")))
@@ -503,7 +504,7 @@ PAYMENT_TENDER_CTES = r""",
 dig_pay as (
   select d.id as digital_order_id,
     coalesce(case when coalesce(t.p.wallet, '') <> '' then t.p.wallet
-                  when t.p.charge_status = 'succeeded' then t.p.card_network else t.p.tender_name end, 'unknown') as name,
+                  when t.p.charge_status = 'succeeded' and t.p.card_network is not null then t.p.card_network else t.p.tender_name end, 'unknown') as name,
     t.p.amount
   from digital_orders d, unnest(d.payments) as t(p)
   where coalesce(t.p.is_processed, false) and not coalesce(t.p.is_cancelled, false) and not coalesce(t.p.is_failed, false)

@@ -27,20 +27,20 @@ from pyspark.sql import functions as F
 WHOLE = "__whole__"
 
 
-def _manifests(spark: SparkSession, target: str) -> DataFrame | None:
+def _newest(spark: SparkSession, target: str) -> str | None:
+    """Path of the newest manifest.  Manifests are numbered in the order of their commits, so a late
+    repair of an earlier run counts as the newest version."""
     try:
-        return spark.read.schema("run_id string, part string, path string").json(f"{target}/manifests/*")
+        files = spark.read.text(f"{target}/manifests/*").inputFiles()
     except AnalysisException:
         return None
+    return max((f.rsplit("/", 1)[0] for f in files), key=lambda path: path.rsplit("/", 1)[1], default=None)
 
 
 def current_manifest(spark: SparkSession, target: str) -> DataFrame | None:
-    """The newest committed manifest of a table: (run_id, part, path) rows."""
-    m = _manifests(spark, target)
-    if m is None:
-        return None
-    last = m.agg(F.max("run_id")).first()[0]
-    return None if last is None else m.where(F.col("run_id") == last)
+    """The newest committed manifest of a table: (run_id, part, path) rows.  Older ones are not read."""
+    newest = _newest(spark, target.rstrip("/"))
+    return None if newest is None else spark.read.schema("run_id string, part string, path string").json(newest)
 
 
 def read_table(spark: SparkSession, target: str) -> DataFrame | None:
@@ -72,8 +72,10 @@ def _write_days(spark: SparkSession, rows: DataFrame, folder: str, date_col: str
 
 
 def _commit(spark: SparkSession, target: str, run: str, entries: list[tuple[str, str, str]]) -> None:
+    newest = _newest(spark, target)
+    number = 1 if newest is None else int(newest.rsplit("/", 1)[1].split("-")[0]) + 1
     spark.createDataFrame(entries, "run_id string, part string, path string").coalesce(1) \
-        .write.json(f"{target}/manifests/{run}")
+        .write.json(f"{target}/manifests/{number:012d}-{run}")
 
 
 def replace_window(spark: SparkSession, rows: DataFrame, target: str, date_col: str, start_date,
@@ -126,3 +128,20 @@ def replace_all(spark: SparkSession, rows: DataFrame, target: str, run_ts: dt.da
     rows.write.parquet(folder)
     _commit(spark, target, run, [(run, WHOLE, folder)])
     return run
+
+
+def replace_parts(spark: SparkSession, parts: dict[str, DataFrame], target: str, run_ts: dt.datetime) -> str:
+    """Replace several tables that belong together in one commit; returns the run id."""
+    target = target.rstrip("/")
+    run = _run_id(run_ts)
+    entries = []
+    for name, rows in parts.items():
+        rows.write.parquet(f"{target}/runs/{run}/{name}")
+        entries.append((run, name, f"{target}/runs/{run}/{name}"))
+    _commit(spark, target, run, entries)
+    return run
+
+
+def read_part(spark: SparkSession, target: str, name: str) -> DataFrame | None:
+    """One of the tables written by `replace_parts`."""
+    return read_days(spark, target, [name])

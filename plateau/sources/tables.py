@@ -53,23 +53,25 @@ class Raw:
         return self.table(name)
 
     # De-duplicated forms.  Feeds that may deliver a row twice are reduced
-    # to one copy per key with a hash aggregate, which combines map-side
-    # before the shuffle.
+    # to one copy per key with an aggregate, which combines map-side before
+    # the shuffle.
 
     @cached_property
     def menu(self) -> DataFrame:
         """One row per (item_id, store_id); repeated rows are copies."""
         return self.table("menu_items").dropDuplicates(["item_id", "store_id"])
 
-    @cached_property
-    def items(self) -> DataFrame:
-        """One row per POS line id; repeated ids are copies."""
-        return self.table("pos_items").dropDuplicates(["id"])
+    def items_of(self, orders: DataFrame) -> DataFrame:
+        """The POS lines of some orders, with the columns of `orders`; repeated line ids are copies.
 
-    @cached_property
-    def adjustments(self) -> DataFrame:
-        """One row per adjustment id; repeated ids are copies."""
-        return self.table("pos_adjustments").dropDuplicates(["id"])
+        The lines meet their orders first, so one shuffle by order serves the join, the removal of
+        copies and every later step by order, and lines of other orders go no further.
+        """
+        return self.table("pos_items").join(orders, "order_id").dropDuplicates(["order_id", "id"])
+
+    def adjustments_of(self, orders: DataFrame) -> DataFrame:
+        """The adjustments of some orders; repeated ids are copies."""
+        return self.table("pos_adjustments").join(orders, "order_id").dropDuplicates(["order_id", "id"])
 
     @cached_property
     def ledger(self) -> DataFrame:

@@ -1,11 +1,12 @@
 """Structured Streaming jobs over the messaging event feed.
 
-`ingest_events` lands each event id once.  Every micro-batch keeps the
-earliest-ingested copy of each id, removes ids already landed, and writes
-its rows under its own `batch_id=N` folder with overwrite.  A batch that
-is replayed after a crash (its output written but its commit not
-recorded) therefore rewrites exactly its own folder, and the anti-join
-skips that folder, so a restart neither loses nor doubles an id.
+`ingest_events` lands events in a log: every micro-batch keeps the
+earliest-ingested copy of each id and writes its rows under its own
+`batch_id=N` folder with overwrite.  A batch that is replayed after a
+crash (its output written but its commit not recorded) therefore rewrites
+exactly its own folder.  `landed_events` is the event table: one row per
+id, the copy ingested first of all batches.  No batch reads what others
+have landed.
 
 `stream_daily_counts` keeps tumbling UTC-day counts per program, channel
 and event type with a four-day watermark.  Repeated ids are dropped
@@ -17,7 +18,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,11 +29,10 @@ LANDED_COLUMNS = ["id", "event_type", "channel", "external_user_id", "workspace"
                   "ingested_at", "campaign_id", "canvas_id", "message_variation_id", "dispatch_id", "properties"]
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def _earliest(events: DataFrame) -> DataFrame:
+    """One row per id: the copy ingested first, the smallest of equals."""
+    rest = [c for c in LANDED_COLUMNS if c != "id"]
+    return events.groupBy("id").agg(F.min_by(F.struct(*rest), F.struct("ingested_at", *rest)).alias("e")).select("id", "e.*")
 
 
 def event_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
@@ -47,21 +46,8 @@ def event_stream(spark: SparkSession, source: str, max_files: int | None = None)
 def ingest_events(spark: SparkSession, source: str, target: str, checkpoint: str,
                   max_files: int | None = None) -> None:
     """Run the landing stream until the source is drained (restartable from its checkpoint)."""
-    cols = [c for c in LANDED_COLUMNS if c != "id"]
-
     def land(batch: DataFrame, batch_id: int) -> None:
-        first = (batch.groupBy("id").agg(F.min_by(F.struct(*cols), F.col("ingested_at")).alias("e"))
-                 .select("id", "e.*")).persist()
-        out = first
-        landed = _read_or_none(spark, target)
-        if landed is not None:
-            # Only landed ids that recur in this batch matter: a semi join with the batch's ids
-            # (broadcast when small) filters the landed id column without shuffling it.
-            seen = (landed.where(F.col("batch_id") != batch_id).select("id")
-                    .join(first.select("id"), "id", "left_semi"))
-            out = first.join(seen, "id", "left_anti")
-        out.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
-        first.unpersist()
+        _earliest(batch).write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
 
     q = (event_stream(spark, source, max_files).writeStream.foreachBatch(land)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -69,8 +55,8 @@ def ingest_events(spark: SparkSession, source: str, target: str, checkpoint: str
 
 
 def landed_events(spark: SparkSession, target: str) -> DataFrame:
-    """The landed event table: one row per id."""
-    return spark.read.parquet(target).select(*LANDED_COLUMNS)
+    """The landed event table: one row per id, the copy ingested first."""
+    return _earliest(spark.read.parquet(target)).select(*LANDED_COLUMNS)
 
 
 def stream_daily_counts(spark: SparkSession, source: str, target: str, checkpoint: str,

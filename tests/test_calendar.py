@@ -33,7 +33,7 @@ def _dim(spark, start, end):
     (D(2026, 11, 30), "C5 - Cyber Monday"),
     (D(2026, 12, 24), "Christmas Eve"),
     (D(2026, 3, 3), None),
-    (D(2060, 1, 1), None),
+    (D(2060, 12, 25), "Christmas Day"),
 ])
 def test_holiday_labels(spark, day, label):
     got = spark.range(1).select(cal.holiday_label(F.lit(day)).alias("h")).first().h

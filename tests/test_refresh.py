@@ -1,36 +1,62 @@
-"""A scheduled refresh writes each mart's window exactly as the direct build gives it."""
+"""Scheduled refreshes: what is due at which hour, and stored marts equal to the direct builds."""
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from plateau.plans.common import Builds
-from plateau.plans.refresh import reload_start, scheduled_mart_refresh
+from plateau.plans.refresh import due_marts, reload_window_plan, scheduled_mart_refresh
 from plateau.sources import sinks
 
+ORDER_MARTS = ["store_dim_refresh", "order_mart_build", "order_sequence_build", "order_lines_build", "discount_detail_build", "payment_tender_build"]
+CAMPAIGN_MARTS = ["customer_attribute_build", "program_dim_build", "campaign_day_fact", "program_user_build", "last_touch_attribution"]
+
+
+@pytest.mark.parametrize("hour, marts", [(2, []), (4, ORDER_MARTS), (5, CAMPAIGN_MARTS), (10, ORDER_MARTS)])
+def test_marts_due(hour, marts):
+    assert [mart for mart, _ in due_marts(dt.datetime(2026, 3, 4, hour))] == marts
+
+
+def test_first_days():
+    first, monday, other = dt.date(2026, 3, 1), dt.date(2026, 3, 2), dt.date(2026, 3, 4)
+    for day, orders, discounts, campaigns in ((first, 380, 730, 380), (monday, 35, 380, 35), (other, 8, 120, 4)):
+        at4, at5, at9 = (dict(due_marts(dt.datetime.combine(day, dt.time(hour)))) for hour in (4, 5, 9))
+        assert day - at4["order_mart_build"] == dt.timedelta(orders)
+        assert day - at4["discount_detail_build"] == dt.timedelta(discounts)
+        assert day - at5["campaign_day_fact"] == dt.timedelta(campaigns)
+        assert day - at5["last_touch_attribution"] == dt.timedelta(10)
+        assert at9["order_mart_build"] == day and at9["store_dim_refresh"] is None
+
+
+def test_plan_agrees_with_the_runs(spark, sf0001):
+    plan = reload_window_plan(spark, sf0001).where("run_date between '2026-02-27' and '2026-03-04'").collect()
+    want = {(day, hour, mart, start) for day in (dt.date(2026, 2, 27) + dt.timedelta(n) for n in range(6)) for hour in range(24)
+            for mart, start in due_marts(dt.datetime.combine(day, dt.time(hour)))}
+    assert {tuple(r) for r in plan} == want and len(plan) == len(want)
+
 
 def test_refresh_round_trip(spark, sf0001, tmp_path):
     b = Builds(spark, sf0001)
-    run = dt.datetime.combine(b.as_of(), dt.time(4))
+    run = dt.datetime.combine(dt.date(2026, 6, 24), dt.time(4))
     target = str(tmp_path / "marts")
+
+    def content(mart):
+        rows = sinks.read_table(spark, f"{target}/{mart}")
+        return [] if rows is None else sorted(map(str, rows.select(*sorted(rows.columns)).collect()))
+
     report = {r.mart: r for r in scheduled_mart_refresh(spark, sf0001, run_local=run, target_root=target).collect()}
-    start = reload_start(run, "orders")
-    assert report["order_customer"].start_date == start
-
-    full = Builds(spark, sf0001, start)
-    want = full.ob.full.drop(*[c for c in full.ob.full.columns if c.startswith("_")]).where(
-        F.col("business_date") >= F.lit(start))
-    got = sinks.read_table(spark, f"{target}/order_customer")
-    assert sorted(got.columns) == sorted(want.columns)
-    cols = sorted(want.columns)
-    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
-    assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
-    assert report["order_customer"].rows == want.count()
-
-    # An intraday run reloads only its own day; earlier days keep their folders.
-    before = {r.part: r.path for r in sinks.current_manifest(spark, f"{target}/order_customer").collect()}
-    later = run.replace(hour=10)
-    scheduled_mart_refresh(spark, sf0001, run_local=later, target_root=target)
-    after = {r.part: r.path for r in sinks.current_manifest(spark, f"{target}/order_customer").collect()}
-    assert {p: v for p, v in after.items() if p < str(later.date())} == \
-        {p: v for p, v in before.items() if p < str(later.date())}
+    assert list(report) == ORDER_MARTS
+    start = report["order_mart_build"].start_date
+    # The first load holds all of history, since the order sequence and the attributes need it.
+    want = b.ob.full.drop(*[c for c in b.ob.full.columns if c.startswith("_")])
+    assert content("order_mart_build") == sorted(map(str, want.select(*sorted(want.columns)).collect()))
+    assert report["order_mart_build"].rows == want.where(F.col("business_date") >= F.lit(start)).count()
+
+    # An hour later the attributes and campaign marts follow; a second run changes nothing.
+    scheduled_mart_refresh(spark, sf0001, run_local=run.replace(hour=5), target_root=target)
+    before = {mart: content(mart) for mart in CAMPAIGN_MARTS}
+    report = scheduled_mart_refresh(spark, sf0001, run_local=run.replace(hour=5), target_root=target).collect()
+    assert [r.mart for r in report] == CAMPAIGN_MARTS
+    assert {mart: content(mart) for mart in CAMPAIGN_MARTS} == before
+    assert sinks.read_part(spark, f"{target}/checks", "reconcile_lines").count() == 0

@@ -69,3 +69,14 @@ def test_utc_backfill_rewrites_only_days_with_repairs(spark, sf0001, tmp_path):
     assert set(after) == set(before)
     for day in before:
         assert (after[day] != before[day]) == (day in repaired_days)
+
+
+def test_a_late_repair_of_an_earlier_hour_is_read(spark, tmp_path):
+    target = str(tmp_path / "mart")
+    day = dt.date(2026, 1, 1)
+    sinks.replace_window(spark, _rows(spark, [1], "nine"), target, "business_date", day, RUN.replace(hour=9))
+    sinks.replace_window(spark, _rows(spark, [1], "repair of eight"), target, "business_date", day, RUN.replace(hour=8))
+    assert {r[1] for r in _content(spark, target)} == {"repair of eight"}
+    # A window that came out empty leaves an empty table.
+    sinks.replace_window(spark, _rows(spark, [1], "x").limit(0), target, "business_date", day, RUN)
+    assert sinks.read_table(spark, target) is None

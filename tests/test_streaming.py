@@ -1,5 +1,6 @@
 """The event streams against batch results, with a restart between two arrivals of files."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -50,3 +51,45 @@ def test_daily_counts_within_bounds(spark, sf0001, tmp_path):
     j = upper.join(got, ["event_date", "program_id", "channel", "event_type"], "left")
     assert j.where(F.coalesce("events", F.lit(0)) > F.col("hi")).count() == 0
     assert got.agg(F.sum("events")).first()[0] > 0
+
+
+def _event(id_, ingested, event_type="click", at=dt.datetime(2026, 3, 1, 12), campaign="c1"):
+    """A made-up event for the test."""
+    return {"id": id_, "event_type": event_type, "channel": "email", "campaign_id": campaign, "event_date": at.date(), "event_timestamp": at,
+            "ingested_at": dt.datetime(2026, 3, 1, ingested, tzinfo=dt.timezone.utc), "user_id": "u", "workspace": "main"}
+
+
+def _arrive(spark, folder, rows):
+    """Append events to the source as one file."""
+    from plateau.sources.schemas import schema
+
+    columns = schema("message_events")
+    fields = spark.createDataFrame([], columns).columns
+    spark.createDataFrame([tuple(row.get(c) for c in fields) for row in rows], columns).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_the_earliest_copy_wins_across_batches_and_restarts(spark, tmp_path):
+    src, target, ckpt = (str(tmp_path / x) for x in ("src", "landed", "ckpt"))
+    _arrive(spark, src, [_event("a", 9, "click"), _event("b", 5, "send")])
+    S.ingest_events(spark, src, target, ckpt)
+    _arrive(spark, src, [_event("a", 7, "open"), _event("b", 6, "open"), _event("c", 1, "send")])
+    S.ingest_events(spark, src, target, ckpt)
+    assert {r.id: r.event_type for r in S.landed_events(spark, target).collect()} == {"a": "open", "b": "send", "c": "send"}
+
+
+def test_late_rows_revise_a_day_until_the_watermark_passes(spark, tmp_path):
+    src, target, ckpt = (str(tmp_path / x) for x in ("src", "counts", "ckpt"))
+    day = dt.datetime(2026, 3, 1, 12)
+
+    def counts():
+        return {r.event_date.day: r.events for r in S.daily_counts(spark, target).collect()}
+
+    _arrive(spark, src, [_event("a", 1, at=day), _event("b", 1, at=day + dt.timedelta(days=2))])
+    S.stream_daily_counts(spark, src, target, ckpt)
+    # After a restart: a late row, a replay, and a row that moves the watermark past the first day.
+    _arrive(spark, src, [_event("c", 1, at=day), _event("a", 2, at=day), _event("d", 1, at=day + dt.timedelta(days=9))])
+    S.stream_daily_counts(spark, src, target, ckpt)
+    assert counts() == {1: 2, 3: 1, 10: 1}
+    _arrive(spark, src, [_event("e", 1, at=day)])
+    S.stream_daily_counts(spark, src, target, ckpt)
+    assert counts() == {1: 2, 3: 1, 10: 1}
