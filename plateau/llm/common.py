@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plateau.session import checkpoint_dir
+
 ARROW_TYPES = {
     "long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string(),
     "binary": pa.binary(), "array<int>": pa.list_(pa.int32()), "array<long>": pa.list_(pa.int64()),
@@ -79,3 +82,15 @@ def small_or_shuffled(stored: DataFrame, rows: int = 1_000_000) -> DataFrame:
     `stored` is counted first, so it should be a checkpoint.
     """
     return F.broadcast(stored) if stored.limit(rows + 1).count() <= rows else stored
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """The frame as a Parquet table in the checkpoint folder.
+
+    A join with it shuffles both sides anew, so adaptive execution can split the hot keys of the other side, which it
+    can't where a side comes straight from an aggregate.
+    """
+    spark = frame.sparkSession
+    folder = f"{checkpoint_dir(spark)}/table-{uuid4().hex}"
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)

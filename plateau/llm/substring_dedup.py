@@ -9,8 +9,7 @@ the edges of a de Bruijn graph.  Most of its paths don't branch, so they are com
   lose it.  Grams that occur in one document only are dropped at once.
 * Only where paths of a gram differ, at the ends of repeated passages, are single windows compared.
 
-The paths come back to their documents with their coordinates, which are checked against the text before words go.
-Repeats inside one document are found there, without a shuffle.
+Only the grams of repeated paths come back to a document.  Its text gives their places and lengths.  Repeats inside one document are found there, without a shuffle.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateau.llm.common import read, row_iterator
+from plateau.llm.common import read, row_iterator, stored
 from plateau.llm.word_hashes import MULTIPLIER, mix, sequence_hashes, split_words, word_hashes
 from plateau.session import checkpoint_dir
 
@@ -71,21 +70,19 @@ def find_paths(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 
 
 def _paths(frame: DataFrame, with_content: bool) -> DataFrame:
-    """The paths of each document (key, text): their content, or else their place."""
-    names = ["gram", "key", "content"] if with_content else ["gram", "key", "start", "count"]
-    types = [pa.int64()] * 3 if with_content else [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
-    schema = pa.schema(list(zip(names, types, strict=True)))
+    """Gram and document of each path of the documents (key, text), and its content if asked for."""
+    names = ["gram", "key", "content"][: 2 + with_content]
 
     def batch_of(held: list) -> pa.RecordBatch:
-        columns = (np.concatenate(part) for part in zip(*held, strict=True))
-        return pa.RecordBatch.from_arrays([pa.array(c.astype(t.to_pandas_dtype(), copy=False)) for c, t in zip(columns, types, strict=True)], schema=schema)
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(part)) for part in zip(*held, strict=True)], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for key, text in row_iterator(batches):
-            gram, content, starts, counts = find_paths(word_hashes(split_words(text)))
-            keys = np.full(len(gram), key, np.int64)
-            held.append((gram, keys, content) if with_content else (gram, keys, starts, counts))
+            gram, content, _, _ = find_paths(word_hashes(split_words(text)))
+            if not with_content:
+                gram = np.unique(gram)
+            held.append((gram, np.full(len(gram), key, np.int64), content)[: len(names)])
             size += len(gram)
             if size >= 100_000:
                 yield batch_of(held)
@@ -93,16 +90,16 @@ def _paths(frame: DataFrame, with_content: bool) -> DataFrame:
         if size:
             yield batch_of(held)
 
-    return frame.mapInArrow(run, "gram long, key long, content long" if with_content else "gram long, key long, start int, count int")
+    return frame.mapInArrow(run, ", ".join(f"{name} long" for name in names))
 
 
 def _repeated_paths(texts: DataFrame) -> DataFrame:
-    """Per document key, the paths to remove and the paths whose windows must be compared one by one."""
+    """Per document key, the grams of paths to remove and of those whose windows must be compared one by one."""
     grams = _paths(texts, True).groupBy("gram").agg(
         F.min("key").alias("first"), F.max("key").alias("last"), F.min("content").alias("low"), F.max("content").alias("high")
     ).filter("first < last").select("gram", "first", (F.col("low") != F.col("high")).alias("branches"))
-    placed = _paths(texts, False).join(grams, "gram").filter("branches or first < key")
-    return placed.groupBy("key").agg(F.collect_list(F.struct("gram", "start", "count", "branches")).alias("paths"))
+    repeated = _paths(texts, False).join(stored(grams), "gram").filter("branches or first < key")
+    return repeated.groupBy("key").agg(F.collect_list(F.struct("gram", "branches")).alias("paths"))
 
 
 def _map_texts(frame: DataFrame, schema: str, batch: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
@@ -118,25 +115,22 @@ def _column(batch: pa.RecordBatch, name: str) -> list:
     return batch.column(batch.schema.get_field_index(name)).to_pylist()
 
 
-def _own_paths(hashes: np.ndarray, paths: list[dict] | None) -> Iterator[tuple[int, int, bool]]:
-    """The reported paths that this text really has at those places; rows may share a doc_id."""
-    if paths:
-        gram, _, starts, counts = find_paths(hashes)
-        own = dict(zip(starts.tolist(), zip(gram.tolist(), counts.tolist(), strict=True), strict=True))
-        for path in paths:
-            if own.get(path["start"]) == (path["gram"], path["count"]):
-                yield path["start"], path["count"], path["branches"]
+def _windows_of(hashes: np.ndarray, paths: list[dict] | None, branches: bool) -> np.ndarray:
+    """First words of the windows on the reported paths that branch, or on those that don't."""
+    wanted = [path["gram"] for path in paths or () if path["branches"] == branches]
+    if not wanted:
+        return np.empty(0, np.int64)
+    gram, _, _, counts = find_paths(hashes)
+    return np.flatnonzero(np.repeat(np.isin(gram, np.array(wanted, np.int64)), counts))
 
 
 def _branching_windows(batch: pa.RecordBatch) -> pa.RecordBatch:
     found, keys = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for key, text, paths in zip(_column(batch, "__key"), _column(batch, "text"), _column(batch, "__paths"), strict=True):
         hashes = word_hashes(split_words(text))
-        windows = sequence_hashes(hashes, WINDOW)
-        for start, count, branches in _own_paths(hashes, paths):
-            if branches:
-                found.append(windows[start : start + count])
-                keys.append(np.full(count, key, np.int64))
+        windows = np.unique(sequence_hashes(hashes, WINDOW)[_windows_of(hashes, paths, True)])
+        found.append(windows)
+        keys.append(np.full(len(windows), key, np.int64))
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(keys))], names=["window", "key"])
 
 
@@ -146,9 +140,7 @@ def removed_words(words: list[bytes], paths: list[dict] | None, late: list[int]
     windows = sequence_hashes(hashes, WINDOW)
     gone = np.ones(len(windows), bool)
     gone[np.unique(windows, return_index=True)[1]] = False
-    for start, count, branches in _own_paths(hashes, paths):
-        if not branches:
-            gone[start : start + count] = True
+    gone[_windows_of(hashes, paths, False)] = True
     if late:
         gone |= np.isin(windows.view(np.int64), np.array(late, np.int64))
     edges = np.zeros(len(words) + 1, np.int64)
@@ -171,7 +163,7 @@ def with_repeats(documents: DataFrame) -> DataFrame:
     branching = found.filter(F.exists("__paths", lambda path: path["branches"]))
     windows = _map_texts(branching, "window long, key long", _branching_windows)
     firsts = windows.groupBy("window").agg(F.min("key").alias("first"), F.max("key").alias("last")).filter("first < last")
-    late = windows.join(firsts, "window").filter("first < key").groupBy(F.col("key").alias("__key")).agg(F.collect_set("window").alias("__late"))
+    late = windows.join(stored(firsts), "window").filter("first < key").groupBy(F.col("key").alias("__key")).agg(F.collect_set("window").alias("__late"))
     return found.join(late, "__key", "left")
 
 
