@@ -161,7 +161,7 @@ def with_repeats(documents: DataFrame) -> DataFrame:
     paths = _repeated_paths(keyed.select("__key", "text")).select(F.col("key").alias("__key"), F.col("paths").alias("__paths")).checkpoint()
     found = keyed.join(paths, "__key", "left")
     branching = found.filter(F.exists("__paths", lambda path: path["branches"]))
-    windows = _map_texts(branching, "window long, key long", _branching_windows)
+    windows = stored(_map_texts(branching, "window long, key long", _branching_windows))
     firsts = windows.groupBy("window").agg(F.min("key").alias("first"), F.max("key").alias("last")).filter("first < last")
     late = windows.join(stored(firsts), "window").filter("first < key").groupBy(F.col("key").alias("__key")).agg(F.collect_set("window").alias("__late"))
     return found.join(late, "__key", "left")
