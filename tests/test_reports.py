@@ -43,3 +43,16 @@ def test_behavior_profile_counts(spark, sf001):
         assert max(r.entree_orders, r.kids_orders, r.beverage_orders, r.combo_orders) <= n
         assert r.is_digital_user == (r.digital_orders > 0) and r.is_family == (r.kids_orders > 0)
         assert r.as_of == latest
+
+
+def test_fiscal_units_pair_by_number_and_keep_the_total(spark, sf001):
+    from plateau.plans.periods import fiscal_year_over_year
+    from plateau.plans.sales import sales_summary
+
+    rows = {(r.grain, r.fsc_year, r.unit): r for r in fiscal_year_over_year(spark, sf001).collect()}
+    total = sum(r.net_sales for r in sales_summary(spark, sf001).collect())
+    for grain in ("week", "period"):
+        assert sum(r.net_sales for key, r in rows.items() if key[0] == grain) == total
+    for (grain, year, unit), row in rows.items():
+        prior = rows.get((grain, year - 1, unit))
+        assert row.prior_net_sales == (prior and prior.net_sales)
