@@ -24,7 +24,7 @@ from plateau.llm.common import map_rows, read
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 CACHED_PAIRS = 1_000_000
 LONGEST_CACHED = 64
 
