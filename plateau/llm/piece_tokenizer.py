@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections.abc import Callable
 from itertools import chain
 
 import ahocorasick
@@ -24,11 +25,28 @@ from plateau.llm.common import map_rows, read
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
+WORDS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 CACHED_WORDS = 1_000_000
 CACHED_PAIRS = 1_000_000
 LONGEST_CACHED = 64
 
 
+class WordCache(dict[str, tuple[int, ...]]):
+    """Ids of the words met so far; a new word is encoded when it is looked up."""
+
+    def __init__(self, encode_word: Callable[[str], tuple[int, ...]]):
+        super().__init__()
+        self.encode_word = encode_word
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = self.encode_word(word)
+        if len(word) <= LONGEST_CACHED:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class PieceEncoder:
     """Encodes as the library does for BPE models with byte fallback, a space prefix and no other normalisation."""
 
@@ -47,38 +65,77 @@ class PieceEncoder:
         for piece, i in self.ids.items():
             self.automaton.add_word(piece, (i, len(piece)))
         self.automaton.make_automaton()
+        self.halves: dict[str, tuple[str, str] | None] = {}
         self.follows: dict[tuple[int, int], bool] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
-
-    def merged(self, text: str) -> list[str]:
-        """BPE of a short text by its definition: merge the best neighbours, the leftmost of equals, until none is left."""
-        parts, score = list(text), self.scores.get
-        while True:
+        self.words = WordCache(self.encode_word)
+        self.numerals = [str(i) for i in range(library.get_piece_size())]
+
+    def split(self, piece: str) -> tuple[str, str] | None:
+        """The two parts whose merge completes the piece; None if BPE never builds it.
+
+        Found by the definition of BPE: merge the best neighbours, the leftmost of equals, until two parts are left.
+        """
+        if piece in self.halves:
+            return self.halves[piece]
+        parts, score = list(piece), self.scores.get
+        while len(parts) > 2:
             best, at = None, -1
             for i in range(len(parts) - 1):
                 if (found := score(parts[i] + parts[i + 1])) is not None and (best is None or found > best):
                     best, at = found, i
             if at < 0:
-                return parts
+                break
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        halves = (parts[0], parts[1]) if len(parts) == 2 else None
+        if halves and any(len(half) > 1 and self.scores[half] < self.scores[piece] for half in halves):
+            raise ValueError(f"the model scores {piece!r} above its own parts")
+        self.halves[piece] = halves
+        return halves
+
+    def stay_apart(self, left: str, right: str) -> bool:
+        """Whether BPE keeps two pieces apart.
+
+        Goes back in time from the finished pieces, undoing the latest merge at their border each time.  They stay apart
+        if the parts that met there never had a merge that came before the one undone.  Of equal merges the left comes first.
+        """
+        score = self.scores.get
+        if score(left + right) is not None:
+            return False
+        while len(left) > 1 or len(right) > 1:
+            if len(right) == 1 or (len(left) > 1 and self.scores[left] < self.scores[right]):
+                undone = self.scores[left]
+                left = self.split(left)[1]
+                joined = score(left + right)
+                if joined is not None and joined > undone:
+                    return False
+            else:
+                undone = self.scores[right]
+                right = self.split(right)[0]
+                joined = score(left + right)
+                if joined is not None and joined >= undone:
+                    return False
+        return True
 
     def may_follow(self, before: int, piece: int) -> bool:
-        """Whether BPE keeps `piece` apart from the piece before it; -1 stands for no piece there."""
-        key = (before, piece)
-        known = self.follows.get(key)
-        if known is None:
-            if len(self.follows) >= CACHED_PAIRS:
-                self.follows.clear()
-            first = [] if before < 0 else [self.pieces[before]]
-            known = self.follows[key] = self.merged("".join(first) + self.pieces[piece]) == [*first, self.pieces[piece]]
+        """Whether `piece` can be the token after `before`; -1 stands for no piece there."""
+        if len(self.follows) >= CACHED_PAIRS:
+            self.follows.clear()
+        text = self.pieces[piece]
+        known = (len(text) == 1 or self.split(text) is not None) and (before < 0 or self.stay_apart(self.pieces[before], text))
+        self.follows[before, piece] = known
         return known
 
     def encode_word(self, word: str) -> tuple[int, ...]:
         n = len(word)
-        last, size = [-1] * n, [1] * n
+        last, size = [-1] * (n + 1), [1] * n  # last[-1] stays -1: nothing comes before the word
+        follows = self.follows
         done = -1
         for end, (piece, length) in self.automaton.iter(word):
-            if end != done and self.may_follow(last[end - length] if end >= length else -1, piece):
+            if end == done:
+                continue
+            before = last[end - length]
+            known = follows.get((before, piece))
+            if known or (known is None and self.may_follow(before, piece)):
                 last[end], size[end], done = piece, length, end
         ids: list[int] = []
         at = n - 1
@@ -88,22 +145,18 @@ class PieceEncoder:
             else:
                 ids.extend(self.bytes[value] for value in reversed(word[at].encode()))
             at -= size[at]
-        return tuple(reversed(ids))
+        ids.reverse()
+        return tuple(ids)
 
     def encode(self, text: str) -> list[int]:
         if not text:
             return []
-        words, parts = self.words, []
-        for word in re.findall(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n", SPACE + text.replace(" ", SPACE)):
-            ids = words.get(word)
-            if ids is None:
-                ids = self.encode_word(word)
-                if len(word) <= LONGEST_CACHED:
-                    if len(words) >= CACHED_WORDS:
-                        words.clear()
-                    words[word] = ids
-            parts.append(ids)
-        return list(chain.from_iterable(parts))
+        words = WORDS.findall(SPACE + text.replace(" ", SPACE))
+        return list(chain.from_iterable(map(self.words.__getitem__, words)))
+
+    def digest(self, ids: list[int]) -> str:
+        """SHA-256 of the decimal ids joined by commas."""
+        return hashlib.sha256(",".join(map(self.numerals.__getitem__, ids)).encode()).hexdigest()
 
     def decode(self, ids: list[int]) -> str:
         return self.library.decode(ids) if ids else ""
@@ -149,7 +202,7 @@ def token_digests(documents: DataFrame, model: bytes) -> DataFrame:
         for doc, text in rows:
             ids = encoder.encode(text or "")
             decoded = encoder.decode(ids)
-            yield doc, len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()
+            yield doc, len(ids), encoder.digest(ids), hashlib.sha256(decoded.encode()).hexdigest()
 
     return map_rows(documents.select(F.col("doc_id").cast("long"), "text"), rows, {"doc_id": "long", "n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"})
 
