@@ -152,16 +152,40 @@ def holiday_label(d) -> Column:
              .when(d == F.date_add(thanksgiving, 4), "C5 - Cyber Monday"))
 
 
+def _mondays_since(first: Column, d: Column) -> Column:
+    """1 on the first day, plus 1 on each later Monday."""
+    return (F.datediff(week_beginning(d), week_beginning(first)) / 7 + 1).cast("int")
+
+
+def mountain_dst(d) -> Column:
+    """1 from March's second Sunday until the day before November's first Sunday, else 0."""
+    d = _d(d)
+    y = F.year(d)
+    return ((d >= _nth_weekday(y, 3, 1, 2)) & (d < _nth_weekday(y, 11, 1, 1))).cast("int")
+
+
 def date_dim(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
-    """One row per date in [start, end] with calendar, fiscal and holiday columns."""
+    """One row per date in [start, end] with calendar, fiscal, holiday and Mountain daylight-saving columns."""
     n = (end - start).days + 1
     d = spark.range(n).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("cal_date"))
     c = F.col("cal_date")
+    week = week_beginning(c)
+    quarter_year = F.concat_ws("-", F.year(c).cast("string"), F.quarter(c).cast("string"))
+    period_start = F.date_add(fiscal_year_start(c), 7 * (fiscal_period_start_week(fiscal_period(c)) - 1))
     return d.select(
-        "cal_date", ((F.dayofweek(c) + 5) % 7 + 1).alias("day_of_week"),
-        week_beginning(c).alias("week_beginning"), F.date_add(week_beginning(c), 6).alias("week_ending"),
-        F.month(c).alias("month"), F.year(c).alias("year"), F.quarter(c).alias("quarter"),
-        fiscal_year(c).alias("fsc_year"), fiscal_period(c).alias("fsc_period"),
-        ((fiscal_period(c) - 1) / 3 + 1).cast("int").alias("fsc_qtr"),
+        "cal_date", ((F.dayofweek(c) + 5) % 7 + 1).cast("int").alias("day_of_week"),
+        F.date_format(c, "EEE").alias("day_of_week_shrt"), F.date_format(c, "EEEE").alias("day_of_week_full"),
+        _mondays_since(F.trunc(c, "year"), c).alias("week_num"),
+        week.alias("week_beginning"), F.date_add(week, 6).alias("week_ending"),
+        _mondays_since(F.trunc(c, "month"), c).alias("week_of_month"),
+        F.month(c).alias("month"), F.dayofmonth(c).alias("day_of_month"),
+        F.date_format(c, "MMM").alias("month_short"), F.date_format(c, "MMMM").alias("month_full"),
+        F.quarter(c).alias("quarter"), F.year(c).alias("year"),
+        F.date_format(c, "yyyy-MM").alias("year_month"), quarter_year.alias("year_quarter"),
+        holiday_label(c).alias("holiday"), fiscal_year(c).alias("fsc_year"),
+        F.floor((fiscal_period(c) - 1) / 3 + 1).cast("int").alias("fsc_qtr"), fiscal_period(c).alias("fsc_period"),
         fiscal_week_of_period(c).alias("fsc_week"), fiscal_week_of_year(c).alias("fsc_week_of_year"),
-        run_period(c).alias("run_period"), holiday_label(c).alias("holiday"))
+        (F.datediff(c, period_start) + 1).alias("fsc_day_of_period"),
+        (F.datediff(c, fiscal_year_start(c)) + 1).alias("fsc_day_of_year"), run_period(c).alias("run_period"),
+        (10_000 + F.datediff(week, F.lit(dt.date(2001, 1, 1))) / 7).cast("int").alias("run_week"),
+        mountain_dst(c).alias("mtn_dst"), (7 - mountain_dst(c)).alias("mtn_to_utc"))

@@ -328,7 +328,7 @@ class OrderBuild:
                         F.col("destination_out").alias("destination"),
                         *self.IDENTITY_COLUMNS[1:],
                         F.col("_store_type").alias("store_type"), "store_state", "store_name",
-                        "loyalty_user_id", "_has_fee", "_dig_id", "_dig_phone", "_dig_source",
+                        "loyalty_user_id", "_has_fee", "_dig_id", "_dig_customer_id", "_dig_phone", "_dig_source",
                         "_dig_booking_email", "_dig_order_email")
 
     @cached_property

@@ -220,8 +220,8 @@ def onboarding_events(spark: SparkSession, root: str, days: int = 14, cfg: Confi
              .select(F.col("mapped_cust_id").cast("string").alias("external_user_id"),
                      F.col("order_timestamp_utc").alias("t")))
     ev = b.raw.events.select("id", "event_type", "external_user_id", C.instant("event_timestamp").alias("_ts"))
-    j = ev.join(first, "external_user_id").where(
-        (F.col("_ts") >= F.col("t")) & (F.col("_ts") <= F.col("t") + F.expr(f"INTERVAL {int(days)} DAYS")))
+    # Joined by user and time bucket, so a user with many events is split over time.
+    j = C.bucketed_pairs(first, ev, "external_user_id", "t", "_ts", 0, 24 * days)
     return j.groupBy("event_type").agg(F.countDistinct("external_user_id").alias("customers"),
                                        F.countDistinct("id").alias("events"))
 

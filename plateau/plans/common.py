@@ -70,6 +70,17 @@ def _date(v) -> dt.date:
     return dt.date.fromisoformat(str(v))
 
 
+def left_join_spread(rows: DataFrame, side: DataFrame, key: str, spread: str) -> DataFrame:
+    """Left join on a key that many rows lack.
+
+    Rows without the key find no partner, so they are dealt out by the long column `spread` and don't meet in one task.
+    """
+    lacking = F.col(key).isNull()
+    left = rows.withColumn("_lacks", lacking).withColumn("_key", F.coalesce(F.col(key), F.col(spread)))
+    right = side.where(~lacking).withColumn("_lacks", F.lit(False)).withColumnRenamed(key, "_key")
+    return left.join(right, ["_key", "_lacks"], "left").drop("_key", "_lacks")
+
+
 def ratio(num: Column, den: Column, to: str = "double") -> Column:
     """num / den, NULL when den is 0 or NULL."""
     if to == "double":

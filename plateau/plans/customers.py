@@ -19,7 +19,7 @@ from plateau.operators.customers import (RATE, attribute_feed, customer_attribut
 from plateau.operators.lines import LINE_CTES
 from plateau.operators.orders import MONEY
 from plateau.operators.orders import ORDER_MART_CTES as _O
-from plateau.plans.common import Builds, ratio, trailing
+from plateau.plans.common import Builds, left_join_spread, ratio, trailing
 from plateau.session import checkpoint_dir
 from plateau.sources import sinks
 
@@ -306,8 +306,12 @@ def serving_order_view(spark: SparkSession, root: str, as_of=None, cfg: Config =
     attrs = _attrs(b, _default_as_of(b, as_of)).select("mapped_cust_id", "lifetime_order_count", "lifetime_net_sales")
     ext = (b.raw.loyalty_members.select(F.explode("mappings").alias("m"))
            .select(F.col("m.external_user_id").alias("_ext")).where(F.col("_ext").isNotNull()).distinct())
-    j = (o.join(seq, "order_id", "left").join(attrs, "mapped_cust_id", "left")
-          .join(ext.withColumn("_has", F.lit(True)), F.col("mapped_cust_id").cast("string") == F.col("_ext"), "left"))
+    # External ids that are not a customer id written as text match no order.
+    ext = ext.select(F.col("_ext").try_cast("bigint").alias("mapped_cust_id"), "_ext").where(
+        F.col("mapped_cust_id").cast("string") == F.col("_ext")).select("mapped_cust_id", F.lit(True).alias("_has"))
+    j = o.join(seq, "order_id", "left")
+    for side in (attrs, ext):
+        j = left_join_spread(j, side, "mapped_cust_id", "order_id")
     return j.select("order_id", "business_date", "store_id", "net_sales", "mapped_cust_id",
                     F.coalesce("customer_order_count", F.lit(0)).cast("bigint").alias("customer_order_count"),
                     "days_since_prev_order",

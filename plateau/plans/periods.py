@@ -44,10 +44,18 @@ def weekly_sales(spark: SparkSession, root: str, start=None, end=None, cfg: Conf
                     (days < 7).alias("is_partial"))
 
 
-def fiscal_calendar_build(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
-    """The calendar with fiscal and holiday columns over the span of the order feed."""
+def date_dim_build(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
+    """The full date dimension over the span of the order feed; empty when there are no orders."""
     lo, hi = Builds(spark, root, cfg=cfg).raw.pos_orders.agg(F.min("business_date"), F.max("business_date")).first()
-    return cal.date_dim(spark, lo, hi)
+    day = dt.date(1970, 1, 1)
+    return cal.date_dim(spark, lo, hi) if lo else cal.date_dim(spark, day, day).limit(0)
+
+
+def fiscal_calendar_build(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
+    """The fiscal and holiday columns of the date dimension."""
+    return date_dim_build(spark, root, cfg).select(
+        "cal_date", "day_of_week", "week_beginning", "week_ending", "month", "year", "quarter", "fsc_year", "fsc_period",
+        "fsc_qtr", "fsc_week", "fsc_week_of_year", "run_period", "holiday")
 
 
 def fiscal_sales(spark: SparkSession, root: str, as_of=None, n: int = 3, cfg: Config = DEFAULT) -> DataFrame:

@@ -67,3 +67,22 @@ def test_weeks_end_on_saturday(spark):
         cal.week_ending_saturday(F.lit(D(2026, 3, 7))).alias("sat"),
         cal.week_ending_saturday(F.lit(D(2026, 3, 4))).alias("wed")).first()
     assert (row.sun, row.sat, row.wed) == (D(2026, 3, 7), D(2026, 3, 7), D(2026, 3, 7))
+
+
+def test_counters_names_and_daylight_saving(spark):
+    """2026 starts on a Thursday, so its second week starts on Monday 5 January."""
+    dim = _dim(spark, D(2026, 1, 1), D(2026, 12, 31))
+    assert [dim[D(2026, 1, d)].week_num for d in (1, 4, 5, 12)] == [1, 1, 2, 3]
+    assert [dim[D(2026, 2, d)].week_of_month for d in (1, 2, 28)] == [1, 2, 5]
+    r = dim[D(2026, 8, 5)]
+    assert (r.day_of_week_shrt, r.day_of_week_full, r.month_short, r.month_full) == ("Wed", "Wednesday", "Aug", "August")
+    assert (r.year_month, r.year_quarter, r.day_of_month) == ("2026-08", "2026-3", 5)
+    # Fiscal 2026 starts on 29 December 2025; its period 2 starts on 26 January.
+    assert (dim[D(2026, 1, 1)].fsc_day_of_year, dim[D(2026, 1, 26)].fsc_day_of_period) == (4, 1)
+    assert [dim[day].mtn_dst for day in (D(2026, 3, 7), D(2026, 3, 8), D(2026, 10, 31), D(2026, 11, 1))] == [0, 1, 1, 0]
+    assert (dim[D(2026, 7, 1)].mtn_to_utc, dim[D(2026, 12, 1)].mtn_to_utc) == (6, 7)
+
+
+def test_run_week_starts_at_10000(spark):
+    dim = _dim(spark, D(2001, 1, 1), D(2001, 1, 8))
+    assert [dim[D(2001, 1, d)].run_week for d in (1, 7, 8)] == [10000, 10000, 10001]
