@@ -325,7 +325,12 @@ def reconcile_customers(spark: SparkSession, root: str, as_of=None, cfg: Config
     attrs = _attrs(b, _default_as_of(b, as_of)).select(
         "mapped_cust_id", F.col("lifetime_order_count").alias("attr_orders"),
         F.col("lifetime_net_sales").alias("attr_net_sales"), F.col("lifetime_guest_order_count").alias("attr_guest_orders"))
-    rec = b.person_orders().groupBy("mapped_cust_id").agg(
+    return customer_differences(attrs, b.person_orders())
+
+
+def customer_differences(attrs: DataFrame, person: DataFrame) -> DataFrame:
+    """Customers whose attr_* totals differ from a recount over their orders."""
+    rec = person.groupBy("mapped_cust_id").agg(
         F.count("*").alias("order_orders"), F.sum("net_sales").cast(MONEY).alias("order_net_sales"),
         F.count_if(F.col("is_guest_order")).alias("order_guest_orders"))
     j = attrs.join(rec, "mapped_cust_id", "full")

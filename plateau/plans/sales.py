@@ -294,7 +294,12 @@ def offer_resolution_drift(spark: SparkSession, root: str, narrow_start=None, wi
         return d.groupBy("business_date").agg(F.count_if(
             F.col("discount_type").isin("reward", "offer") & F.col("root_offer_id").isNull()).alias(name))
 
-    j = counts(narrow_start, "null_offer_narrow").join(counts(wide_start, "null_offer_wide"), "business_date", "full")
+    return offer_drift(counts(narrow_start, "null_offer_narrow"), counts(wide_start, "null_offer_wide"))
+
+
+def offer_drift(narrow: DataFrame, wide: DataFrame) -> DataFrame:
+    """Both daily NULL-offer counts, and whether they differ."""
+    j = narrow.join(wide, "business_date", "full")
     return j.select("business_date",
                     F.coalesce("null_offer_narrow", F.lit(0)).cast("bigint").alias("null_offer_narrow"),
                     F.coalesce("null_offer_wide", F.lit(0)).cast("bigint").alias("null_offer_wide")).withColumn(
@@ -348,7 +353,12 @@ def reconcile_order_discounts(spark: SparkSession, root: str, start=None, as_of=
          .select("order_id", F.col("total_discount_amount").alias("mart_discount")))
     d = (date_range(discount_detail(b.lb), "business_date", start, None).where(closed)
          .groupBy("order_id").agg(F.round(F.sum("discount_amount"), 2).cast(MONEY).alias("detail_discount")))
-    j = m.join(d, "order_id", "full")
+    return discount_differences(m, d)
+
+
+def discount_differences(orders: DataFrame, detail: DataFrame) -> DataFrame:
+    """Orders whose mart_discount and detail_discount differ; an order missing on one side counts as 0 there."""
+    j = orders.join(detail, "order_id", "full")
     j = j.select("order_id", F.coalesce("mart_discount", F.lit(0)).cast(MONEY).alias("mart_discount"),
                  F.coalesce("detail_discount", F.lit(0)).cast(MONEY).alias("detail_discount"))
     return j.where(F.col("mart_discount") != F.col("detail_discount"))
@@ -358,9 +368,14 @@ def reconcile_sellable(spark: SparkSession, root: str, start=None, end=None, cfg
     """Orders whose has-items flag disagrees with one re-derived from their lines."""
     b = Builds(spark, root, start, cfg, end_date=end)
     o = date_range(b.ob.mart, "business_date", start, end).select("order_id", "has_order_items")
-    s = (b.lb.full.where(F.col("line_item_type").isin("item", "fee", "tip"))
+    return sellable_differences(o, b.lb.full)
+
+
+def sellable_differences(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Orders whose has_order_items disagrees with the sums of their item, fee and tip lines."""
+    s = (lines.where(F.col("line_item_type").isin("item", "fee", "tip"))
          .groupBy("order_id").agg(F.sum("amount").alias("g"), F.sum("pos_net").alias("n")))
-    j = o.join(s, "order_id", "left")
+    j = orders.join(s, "order_id", "left")
     from_lines = (F.coalesce(F.col("g"), F.lit(0)) > 0) | (F.coalesce(F.col("n"), F.lit(0)) > 0)
     j = j.select("order_id", "has_order_items", from_lines.alias("from_lines"))
     return j.where(F.col("has_order_items") != F.col("from_lines"))
