@@ -119,6 +119,16 @@ def test_near_duplicates(documents, rows):
     assert {doc: row.class_id for doc, row in _by_id(near_dedup.near_duplicates(documents)).items()} == root
 
 
+def test_near_duplicates_among_many_looser_copies(spark):
+    """Made-up copies of one text: 200 with 9 words changed are below 0.8 to all others, 9 with 3 words changed are above it to each other."""
+    r, rows = random.Random(8), []
+    for doc in range(209):
+        places = set(r.sample(range(5, 395, 5), 9 if doc < 200 else 3))
+        rows.append((doc, " ".join(f"e{doc}.{at}" if at in places else f"w{at}" for at in range(400))))
+    got = _by_id(near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {doc: row.class_id for doc, row in got.items()} == {doc: min(doc, 200) for doc in range(209)}
+
+
 def test_signatures_estimate_weighted_similarity():
     a, b, same = Counter({1: 3, 2: 1, 3: 5, 7: 1}), Counter({1: 2, 2: 1, 3: 9, 8: 2}), []
     for seed in range(200):
