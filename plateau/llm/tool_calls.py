@@ -1,6 +1,7 @@
 """Linking of tool calls and their results in chat data.
 
-Calls and results meet in a join on conversation and call id.  Calls that use other calls' results, written as
+Calls and results meet in a join on conversation and call id.  Chats may use an id again, so a result belongs to the last
+turn before it that called with its id, and a reference to the last such call before it.  Calls that use other calls' results, written as
 {"$ref": "<call id>"} in their arguments, come after them: each call gets a depth, and (depth, turn, place) is a
 topological order of a conversation.  Arguments are checked against the tools' JSON schemas, and every linked call is
 written as canonical JSON.
@@ -11,7 +12,7 @@ from __future__ import annotations
 import json
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plateau.llm.common import map_rows, small_or_shuffled
@@ -68,48 +69,72 @@ def schema_error(value: Any, schema: dict, path: str = "$") -> str | None:
     return None
 
 
+def _references(calls: DataFrame) -> DataFrame:
+    """conv_id, call and the call it needs, each call being its id and its number among the calls with that id.
+
+    A reference to an id means the last call with it before, or the first one when all come later.
+    """
+    call = F.struct("call_id", "n")
+    asked = calls.select("conv_id", F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), F.lit(1)))).alias("call_id"), "turn", "place", F.lit(0).alias("made"), call.alias("call"))
+    both = asked.union(calls.select("conv_id", "call_id", "turn", "place", F.lit(1), call))
+    same = Window.partitionBy("conv_id", "call_id")
+    before = F.sum("made").over(same.orderBy("turn", "place", "made").rowsBetween(Window.unboundedPreceding, 0))
+    numbered = both.select("*", before.alias("before"), F.max("made").over(same).alias("known")).filter("made = 0 and known = 1")
+    return numbered.select("conv_id", "call", F.struct("call_id", F.greatest("before", F.lit(1)).alias("n")).alias("needs"))
+
+
 def call_depths(calls: DataFrame) -> DataFrame:
-    """`calls` (conv_id, call_id, arguments, ...) with their depth: one more than the deepest call they refer to.
+    """`calls` (conv_id, call_id, n, turn, place, arguments, ...) with their depth: one more than the deepest call they refer to.
 
-    References to calls that don't exist don't count.  Calls in a circle, or behind one, have no depth.
+    `n` numbers the calls with one id.  References to calls that don't exist don't count.  Calls in a circle, or behind
+    one, have no depth.
     """
-    ids = calls.select("conv_id", "call_id")
-    needs = calls.select("conv_id", "call_id", F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), F.lit(1)))).alias("needs"))
-    needs = needs.join(ids.withColumnRenamed("call_id", "needs"), ["conv_id", "needs"], "left_semi").checkpoint()
-    done = needs.select("conv_id", F.col("needs").alias("call_id")).distinct().join(needs, ["conv_id", "call_id"], "left_anti").withColumn("depth", F.lit(0)).checkpoint()
+    needs = _references(calls).distinct().checkpoint()
+    done = needs.select("conv_id", F.col("needs").alias("call")).distinct().join(needs, ["conv_id", "call"], "left_anti").withColumn("depth", F.lit(0)).checkpoint()
     newest = done
     while not newest.isEmpty():
         # A call is ready when all that it needs is done; only calls behind the newest ones can have become ready.
-        touched = needs.join(newest.select("conv_id", F.col("call_id").alias("needs")), ["conv_id", "needs"], "left_semi").select("conv_id", "call_id").distinct()
-        state = needs.join(touched, ["conv_id", "call_id"], "left_semi").join(done.withColumnRenamed("call_id", "needs"), ["conv_id", "needs"], "left")
-        newest = state.groupBy("conv_id", "call_id").agg((F.max("depth") + 1).alias("depth"), F.count_if(F.col("depth").isNull()).alias("open")).filter("open = 0").drop("open").checkpoint()
+        touched = needs.join(newest.select("conv_id", F.col("call").alias("needs")), ["conv_id", "needs"], "left_semi").select("conv_id", "call").distinct()
+        state = needs.join(touched, ["conv_id", "call"], "left_semi").join(done.withColumnRenamed("call", "needs"), ["conv_id", "needs"], "left")
+        newest = state.groupBy("conv_id", "call").agg((F.max("depth") + 1).alias("depth"), F.count_if(F.col("depth").isNull()).alias("open")).filter("open = 0").drop("open").checkpoint()
         done = done.union(newest).checkpoint()
-    known = needs.select("conv_id", "call_id").distinct().withColumn("refers", F.lit(True))
-    return calls.join(done, ["conv_id", "call_id"], "left").join(known, ["conv_id", "call_id"], "left").withColumn(
-        "depth", F.when(F.col("refers"), F.col("depth")).otherwise(0)).drop("refers")
+    known = needs.select("conv_id", "call").distinct().withColumn("refers", F.lit(True))
+    return calls.withColumn("call", F.struct("call_id", "n")).join(done, ["conv_id", "call"], "left").join(known, ["conv_id", "call"], "left").withColumn(
+        "depth", F.when(F.col("refers"), F.col("depth")).otherwise(0)).drop("refers", "call")
 
 
 def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
-    """A row per tool call, and per result that no call asked for.
+    """A row per tool call, and per result that is no call's.
 
     `messages` has conv_id, turn, role, text, tool_calls (JSON, on assistant turns) and tool_call_id (on tool turns);
-    `tools` has name and parameters (a JSON schema).  Of calls, or results, with one id in a conversation the first
-    counts.  A call without an id keeps its own row; a null conv_id counts as -1; unreadable tool_calls hold no calls.
+    `tools` has name and parameters (a JSON schema).  When a turn calls several times with one id, the results
+    with it answer the calls in their order.  A null conv_id counts as -1; unreadable tool_calls hold no calls.
 
-    `status` is ok, unanswered, orphan (a result without a call), unknown_tool, invalid (see `error`) or circular.
+    `status` is ok, unanswered, orphan (a result without a call), duplicate (a result whose calls have theirs),
+    unknown_tool, invalid (see `error`) or circular.
     """
     checkpoint_dir(messages.sparkSession)
     rows = messages.select(F.coalesce("conv_id", F.lit(-1)).cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"), "role", "text", "tool_calls", "tool_call_id")
     made = rows.filter("role = 'assistant'").select("conv_id", "turn", F.posexplode(F.from_json("tool_calls", CALLS)).alias("place", "call"))
     call_id = F.coalesce("call.id", F.concat_ws(".", F.lit("#"), "turn", "place"))
-    calls = made.groupBy("conv_id", call_id.alias("call_id")).agg(F.min(F.struct("turn", "place", "call.function.name", "call.function.arguments")).alias("c")).select("conv_id", "call_id", "c.*").checkpoint()
-    results = rows.filter("role = 'tool' and tool_call_id is not null").groupBy("conv_id", F.col("tool_call_id").alias("call_id")).agg(F.min(F.struct("turn", "text")).alias("r"))
+    same = Window.partitionBy("conv_id", "call_id")
+    calls = made.select("conv_id", call_id.alias("call_id"), F.coalesce("turn", F.lit(-1)).alias("turn"), "place", "call.function.name", "call.function.arguments")
+    order = ["place", "name", "arguments"]
+    calls = calls.select(
+        "*", F.row_number().over(same.orderBy("turn", *order)).cast("long").alias("n"),
+        F.col("turn").alias("asked"), F.row_number().over(Window.partitionBy("conv_id", "call_id", "turn").orderBy(*order)).alias("nth")).checkpoint()
+    given = rows.filter("role = 'tool' and tool_call_id is not null").select(
+        "conv_id", F.col("tool_call_id").alias("call_id"), F.coalesce("turn", F.lit(-1)).alias("turn"), "text", F.lit(None).cast("long").alias("asked"))
+    both = given.withColumn("given", F.lit(True)).union(calls.select("conv_id", "call_id", "turn", F.lit(None), "asked", F.lit(False)).distinct())
+    last = F.max("asked").over(same.orderBy("turn", "given").rowsBetween(Window.unboundedPreceding, 0))
+    results = both.withColumn("asked", F.coalesce(last, F.min("asked").over(same))).filter("given").select(
+        "conv_id", "call_id", "asked", F.row_number().over(Window.partitionBy("conv_id", "call_id", "asked").orderBy("turn", "text")).alias("nth"), F.struct("turn", "text").alias("r"))
     schemas = tools.filter("name is not null").groupBy("name").agg(F.min("parameters").alias("schema")).checkpoint()
-    linked = call_depths(calls).join(results, ["conv_id", "call_id"], "full").join(small_or_shuffled(schemas, 10_000), "name", "left").select(
-        "conv_id", "call_id", "depth", F.coalesce("turn", "r.turn").alias("turn"), "place", "name", "arguments", F.col("r").isNotNull(), "r.text", "schema")
+    linked = call_depths(calls).join(results, ["conv_id", "call_id", "asked", "nth"], "full").join(small_or_shuffled(schemas, 10_000), "name", "left").select(
+        "conv_id", "call_id", "depth", F.nullif(F.coalesce("turn", "r.turn"), F.lit(-1)).alias("turn"), "place", "name", "arguments", F.col("r").isNotNull(), "r.text", "schema", F.col("asked").isNotNull())
 
     def checked(rows):
-        for conv, call, depth, turn, place, name, arguments, answered, result, schema in rows:
+        for conv, call, depth, turn, place, name, arguments, answered, result, schema, asked in rows:
             value, error = None, None
             try:
                 value = json.loads(arguments or "{}")
@@ -117,7 +142,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
             except ValueError:
                 error = "$: not JSON"
             if place is None:
-                status = "orphan"
+                status = "duplicate" if asked else "orphan"
             elif schema is None:
                 status = "unknown_tool"
             elif error:

@@ -1,6 +1,7 @@
 """The text operators against brute-force versions, exact round trips and held-out accuracy, on rows made up here."""
 
 import hashlib
+import json
 import os
 import random
 import re
@@ -245,6 +246,23 @@ def test_tool_calls(spark):
     assert next(r.message for r in linked if (r.conv_id, r.call_id) == (1, "a")) == '{"arguments":{"x":1,"y":2},"id":"a","name":"add","result":"3"}'
 
 
+def test_tool_calls_that_use_an_id_again(spark):
+    """A made-up chat that numbers its calls anew in each turn."""
+    def calls(*arguments):
+        return json.dumps([{"id": "call_0", "function": {"name": "add", "arguments": json.dumps(x)}} for x in arguments])
+
+    messages = [
+        (1, 1, "assistant", None, calls({"x": 1}), None), (1, 2, "tool", "one", None, "call_0"), (1, 3, "assistant", None, calls({"x": 2}), None),
+        (1, 5, "assistant", None, calls({"x": {"$ref": "call_0"}}, {"x": 4}), None), (1, 6, "tool", "three", None, "call_0"),
+        (1, 7, "tool", "four", None, "call_0"), (1, 8, "tool", "five", None, "call_0"),
+    ]
+    linked = tool_calls.link_tool_calls(
+        spark.createDataFrame(messages, "conv_id long, turn long, role string, text string, tool_calls string, tool_call_id string"),
+        spark.createDataFrame([("add", "{}")], "name string, parameters string")).collect()
+    assert sorted((r.turn, r.place or 0, r.status, r.depth, json.loads(r.message)["result"]) for r in linked) == [
+        (1, 0, "ok", 0, "one"), (3, 0, "unanswered", 0, None), (5, 0, "ok", 1, "three"), (5, 1, "ok", 0, "four"), (8, 0, "duplicate", None, "five")]
+
+
 def test_empty_tables(documents, spark):
     none = documents.filter("doc_id < 0")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
