@@ -4,7 +4,8 @@ Menus, adverts and notices of a site recur on many of its pages.  Each element's
 many different pages of a host a hash occurs, and elements that recur widely are cut from the host's pages.  Elements
 that are never part of an article (by their tag, class, id or role) go in any case, so sites with few pages are covered.
 
-Within an article only containers can count as template; its headings and paragraphs always stay.
+Within an article only containers can count as template; its headings and paragraphs always stay.  An article that holds
+less than half of a page's text, such as a teaser, can be template as a whole.
 """
 
 from __future__ import annotations
@@ -47,10 +48,10 @@ HEADER = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.IGNORECAS
 
 
 class Element:
-    __slots__ = ("tag", "marks", "parts", "hash")
+    __slots__ = ("tag", "marks", "parts", "hash", "size")
 
     def __init__(self, tag: str, marks: str = ""):
-        self.tag, self.marks, self.parts, self.hash = tag, marks, [], 0
+        self.tag, self.marks, self.parts, self.hash, self.size = tag, marks, [], 0, 0
 
 
 class _Tree(HTMLParser):
@@ -97,7 +98,7 @@ class _Tree(HTMLParser):
 
 
 def parse(html: str) -> Element:
-    """The element tree of a page, each element with the hash of its subtree."""
+    """The element tree of a page, each element with the hash of its subtree and the length of its text."""
     tree = _Tree()
     tree.feed(html)
     tree.close()
@@ -109,10 +110,12 @@ def parse(html: str) -> Element:
     for element in reversed(order):
         inner = "\x00".join(str(part.hash) if isinstance(part, Element) else " ".join(part.split()) for part in element.parts)
         element.hash = xxh3_64_intdigest(f"{element.tag} {element.marks}\x00{inner}".encode("utf-8", "surrogatepass")) - (1 << 63)
+        if element.tag not in DROPPED:
+            element.size = sum(part.size if isinstance(part, Element) else len(" ".join(part.split())) for part in element.parts)
     return tree.root
 
 
-def _never_text(element: Element, inside: int) -> bool:
+def _never_text(element: Element, inside: bool) -> bool:
     """Whether the element is no part of an article by its tag or marks."""
     tag, marks = element.tag, element.marks
     if tag in DROPPED:
@@ -127,12 +130,12 @@ def _never_text(element: Element, inside: int) -> bool:
 def read_page(root: Element, template: frozenset[int] | set[int] = frozenset()) -> tuple[str, set[int]]:
     """The main text of a page, and the hashes of subtrees that could be the site's template.
 
-    The text is that of the page's articles, else of its main element, else of the whole body.
+    The text is all that is left without the template and the elements that are never part of an article.
     """
-    blocks: list[tuple[int, str]] = []
+    blocks: list[str] = []
     line: list[str] = []
     found: set[int] = set()
-    waiting: list[tuple[Element | str, int, bool]] = [(root, 0, False)]
+    waiting: list[tuple[Element | str, bool, bool]] = [(root, False, False)]
     while waiting:
         part, inside, closing = waiting.pop()
         if isinstance(part, str):
@@ -140,22 +143,21 @@ def read_page(root: Element, template: frozenset[int] | set[int] = frozenset())
             continue
         if part.tag in BLOCKS and line:
             if text := " ".join("".join(line).split()):
-                blocks.append((inside, text))
+                blocks.append(text)
             line = []
         if closing or _never_text(part, inside):
             continue
         if part.tag == "br":
             line.append(" ")
-        if part.tag in BLOCKS and part.tag not in ("html", "body", "article", "main") and not (inside and part.tag in PROSE):
+        if part.tag in BLOCKS and part.tag not in ("html", "body", "main") and not (part.tag == "article" and 2 * part.size >= root.size) and not (inside and part.tag in PROSE):
             found.add(part.hash)
             if part.hash in template:
                 continue
-        within = max(inside, {"main": 1, "article": 2}.get(part.tag, 0))
+        within = inside or part.tag in ("main", "article")
         if part.tag in BLOCKS:
             waiting.append((part, within, True))
         waiting.extend((x, within, False) for x in reversed(part.parts))
-    best = max((inside for inside, _ in blocks), default=0)
-    return "\n\n".join(text for inside, text in blocks if inside == best), found
+    return "\n\n".join(blocks), found
 
 
 def _host(pages: DataFrame) -> DataFrame:

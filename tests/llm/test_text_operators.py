@@ -183,6 +183,14 @@ def test_main_text():
     assert html_extract.read_page(html_extract.parse(page))[0] == "A & B\n\nOne two é\n\nThree four"
 
 
+def test_text_beside_articles_stays(spark):
+    page = "<main><h1>Title</h1><div><p>Long main text</p></div><article><p>Teaser</p></article></main><div>More</div>"
+    assert html_extract.read_page(html_extract.parse(page))[0] == "Title\n\nLong main text\n\nTeaser\n\nMore"
+    pages = [(i, f"https://a.example/{i}", page.replace("text", f"text {i}")) for i in range(8)]
+    got = {r.text for r in html_extract.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {f"Title\n\nLong main text {i}" for i in range(8)}
+
+
 def test_site_template_goes_and_shared_paragraphs_stay(spark):
     pages = [(i, f"https://a.example/{i}", f"<div>Subscribe to us</div><div><p>Text {i}</p></div>") for i in range(8)]
     pages += [(i, f"https://b.example/{i}", f"<article><p>Text {i}</p><p>Licence</p></article>") for i in range(8, 16)] + [(16, None, None), (17, "x", "")]
