@@ -2,9 +2,10 @@
 
 Menus, adverts and notices of a site recur on many of its pages.  Each element's subtree is hashed, Spark counts on how
 many different pages of a host a hash occurs, and elements that recur widely are cut from the host's pages.  Elements
-that are never part of an article (by their tag, class, id or role) go in any case, so sites with few pages are covered.
+that are never part of an article (by their tag, class, id or role) go in any case, so sites with few pages are covered;
+within an article these are only comments, adverts and share buttons.
 
-Within an article only containers can count as template; its headings and paragraphs always stay.  An article that holds
+Within an article only containers and marked elements can count as template; its headings and paragraphs always stay.  An article that holds
 less than half of a page's text, such as a teaser, can be template as a whole.
 """
 
@@ -43,6 +44,14 @@ MARKED = re.compile(
     r"login|signup|search|complementary|contentinfo|skip)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Marks of what is no text even within an article, as whole names.
+CLEAR = re.compile(
+    r"(?:^|\s)(?:ads?|advert|advertisement|sponsored|comments?|repl(?:y|ies)|respond|disqus|share|sharing|social(?:[_-]share)?)"
+    r"(?:[_-](?:area|bar|block|box|buttons?|container|form|icons?|links?|list|section|slot|thread|tools?|unit|wrapper))*(?:$|\s)",
+    re.IGNORECASE,
+)
+# Their ids are often made from titles, so only an id that is a clear mark counts.
+TITLED = frozenset("h1 h2 h3 h4 h5 h6 hgroup section".split())
 COMMENT = re.compile(r"(?:^|[\s_-])(?:comments?|repl(?:y|ies))(?:$|[\s_-])", re.IGNORECASE)
 HEADER = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.IGNORECASE)
 
@@ -68,7 +77,10 @@ class _Tree(HTMLParser):
         if tag in CLOSES:
             self._close(CLOSES[tag])
         given = dict(attrs)
-        element = Element(tag, " ".join(filter(None, (given.get("class"), given.get("id"), given.get("role")))))
+        name = given.get("id")
+        if tag in TITLED and not (tag == "section" and CLEAR.fullmatch(name or "")):
+            name = None
+        element = Element(tag, " ".join(filter(None, (given.get("class"), name, given.get("role")))))
         self.open[-1].parts.append(element)
         if tag not in VOID:
             self.open.append(element)
@@ -122,9 +134,11 @@ def _never_text(element: Element, inside: bool) -> bool:
         return True
     if tag in ("html", "body") or not marks and (tag != "header" or inside):
         return False
-    if tag in ("article", "main") and not inside:
+    if tag in ("article", "main"):
         return bool(COMMENT.search(marks))
-    return bool(MARKED.search(marks)) or not inside and (tag == "header" or bool(HEADER.search(marks)))
+    if inside:
+        return bool(CLEAR.search(marks))
+    return bool(MARKED.search(marks)) or tag == "header" or bool(HEADER.search(marks))
 
 
 def read_page(root: Element, template: frozenset[int] | set[int] = frozenset()) -> tuple[str, set[int]]:
@@ -149,7 +163,7 @@ def read_page(root: Element, template: frozenset[int] | set[int] = frozenset())
             continue
         if part.tag == "br":
             line.append(" ")
-        if part.tag in BLOCKS and part.tag not in ("html", "body", "main") and not (part.tag == "article" and 2 * part.size >= root.size) and not (inside and part.tag in PROSE):
+        if part.tag in BLOCKS and part.tag not in ("html", "body", "main") and not (part.tag == "article" and 2 * part.size >= root.size) and not (inside and part.tag in PROSE and not MARKED.search(part.marks)):
             found.add(part.hash)
             if part.hash in template:
                 continue

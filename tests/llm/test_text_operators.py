@@ -183,6 +183,12 @@ def test_main_text():
     assert html_extract.read_page(html_extract.parse(page))[0] == "A & B\n\nOne two é\n\nThree four"
 
 
+def test_words_in_names_of_headings_and_parts_of_an_article_do_not_remove_them():
+    page = """<h2 id="related-work">A</h2><article><h2 id="search-methods">B</h2><section id="social-history"><p>C</p></section>
+    <div class="navy">D</div><div id="informed-consent">E</div><div class="share-buttons">Tweet</div><div id="comments">First!</div></article>"""
+    assert html_extract.read_page(html_extract.parse(page))[0] == "A\n\nB\n\nC\n\nD\n\nE"
+
+
 def test_text_beside_articles_stays(spark):
     page = "<main><h1>Title</h1><div><p>Long main text</p></div><article><p>Teaser</p></article></main><div>More</div>"
     assert html_extract.read_page(html_extract.parse(page))[0] == "Title\n\nLong main text\n\nTeaser\n\nMore"
