@@ -23,6 +23,7 @@ from plateau.session import checkpoint_dir
 
 MIN_PAGES = 5
 MIN_SHARE = 0.1
+LONG = 40
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 DROPPED = frozenset(
@@ -141,14 +142,14 @@ def _never_text(element: Element, inside: bool) -> bool:
     return bool(MARKED.search(marks)) or tag == "header" or bool(HEADER.search(marks))
 
 
-def read_page(root: Element, template: frozenset[int] | set[int] = frozenset()) -> tuple[str, set[int]]:
-    """The main text of a page, and the hashes of subtrees that could be the site's template.
+def read_page(root: Element, template: frozenset[int] | set[int] = frozenset()) -> tuple[str, dict[int, int]]:
+    """The main text of a page, and the hashes of subtrees that could be the site's template, with their text lengths.
 
     The text is all that is left without the template and the elements that are never part of an article.
     """
     blocks: list[str] = []
     line: list[str] = []
-    found: set[int] = set()
+    found: dict[int, int] = {}
     waiting: list[tuple[Element | str, bool, bool]] = [(root, False, False)]
     while waiting:
         part, inside, closing = waiting.pop()
@@ -164,7 +165,7 @@ def read_page(root: Element, template: frozenset[int] | set[int] = frozenset())
         if part.tag == "br":
             line.append(" ")
         if part.tag in BLOCKS and part.tag not in ("html", "body", "main") and not (part.tag == "article" and 2 * part.size >= root.size) and not (inside and part.tag in PROSE and not MARKED.search(part.marks)):
-            found.add(part.hash)
+            found[part.hash] = part.size
             if part.hash in template:
                 continue
         within = inside or part.tag in ("main", "article")
@@ -180,20 +181,22 @@ def _host(pages: DataFrame) -> DataFrame:
 
 
 def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """Per host, the hashes of subtrees on at least `min_pages` and a `min_share` of its different pages.
+    """Per host, the hashes of subtrees on at least `min_pages` of its different pages.
 
+    Texts under `LONG` characters must also be on a `min_share` of the pages: "Introduction" or a number in a table recurs
+    by chance on a large host.
     Equal pages count once, so copies of an article don't make a template of it.  Pages without a host have none.
     """
 
     def candidates(rows):
         for host, page, html in rows:
-            yield from ((host, page, found) for found in (0, *read_page(parse(html))[1]))
+            yield from ((host, page, found, size >= LONG) for found, size in ({0: 0} | read_page(parse(html))[1]).items())
 
     known = _host(pages).filter("host is not null and html is not null").select("host", F.xxhash64("html"), "html")
     # Hash 0 stands for the page itself and counts the host's pages.
-    counts = map_rows(known, candidates, {"host": "string", "page": "long", "hash": "long"}).distinct().groupBy("host", "hash").count()
+    counts = map_rows(known, candidates, {"host": "string", "page": "long", "hash": "long", "long": "boolean"}).distinct().groupBy("host", "hash", "long").count()
     total = counts.filter("hash = 0").select("host", F.col("count").alias("pages"))
-    wide = counts.filter(f"hash <> 0 and count >= {min_pages}").join(total, "host").filter(F.col("count") >= min_share * F.col("pages"))
+    wide = counts.filter(f"hash <> 0 and count >= {min_pages}").join(total, "host").filter(F.col("long") | (F.col("count") >= min_share * F.col("pages")))
     return wide.groupBy("host").agg(F.collect_list("hash").alias("template"))
 
 

@@ -204,6 +204,13 @@ def test_site_template_goes_and_shared_paragraphs_stay(spark):
     assert got == {i: f"Text {i}" if i < 8 else f"Text {i}\n\nLicence" if i < 16 else "" for i in range(18)}
 
 
+def test_a_long_text_on_a_few_pages_of_a_large_site_is_template(spark):
+    offer = "<div>Order two of our large boxes now and get the third one free</div>"
+    pages = [(i, f"https://a.example/{i}", f"<div><h2>{'Results' if i < 8 else i}</h2><p>Text {i}</p></div>{offer if i < 8 else ''}") for i in range(200)]
+    got = {r.page_id: r.text for r in html_extract.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"{'Results' if i < 8 else i}\n\nText {i}" for i in range(200)}
+
+
 def test_archive_round_trip(spark, tmp_path):
     long, r = "é" * 100, random.Random(2)
     huge = "".join(chr(r.randrange(32, 127)) for _ in range(1000)) * 17_000
