@@ -40,7 +40,7 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """doc_id, number of tokens and token ids."""
+    """doc_id, number of tokens, token ids and the digest of the text decoded from them."""
     return encode_documents(docs, read_model())
 
 

@@ -181,16 +181,16 @@ def read_model(path: str | None = None) -> bytes:
 
 
 def encode_documents(documents: DataFrame, model: bytes) -> DataFrame:
-    """doc_id, token ids and their number for every row; null and empty texts have no tokens."""
+    """doc_id, token ids, their number and the digest of the text decoded from them; null and empty texts have no tokens."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def rows(rows):
         encoder = encoder_of(shared.value)
         for doc, text in rows:
             ids = encoder.encode(text or "")
-            yield doc, len(ids), ids
+            yield doc, len(ids), ids, hashlib.sha256(encoder.decode(ids).encode()).hexdigest()
 
-    return map_rows(documents.select(F.col("doc_id").cast("long"), "text"), rows, {"doc_id": "long", "n_tokens": "long", "ids": "array<int>"})
+    return map_rows(documents.select(F.col("doc_id").cast("long"), "text"), rows, {"doc_id": "long", "n_tokens": "long", "ids": "array<int>", "decoded_sha256": "string"})
 
 
 def token_digests(documents: DataFrame, model: bytes) -> DataFrame:

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from plateau.llm import (
     decontaminate,
     html_extract,
@@ -149,6 +150,13 @@ def test_encoding_equals_the_library():
         assert encoder.decode(ids) == encoder.library.decode(ids)
 
 
+def test_token_ids_come_with_the_digest_of_their_text(spark):
+    texts = {1: "One plain sentence.", 2: "Another one, with 12 numbers.", 3: None}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = _by_id(corpus_pipeline.tokens(spark, documents, ""))
+    assert {doc: row.decoded_sha256 for doc, row in got.items()} == {doc: hashlib.sha256((text or "").encode()).hexdigest() for doc, text in texts.items()}
+
+
 def test_packing_round_trip(documents, rows):
     encode, found = packing.byte_encoder(packing.read_ranks()), defaultdict(dict)
     for row in packing.pack_documents(documents, packing.read_ranks(), sequence=256, block_tokens=5000).collect():
