@@ -34,6 +34,21 @@ def row_iterator(batches: Iterable[pa.RecordBatch], step: int = 200) -> Iterator
             yield from zip(*(column.to_pylist() for column in part.columns), strict=True)
 
 
+def text_blocks(rows: Iterable[tuple], characters: int = 2_000_000) -> Iterator[list[tuple]]:
+    """Rows in lists whose texts, the last column, hold about so many characters together; a longer text comes alone."""
+    held: list[tuple] = []
+    size = 0
+    for row in rows:
+        length = len(row[-1] or "")
+        if held and size + length > characters:
+            yield held
+            held, size = [], 0
+        held.append(row)
+        size += length
+    if held:
+        yield held
+
+
 def map_rows(frame: DataFrame, rows: Callable[[Iterator[tuple]], Iterable[tuple]], columns: dict[str, str]) -> DataFrame:
     """Apply a generator of tuples to each partition.
 
