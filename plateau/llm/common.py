@@ -72,6 +72,8 @@ def map_rows(frame: DataFrame, rows: Callable[[Iterator[tuple]], Iterable[tuple]
                 held, size = [], 0
         if held:
             yield batch_of(held)
+        # The worker lives on for other stages.
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, ", ".join(f"`{name}` {kind}" for name, kind in columns.items()))
 

@@ -38,7 +38,7 @@ SIMILARITY = 0.8
 BANDS = 32
 ROWS = 6
 REGISTERS = BANDS * ROWS
-SHINGLES_AT_ONCE = 400_000
+SHINGLES_AT_ONCE = 200_000
 BLOCK = 256
 COLUMNS = 4096
 

@@ -26,8 +26,8 @@ from plateau.llm.common import map_rows, read
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 WORDS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
-CACHED_WORDS = 1_000_000
-CACHED_PAIRS = 1_000_000
+CACHED_WORDS = 200_000
+CACHED_PAIRS = 200_000
 LONGEST_CACHED = 64
 
 
