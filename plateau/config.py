@@ -22,6 +22,9 @@ class Config:
     # Shared digital account used by drive-thru and kiosk traffic.
     shared_customer_id: int = 1000001
 
+    # The time zone of business days where a feed only has instants.
+    business_zone: str = "America/Denver"
+
     # Store types.
     test_store_type: str = "test"
     office_store_type: str = "office"

@@ -18,7 +18,7 @@ of a customer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plateau.config import DEFAULT, Config
@@ -182,6 +182,45 @@ def bucketed_pairs(left: DataFrame, right: DataFrame, key: str, l_time: str, r_t
     return j.where((d >= lo_s * 1_000_000) & (d < most if hi_open else d <= most))
 
 
+def latest_before(moments: DataFrame, events: DataFrame, windows: dict[str, int]) -> DataFrame:
+    """Each moment with the latest event of its customer up to then, and the number of programs with an event in each window.
+
+    Both sides have `cust` and a time `at` in microseconds; events also have `program_id` and a unique `event_id`.  An event
+    counts from its own time until a window's length later, that end excluded.  `latest` is the latest event in the widest
+    window (of equals that with the smallest program, then the smallest id), or NULL.
+
+    No pairs are formed.  An event of a program ends where the program's next one begins, so a program is open at most once
+    at any time.  One sorted pass over a customer adds up what opens and closes and remembers what opened last.  Time is cut
+    into slices of the widest window, each event standing in the one or two slices it reaches, so a busy customer is split.
+    """
+    width = max(windows.values())
+    widest = next(name for name, length in windows.items() if length == width)
+
+    def slice_of(at: Column) -> Column:
+        return at - F.pmod(at, F.lit(width))
+
+    first = slice_of(F.col("at"))
+    placed = events.select("cust", "at", F.struct("at", *[c for c in events.columns if c not in ("cust", "at")]).alias("event"), F.explode(
+        F.when(F.col("at") > first, F.array(first, first + width)).otherwise(F.array(first))).alias("slice"))
+    same = Window.partitionBy("cust", "slice", "event.program_id").orderBy("at", F.desc("event.event_id"))
+    opened = F.greatest("at", "slice")
+    placed = placed.withColumn("next", F.lead("at").over(same))
+    ends = {name: F.least(F.col("next"), F.col("at") + length) for name, length in windows.items()}
+    nothing = {name: F.lit(0).alias(name) for name in windows}
+    marks = [F.when(ends[widest] > opened, F.struct(opened.alias("time"), F.col("event"), *[F.when(end > opened, 1).otherwise(0).alias(name) for name, end in ends.items()]))]
+    marks += [F.when((end > opened) & (end < F.col("slice") + width), F.struct(
+        end.alias("time"), F.lit(None).cast(placed.schema["event"].dataType).alias("event"), *[F.lit(-1).alias(n) if n == name else nothing[n] for n in windows]))
+        for name, end in ends.items()]
+    marked = placed.select("cust", "slice", F.inline(F.array_compact(F.array(*marks))))
+    asked = moments.select("cust", slice_of(F.col("at")).alias("slice"), F.col("at").alias("time"), *nothing.values(), F.struct(
+        *[c for c in moments.columns if c != "cust"]).alias("moment"))
+    run = Window.partitionBy("cust", "slice").orderBy(
+        "time", F.col("moment").isNotNull(), "event.at", F.desc("event.program_id"), F.desc("event.event_id")).rowsBetween(Window.unboundedPreceding, 0)
+    passed = marked.unionByName(asked, allowMissingColumns=True).select(
+        "cust", "moment", F.last("event", ignorenulls=True).over(run).alias("latest"), *[F.sum(name).over(run).alias(name) for name in windows])
+    return passed.where(F.col("moment").isNotNull()).select("cust", "moment.*", F.when(F.col(widest) > 0, F.col("latest")).alias("latest"), *windows)
+
+
 def sends_for_attribution(events: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """Distinct sends on the attribution channels in the default workspace, to numeric customers."""
     e = with_program(events).where(

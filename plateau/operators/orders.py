@@ -119,9 +119,28 @@ def adjustment_rollup(raw: Raw, orders: DataFrame) -> DataFrame:
     )
 
 
-def latest_digital(raw: Raw) -> DataFrame:
-    """Per POS order id, the digital order with the highest id."""
-    d = raw.digital_orders.where(F.col("order_id").isNotNull())
+ID_HASHES = 1 << 20
+
+
+def near_orders(rows: DataFrame, orders: DataFrame | None) -> DataFrame:
+    """The rows of some orders and a few others, before any shuffle; None stands for all orders.
+
+    Orders are reduced to a hash of their id with at most ID_HASHES values, so what is broadcast stays small however many
+    there are.  Rows of other orders pass where hashes agree; the join by order that follows drops them.
+    """
+    if orders is None:
+        return rows
+
+    def hashed(part: DataFrame) -> DataFrame:
+        return part.withColumn("_id_hash", F.pmod(F.xxhash64("order_id"), F.lit(ID_HASHES)).cast("int"))
+
+    wanted = hashed(orders.select("order_id")).select("_id_hash").distinct()
+    return hashed(rows).join(F.broadcast(wanted), "_id_hash", "left_semi").drop("_id_hash")
+
+
+def latest_digital(raw: Raw, orders: DataFrame | None = None) -> DataFrame:
+    """Per POS order id, the digital order with the highest id; of the given orders at least."""
+    d = near_orders(raw.digital_orders.where(F.col("order_id").isNotNull()), orders)
     cols = ["id", "customer_id", "is_catering", "promise_time", "source", "account_email",
             "booking_email", "order_email", "phone", "is_loyalty_user"]
     return (d.groupBy("order_id")
@@ -129,8 +148,8 @@ def latest_digital(raw: Raw) -> DataFrame:
             .select("order_id", *[F.col("d." + c).alias("_dig_" + c) for c in cols]))
 
 
-def loyalty_order_link(raw: Raw, cfg: Config = DEFAULT) -> DataFrame:
-    """POS orders linked to loyalty members through ledger entries naming the order.
+def loyalty_order_link(raw: Raw, cfg: Config = DEFAULT, orders: DataFrame | None = None) -> DataFrame:
+    """POS orders, of the given ones at least, linked to loyalty members through ledger entries naming the order.
 
     The ledger key is trimmed and cast to a long; members match ignoring
     case; the newest ledger row per order wins.  All copies of a ledger row
@@ -141,7 +160,7 @@ def loyalty_order_link(raw: Raw, cfg: Config = DEFAULT) -> DataFrame:
                    F.lower("user_id").alias("user_key"), "last_updated_at", "point_transaction_id")
            .where(F.col("order_id").isNotNull()))
     mem = member_identity(raw, cfg)
-    linked = led.join(mem, "user_key")
+    linked = near_orders(led, orders).join(mem, "user_key")
     return (linked.groupBy("order_id")
             .agg(F.max_by(F.struct("loyalty_user_id", "loyalty_cust_id", "loyalty_email"),
                           F.struct("last_updated_at", "point_transaction_id", "loyalty_user_id")).alias("m"))
@@ -208,6 +227,13 @@ class OrderBuild:
     def keys(self) -> DataFrame:
         return order_keys(self.raw, self.start_date, self.end_date)
 
+    @cached_property
+    def wanted(self) -> DataFrame | None:
+        """Ids of the orders in the date range; None without one."""
+        if self.start_date is None and self.end_date is None:
+            return None
+        return _date_bounds(self.raw.pos_orders.select("order_id", "business_date"), self.start_date, self.end_date)
+
     @cached_property
     def items(self) -> DataFrame:
         return classified_items(self.raw, self.keys, self.cfg)
@@ -222,7 +248,7 @@ class OrderBuild:
         h = self.headers
         o = (h.join(item_rollup(self.items), "order_id", "left")
               .join(adjustment_rollup(self.raw, self.keys), "order_id", "left")
-              .join(latest_digital(self.raw), "order_id", "left"))
+              .join(latest_digital(self.raw, self.wanted), "order_id", "left"))
         sellable = (F.coalesce(F.col("_live_gross"), F.lit(0)) > 0) | (F.coalesce(F.col("_live_net"), F.lit(0)) > 0)
 
         def on_sellable(c):
@@ -288,7 +314,7 @@ class OrderBuild:
 
     def _identity_cols(self, o: DataFrame) -> DataFrame:
         cfg = self.cfg
-        link = loyalty_order_link(self.raw, cfg)
+        link = loyalty_order_link(self.raw, cfg, self.wanted)
         o = o.join(link, "order_id", "left")
         account = F.when(F.col("_dig_account_email") != "nan", F.col("_dig_account_email"))
         digital_email = F.coalesce(account, F.col("_dig_booking_email"), F.col("_dig_order_email"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateau.config import DEFAULT, Config
@@ -75,9 +75,16 @@ def program_dim_build(spark: SparkSession, root: str, cfg: Config = DEFAULT) ->
     return g
 
 
+HOUR = 3_600_000_000
+
+
+def _days(date, days: int) -> dt.date:
+    return dt.date.fromisoformat(str(date)) + dt.timedelta(days=days)
+
+
 def _utc_end(end):
     """Last UTC event day that can precede an order of business date `end` (local evenings run into the next UTC day)."""
-    return None if end is None else dt.date.fromisoformat(str(end)) + dt.timedelta(days=2)
+    return None if end is None else _days(end, 2)
 
 
 def _attribution_orders(b: Builds, start=None, end=None) -> DataFrame:
@@ -86,6 +93,19 @@ def _attribution_orders(b: Builds, start=None, end=None) -> DataFrame:
                     F.col("order_timestamp_utc").alias("order_utc")))
 
 
+def _at(rows: DataFrame, utc: str) -> DataFrame:
+    return rows.withColumn("at", F.unix_micros(utc))
+
+
+def _next_order(events: DataFrame, orders: DataFrame, within: int) -> DataFrame:
+    """Events (cust, utc, ...) with the customer's next order, if it comes less than `within` microseconds later.
+
+    On a clock that runs backwards, the next order is the latest before.
+    """
+    ahead = orders.select("cust", F.lit("").alias("program_id"), F.col("order_id").alias("event_id"), (-F.unix_micros("order_utc")).alias("at"))
+    return C.latest_before(events.withColumn("at", -F.unix_micros("utc")), ahead, {"orders": within})
+
+
 def program_user_build(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
     """One row per workspace, program and user: exposure span, channels, engagement and 72-hour orders."""
     b = Builds(spark, root, cfg=cfg)
@@ -129,17 +149,11 @@ def last_touch_attribution(spark: SparkSession, root: str, start=None, end=None,
     orders = _attribution_orders(b, start, end)
     lo = None if start is None else (dt.date.fromisoformat(str(start)) - dt.timedelta(days=4))
     sends = C.sends_for_attribution(bounded_scan(b.raw.events, "event_date", lo, _utc_end(end)), cfg)
-    h = cfg.attribution_hours
-    pairs = C.bucketed_pairs(sends, orders, "cust", "exposure_utc", "order_utc", 0, h)
-    g = pairs.groupBy("order_id").agg(F.countDistinct("program_id").alias("competing_programs"))
-    # Winner: latest exposure, then smallest program id, then smallest event id.
-    w = Window.partitionBy("order_id").orderBy(F.col("exposure_utc").desc(), F.col("program_id"), F.col("event_id"))
-    win_rows = pairs.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    out = win_rows.join(g, "order_id")
-    hours = (F.unix_micros("order_utc") - F.unix_micros("exposure_utc")) / 3.6e9
-    return out.select("order_id", "business_date", F.col("cust").alias("mapped_cust_id"), "net_sales", "program_id",
-                      "channel", "message_variation_id", "exposure_utc", hours.alias("hours_to_order"),
-                      "competing_programs")
+    won = C.latest_before(_at(orders, "order_utc"), _at(sends, "exposure_utc"), {"programs": cfg.attribution_hours * HOUR + 1})
+    return won.where(F.col("latest").isNotNull()).select(
+        "order_id", "business_date", F.col("cust").alias("mapped_cust_id"), "net_sales", "latest.program_id", "latest.channel",
+        "latest.message_variation_id", "latest.exposure_utc", ((F.col("at") - F.col("latest.at")) / HOUR).alias("hours_to_order"),
+        F.col("programs").alias("competing_programs"))
 
 
 def exposure_coverage(spark: SparkSession, root: str, start=None, end=None, cfg: Config = DEFAULT) -> DataFrame:
@@ -148,24 +162,19 @@ def exposure_coverage(spark: SparkSession, root: str, start=None, end=None, cfg:
     orders = _attribution_orders(b, start, end)
     lo = None if start is None else (dt.date.fromisoformat(str(start)) - dt.timedelta(days=14))
     sends = C.sends_for_attribution(bounded_scan(b.raw.events, "event_date", lo, _utc_end(end)), cfg)
-    pairs = C.bucketed_pairs(sends, orders, "cust", "exposure_utc", "order_utc", 0, cfg.lookback_hours)
-    hrs = F.floor((F.unix_micros("order_utc") - F.unix_micros("exposure_utc")) / 3_600_000_000)
-    per = pairs.withColumn("_h", hrs).groupBy("order_id").agg(
-        F.min("_h").alias("h"),
-        F.countDistinct(F.when(F.col("_h") <= 72, F.col("program_id"))).alias("p3"),
-        F.countDistinct(F.when(F.col("_h") <= 168, F.col("program_id"))).alias("p7"))
-    j = orders.select("order_id").join(per, "order_id", "left")
+    # Hours count when they are full, so 72 hours last until the 73rd is full.
+    j = C.latest_before(_at(orders.select("order_id", "cust", "order_utc"), "order_utc"), _at(sends, "exposure_utc"), {
+        "p3": 73 * HOUR, "p7": 169 * HOUR, "any": cfg.lookback_hours * HOUR + 1})
 
     def pct(cond):
-        return (100.0 * F.count_if(cond) / F.count("*"))
+        return F.try_divide(100.0 * F.count_if(cond), F.count("*"))
 
-    h = F.col("h")
+    h = F.floor((F.col("at") - F.col("latest.at")) / HOUR)
     return j.agg(
         F.count("*").alias("person_orders"), pct(h.isNull()).alias("pct_no_exposure"),
         pct(h <= 24).alias("pct_within_1d"), pct(h <= 48).alias("pct_within_2d"), pct(h <= 72).alias("pct_within_3d"),
         pct(h <= 120).alias("pct_within_5d"), pct(h <= 168).alias("pct_within_7d"),
-        F.avg(F.coalesce("p3", F.lit(0))).alias("avg_programs_3d"),
-        F.avg(F.coalesce("p7", F.lit(0))).alias("avg_programs_7d"))
+        F.avg("p3").alias("avg_programs_3d"), F.avg("p7").alias("avg_programs_7d"))
 
 
 def click_to_order(spark: SparkSession, root: str, start=None, end=None, cfg: Config = DEFAULT) -> DataFrame:
@@ -178,15 +187,12 @@ def click_to_order(spark: SparkSession, root: str, start=None, end=None, cfg: Co
                       C.instant("event_timestamp").alias("click_utc")).distinct())
     hi = None if end is None else (dt.date.fromisoformat(str(end)) + dt.timedelta(days=15))
     orders = _attribution_orders(b, start, hi)
-    pairs = C.bucketed_pairs(clicks, orders, "cust", "click_utc", "order_utc", 0, cfg.lookback_hours, hi_open=True)
-    hrs = F.floor((F.unix_micros("order_utc") - F.unix_micros("click_utc")) / 3_600_000_000)
-    per = pairs.groupBy("cust", "click_utc").agg(F.min(hrs).alias("h"))
-    j = clicks.join(per, ["cust", "click_utc"], "left")
+    j = _next_order(clicks.withColumnRenamed("click_utc", "utc"), orders, cfg.lookback_hours * HOUR)
 
     def pct(cond):
-        return 100.0 * F.count_if(cond) / F.count("*")
+        return F.try_divide(100.0 * F.count_if(cond), F.count("*"))
 
-    h = F.col("h")
+    h = F.floor((F.col("latest.at") - F.col("at")) / -HOUR)
     return j.agg(F.count("*").alias("clicks"), pct(h.isNotNull()).alias("pct_ordered_14d"),
                  pct(h <= 6).alias("pct_within_6h"), pct(h <= 24).alias("pct_within_1d"),
                  pct(h <= 48).alias("pct_within_2d"), pct(h <= 72).alias("pct_within_3d"),
@@ -226,6 +232,37 @@ def onboarding_events(spark: SparkSession, root: str, days: int = 14, cfg: Confi
                                        F.countDistinct("id").alias("events"))
 
 
+def campaign_scorecard(spark: SparkSession, root: str, start=None, end=None, cfg: Config = DEFAULT) -> DataFrame:
+    """Reach, engagement, ordering rate and last-touch sales of each program over a range of event dates.
+
+    Users are distinct over the whole range.  Those with a numeric id can be tied to orders; they count as ordering when
+    one follows within the attribution window of any exposure.  A customer can be an ordering user of several programs, but
+    the sales of an order count for the program that reached them last.
+    """
+    b = Builds(spark, root, cfg=cfg)
+    known = F.col("program_id").isNotNull() & F.col("external_user_id").isNotNull()
+    events = bounded_scan(b.raw.events, "event_date", start, end, cfg.default_workspace)
+    keys = ["program_id", "external_user_id"]
+    exposed = C.with_program(events).where(C.is_exposure() & known).select(*keys, C.instant("event_timestamp").alias("utc"))
+    per_user = exposed.select(*keys).distinct().groupBy("program_id").agg(
+        F.count("*").alias("users"), F.count_if(is_digits(F.col("external_user_id"))).alias("matchable_users"))
+    engaged = C.engagement_rows(events).where(F.col("is_human") & known).select(*keys).distinct().groupBy("program_id").agg(
+        F.count("*").alias("engaged_users"))
+    # Exposures of a range are followed by orders up to some days after it.
+    orders = _attribution_orders(b, None if start is None else _days(start, -2), None if end is None else _days(end, 5))
+    matchable = exposed.where(is_digits(F.col("external_user_id"))).select("program_id", F.col("external_user_id").cast("bigint").alias("cust"), "utc").distinct()
+    ordering = _next_order(matchable, orders, cfg.attribution_hours * HOUR + 1).where(F.col("latest").isNotNull()).select(
+        "program_id", "cust").distinct().groupBy("program_id").agg(F.count("*").alias("ordering_users"))
+    touched = last_touch_attribution(spark, root, None if start is None else _days(start, -2), None if end is None else _days(end, 5), cfg)
+    influenced = bounded_scan(touched.withColumn("day", F.to_date("exposure_utc")), "day", start, end).groupBy("program_id").agg(
+        F.count("*").alias("influenced_orders"), F.sum("net_sales").alias("influenced_net_sales"))
+    j = per_user.join(engaged, "program_id", "left").join(ordering, "program_id", "left").join(influenced, "program_id", "left")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("engaged_users", "ordering_users")]
+    return j.select("program_id", "users", "matchable_users", *counts, ratio(F.coalesce("ordering_users", F.lit(0)), F.col("matchable_users")).alias("order_rate"),
+                    F.coalesce("influenced_orders", F.lit(0)).alias("influenced_orders"),
+                    F.coalesce("influenced_net_sales", F.lit(0)).cast(MONEY).alias("influenced_net_sales"))
+
+
 def holdout_comparison(spark: SparkSession, root: str, program_id: str | None = None, send_date=None,
                        cfg: Config = DEFAULT) -> DataFrame:
     """Orderers per thousand among users sent a program on a day against holdout profiles, days −14..7."""
@@ -592,6 +629,36 @@ select count(*) as clicks, 100.0 * count(h.h) / count(*) as pct_ordered_14d,
 from c left join h using (cust, click_utc)
 """
 
+CAMPAIGN_SCORECARD_SQL = _O_EVENTS + f"""
+, x as (
+  select program_id, external_user_id as u, cast(event_timestamp as timestamptz) as utc,
+    case when regexp_full_match(external_user_id, '[0-9]+') then cast(external_user_id as bigint) end as cust
+  from evp where is_activity and workspace = 'main' and program_id is not null and external_user_id is not null
+),
+reach as (select program_id, count(distinct u) as users, count(distinct cust) as matchable from x group by 1),
+engaged as (
+  select program_id, count(distinct external_user_id) as n from evp
+  where engagement_type is not null and not is_machine_open and workspace = 'main' group by 1
+),
+ordering as (
+  select x.program_id, count(distinct x.cust) as n from x join {_PERSON_UTC} o on o.cust = x.cust
+    and o.order_utc >= x.utc and o.order_utc <= x.utc + interval 72 hour
+  group by 1
+),
+touch as (
+  select program_id, count(*) as n, sum(net_sales) as s from (
+    select o.order_id, o.net_sales, s.program_id,
+      row_number() over (partition by o.order_id order by s.exposure_utc desc, s.program_id, s.event_id) as rn
+    from {_PERSON_UTC} o join sends s on s.cust = o.cust
+      and s.exposure_utc >= o.order_utc - interval 72 hour and s.exposure_utc <= o.order_utc)
+  where rn = 1 group by 1
+)
+select r.program_id, r.users, r.matchable as matchable_users, coalesce(e.n, 0) as engaged_users,
+  coalesce(g.n, 0) as ordering_users, case when r.matchable > 0 then coalesce(g.n, 0) / r.matchable end as order_rate,
+  coalesce(t.n, 0) as influenced_orders, cast(coalesce(t.s, 0) as decimal(18,2)) as influenced_net_sales
+from reach r left join engaged e using (program_id) left join ordering g using (program_id) left join touch t using (program_id)
+"""
+
 ONBOARDING_EVENTS_SQL = _O_EVENTS + """
 , firsts as (
   select cast(mapped_cust_id as varchar) as external_user_id, order_timestamp_utc as t from (

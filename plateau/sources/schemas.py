@@ -90,6 +90,11 @@ RAW_DDL: dict[str, str] = {
         "external_id string, user_id string, email string, phone string, email_subscribe string, "
         "created_at timestamp, apps string, custom_attributes string, is_holdout boolean"
     ),
+    "job_log": (
+        "job_id bigint, created_at timestamp, user_email string, job_kind string, state string, "
+        "error_reason string, bytes_processed bigint, slot_ms bigint, cache_hit boolean, query string, "
+        "referenced_tables array<struct<schema_name: string, table_name: string>>"
+    ),
 }
 
 # The date column that bounds each raw table, where it has one.

@@ -12,7 +12,7 @@ from pyspark.sql import Row
 
 TABLES = ["stores", "geo_centroids", "menu_items", "pos_orders", "pos_items", "pos_adjustments",
           "digital_orders", "loyalty_members", "point_ledger", "loyalty_activity", "message_events",
-          "message_profiles"]
+          "message_profiles", "job_log"]
 
 
 def duck(root: str):
