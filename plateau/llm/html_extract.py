@@ -3,10 +3,12 @@
 Menus, adverts and notices of a site recur on many of its pages.  Each element's subtree is hashed, Spark counts on how
 many different pages of a host a hash occurs, and elements that recur widely are cut from the host's pages.  Elements
 that are never part of an article (by their tag, class, id or role) go in any case, so sites with few pages are covered;
-within an article these are only comments, adverts and share buttons.
+within an article these are only comments, notices, adverts and the like.  An element that holds the page's article, or most
+of its text, is never cut by its name: such names tell of the layout.
 
-Within an article only containers and marked elements can count as template; its headings and paragraphs always stay.  An article that holds
-less than half of a page's text, such as a teaser, can be template as a whole.
+Within an article only containers and marked elements can count as template; its headings and paragraphs always stay.
+Short texts recur by chance, so there they count only if they are all links, and elsewhere not as headings or paragraphs.
+An article that holds less than half of a page's text, such as a teaser, can be template as a whole.
 """
 
 from __future__ import annotations
@@ -18,17 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from plateau.llm.common import map_rows, read, small_or_shuffled
+from plateau.llm.common import map_rows, read
 from plateau.session import checkpoint_dir
 
 MIN_PAGES = 5
-MIN_SHARE = 0.1
 LONG = 40
+BROADCAST_HASHES = 1_000_000
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 DROPPED = frozenset(
-    "head script style noscript template nav footer aside form iframe svg canvas object audio video map button select "
-    "textarea input dialog menu title math".split()
+    "head script style noscript template nav footer aside iframe svg canvas object audio video map button select "
+    "textarea input dialog menu title".split()
 )
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 "
@@ -45,10 +47,12 @@ MARKED = re.compile(
     r"login|signup|search|complementary|contentinfo|skip)(?:$|[\s_-])",
     re.IGNORECASE,
 )
-# Marks of what is no text even within an article, as whole names.
+# Names of what is no text even within an article: any prefix, one of these words, then only words for containers.
 CLEAR = re.compile(
-    r"(?:^|\s)(?:ads?|advert|advertisement|sponsored|comments?|repl(?:y|ies)|respond|disqus|share|sharing|social(?:[_-]share)?)"
-    r"(?:[_-](?:area|bar|block|box|buttons?|container|form|icons?|links?|list|section|slot|thread|tools?|unit|wrapper))*(?:$|\s)",
+    r"(?:^|\s)(?!(?:has|no|with)[_-])(?:[a-z0-9]+[_-]+)*(?:ads?|adverts?|advertisements?|sponsored|comments?|repl(?:y|ies)|respond|disqus|share|sharing|"
+    r"social|cookies?|notices?|newsletter|subscribe|signup|sidebar|related[_-](?:articles?|content|links?|posts?|reading|stories))"
+    r"(?:[_-]+(?:area|banner|bar|block|body|box|buttons?|consent|container|content|form|icons?|inner|links?|list|message|notice|"
+    r"section|share|signup|slot|thread|tools?|unit|widget|wrap|wrapper))*(?:$|\s)",
     re.IGNORECASE,
 )
 # Their ids are often made from titles, so only an id that is a clear mark counts.
@@ -58,10 +62,15 @@ HEADER = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.IGNORECAS
 
 
 class Element:
-    __slots__ = ("tag", "marks", "parts", "hash", "size")
+    """An element with its class, id and role (`marks`), the hash of its subtree, and the length of its text and of that in links.
+
+    `holds` tells whether the page's article is in it, or most of the text of a page without one.
+    """
+
+    __slots__ = ("tag", "marks", "parts", "hash", "size", "linked", "holds")
 
     def __init__(self, tag: str, marks: str = ""):
-        self.tag, self.marks, self.parts, self.hash, self.size = tag, marks, [], 0, 0
+        self.tag, self.marks, self.parts, self.hash, self.size, self.linked, self.holds = tag, marks, [], 0, 0, 0, False
 
 
 class _Tree(HTMLParser):
@@ -111,7 +120,7 @@ class _Tree(HTMLParser):
 
 
 def parse(html: str) -> Element:
-    """The element tree of a page, each element with the hash of its subtree and the length of its text."""
+    """The element tree of a page."""
     tree = _Tree()
     tree.feed(html)
     tree.close()
@@ -125,6 +134,14 @@ def parse(html: str) -> Element:
         element.hash = xxh3_64_intdigest(f"{element.tag} {element.marks}\x00{inner}".encode("utf-8", "surrogatepass")) - (1 << 63)
         if element.tag not in DROPPED:
             element.size = sum(part.size if isinstance(part, Element) else len(" ".join(part.split())) for part in element.parts)
+            element.linked = element.size if element.tag == "a" else sum(part.linked for part in element.parts if isinstance(part, Element))
+    # The page's article is its largest, unless that is a mere teaser; without one, what holds most of the text counts.
+    articles = [element for element in order if element.tag in ("article", "main") and not COMMENT.search(element.marks)]
+    article = max(articles, key=lambda element: element.size, default=tree.root)
+    has_article = article is not tree.root and 10 * article.size >= tree.root.size
+    for element in reversed(order):
+        own = element is article if has_article else 2 * element.size > tree.root.size
+        element.holds = own or any(part.holds for part in element.parts if isinstance(part, Element))
     return tree.root
 
 
@@ -133,7 +150,11 @@ def _never_text(element: Element, inside: bool) -> bool:
     tag, marks = element.tag, element.marks
     if tag in DROPPED:
         return True
-    if tag in ("html", "body") or not marks and (tag != "header" or inside):
+    if tag in ("html", "body") or element.holds:
+        return False
+    if tag == "form":
+        return True
+    if not marks and (tag != "header" or inside):
         return False
     if tag in ("article", "main"):
         return bool(COMMENT.search(marks))
@@ -142,14 +163,14 @@ def _never_text(element: Element, inside: bool) -> bool:
     return bool(MARKED.search(marks)) or tag == "header" or bool(HEADER.search(marks))
 
 
-def read_page(root: Element, template: frozenset[int] | set[int] = frozenset()) -> tuple[str, dict[int, int]]:
-    """The main text of a page, and the hashes of subtrees that could be the site's template, with their text lengths.
+def read_page(root: Element, template: frozenset[int] | set[int] = frozenset()) -> tuple[str, set[int]]:
+    """The main text of a page, and the hashes of subtrees that could be the site's template.
 
     The text is all that is left without the template and the elements that are never part of an article.
     """
     blocks: list[str] = []
     line: list[str] = []
-    found: dict[int, int] = {}
+    found: set[int] = set()
     waiting: list[tuple[Element | str, bool, bool]] = [(root, False, False)]
     while waiting:
         part, inside, closing = waiting.pop()
@@ -165,9 +186,10 @@ def read_page(root: Element, template: frozenset[int] | set[int] = frozenset())
         if part.tag == "br":
             line.append(" ")
         if part.tag in BLOCKS and part.tag not in ("html", "body", "main") and not (part.tag == "article" and 2 * part.size >= root.size) and not (inside and part.tag in PROSE and not MARKED.search(part.marks)):
-            found[part.hash] = part.size
-            if part.hash in template:
-                continue
+            if part.size >= LONG or part.linked == part.size or part.tag == "article" or not (inside or part.tag in PROSE):
+                found.add(part.hash)
+                if part.hash in template:
+                    continue
         within = inside or part.tag in ("main", "article")
         if part.tag in BLOCKS:
             waiting.append((part, within, True))
@@ -180,24 +202,19 @@ def _host(pages: DataFrame) -> DataFrame:
     return pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", F.when(host != "", host).alias("host"))
 
 
-def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """Per host, the hashes of subtrees on at least `min_pages` of its different pages.
+def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+    """Per host, the hashes of subtrees on at least `min_pages` of its different pages, however many it has.
 
-    Texts under `LONG` characters must also be on a `min_share` of the pages: "Introduction" or a number in a table recurs
-    by chance on a large host.
     Equal pages count once, so copies of an article don't make a template of it.  Pages without a host have none.
     """
 
     def candidates(rows):
         for host, page, html in rows:
-            yield from ((host, page, found, size >= LONG) for found, size in ({0: 0} | read_page(parse(html))[1]).items())
+            yield from ((host, page, found) for found in read_page(parse(html))[1])
 
     known = _host(pages).filter("host is not null and html is not null").select("host", F.xxhash64("html"), "html")
-    # Hash 0 stands for the page itself and counts the host's pages.
-    counts = map_rows(known, candidates, {"host": "string", "page": "long", "hash": "long", "long": "boolean"}).distinct().groupBy("host", "hash", "long").count()
-    total = counts.filter("hash = 0").select("host", F.col("count").alias("pages"))
-    wide = counts.filter(f"hash <> 0 and count >= {min_pages}").join(total, "host").filter(F.col("long") | (F.col("count") >= min_share * F.col("pages")))
-    return wide.groupBy("host").agg(F.collect_list("hash").alias("template"))
+    counts = map_rows(known, candidates, {"host": "string", "page": "long", "hash": "long"}).distinct().groupBy("host", "hash").count()
+    return counts.filter(F.col("count") >= min_pages).groupBy("host").agg(F.collect_list("hash").alias("template"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -214,7 +231,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
             text = read_page(parse(html), set(template or ()))[0] if html else ""
             yield page, url, text, len(text)
 
-    joined = _host(pages).join(small_or_shuffled(templates, 10_000), "host", "left").select("page_id", "url", "html", "template")
+    # Broadcast by the number of hashes, which bounds its bytes.
+    hashes = templates.agg(F.sum(F.size("template") + 1)).first()[0] or 0
+    joined = _host(pages).join(F.broadcast(templates) if hashes <= BROADCAST_HASHES else templates, "host", "left").select("page_id", "url", "html", "template")
     return map_rows(joined, texts, {"page_id": "long", "url": "string", "text": "string", "n_chars": "long"})
 
 

@@ -197,6 +197,31 @@ def test_words_in_names_of_headings_and_parts_of_an_article_do_not_remove_them()
     assert html_extract.read_page(html_extract.parse(page))[0] == "A\n\nB\n\nC\n\nD\n\nE"
 
 
+@pytest.mark.parametrize("name", ["content-sidebar-wrap", "layout-sidebar-right", "search-results", "main-menu-open"])
+def test_layout_names_around_an_article_do_not_remove_it(name):
+    """Made-up pages: the text stands in an article, in a form, or in plain containers."""
+    text = "<h1>T</h1><p>Text of the page.</p>"
+    for inner in (f"<article>{text}</article>", f"<main>{text}</main>", f"<form>{text}</form>", f"<div>{text}</div>"):
+        page = f'<body><div class="{name}"><nav>Menu</nav>{inner}</div><div class="{name}">Side</div></body>'
+        assert html_extract.read_page(html_extract.parse(page))[0] == "T\n\nText of the page."
+
+
+@pytest.mark.parametrize("name, stays", [
+    *((name, False) for name in ("comment-body", "post-comments", "cookie-notice", "newsletter-signup", "related-posts", "sidebar", "ad")),
+    *((name, True) for name in ("has-sidebar", "related-work", "social-history", "search-methods", "informed-consent", "navy"))])
+def test_comments_notices_and_adverts_in_an_article_go(name, stays):
+    page = f'<article><p>Text of an article.</p><div class="{name}">Inner</div><p><math><mi>x</mi></math></p></article>'
+    assert html_extract.read_page(html_extract.parse(page))[0] == "Text of an article." + "\n\nInner" * stays + "\n\nx"
+
+
+@pytest.mark.parametrize("pages", [6, 300])
+def test_the_same_menu_goes_on_small_and_large_sites(spark, pages):
+    """A made-up site with an unmarked menu on six of its pages."""
+    rows = [(i, "http://a.example/", f"<body>{'<div><a>Home</a> <a>News</a></div>' * (i < 6)}<article><p>Text {i}</p></article></body>") for i in range(pages)]
+    got = html_extract.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Text {i}" for i in range(pages)}
+
+
 def test_text_beside_articles_stays(spark):
     page = "<main><h1>Title</h1><div><p>Long main text</p></div><article><p>Teaser</p></article></main><div>More</div>"
     assert html_extract.read_page(html_extract.parse(page))[0] == "Title\n\nLong main text\n\nTeaser\n\nMore"
