@@ -126,14 +126,22 @@ def fifo_lots(ledger: DataFrame, members: DataFrame) -> DataFrame:
     Per (user, account): D is the total of all debits; a credit survives
     when the running credit total through it exceeds D and keeps
     least(credit, running total − D).
+
+    Totals run on two levels: over the days of an account, which are few, and inside each day that still has points left.
+    So an account with most of the ledger is spread over its days.
     """
     led = ledger_on_active(ledger, members)
     pm = F.col("point_modification")
-    part = Window.partitionBy("member_user_id", "point_account")
-    run = part.orderBy("create_date", "transaction_id", "point_transaction_id").rowsBetween(
+    account = ["member_user_id", "point_account"]
+    days = led.groupBy(*account, "create_date").agg(
+        F.coalesce(F.sum(F.when(pm > 0, pm)), F.lit(0)).alias("_credits"), F.coalesce(F.sum(F.when(pm < 0, -pm)), F.lit(0)).alias("_debits"))
+    part = Window.partitionBy(*account)
+    until = F.sum("_credits").over(part.orderBy("create_date").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    left = days.select(*account, "create_date", (until - F.col("_credits")).alias("_before"), until.alias("_until"),
+                       F.sum("_debits").over(part).alias("_debits")).where(F.col("_until") > F.col("_debits"))
+    inside = Window.partitionBy(*account, "create_date").orderBy("transaction_id", "point_transaction_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    d = led.withColumn("_debits", F.coalesce(F.sum(F.when(pm < 0, -pm)).over(part), F.lit(0)))
-    credits = d.where(pm > 0).withColumn("_run", F.sum(pm).over(run))
+    credits = led.where(pm > 0).join(left, [*account, "create_date"]).withColumn("_run", F.col("_before") + F.sum(pm).over(inside))
     return (credits.where(F.col("_run") > F.col("_debits"))
             .select(F.col("member_user_id").alias("user_id"), "point_account", "create_date",
                     F.least(pm, F.col("_run") - F.col("_debits")).cast(MONEY).alias("points")))

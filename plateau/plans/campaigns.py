@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateau.config import DEFAULT, Config
-from plateau.functions.text import email_key, is_digits
+from plateau.functions.text import digit_id, email_key, is_digits
 from plateau.operators import campaigns as C
 from plateau.operators.customers import order_sequence
 from plateau.operators.orders import MONEY, ORDER_MART_CTES
 from plateau.plans.common import Builds, ratio
+from plateau.sources import sinks
 from plateau.sources.tables import Raw, bounded_scan
 
 
@@ -47,11 +48,19 @@ def campaign_day_sketches(spark: SparkSession, root: str, start=None, end=None,
     return C.campaign_day_fact(_events(spark, root, start, end), with_sketches=True)
 
 
+def reach(days: DataFrame) -> DataFrame:
+    """Approximate distinct sent users per program, from stored days of the campaign fact with their sketches."""
+    return days.groupBy("program_id").agg(F.hll_sketch_estimate(F.hll_union_agg("sent_users_sketch")).alias("approx_users"))
+
+
+def stored_reach(spark: SparkSession, target: str, start=None, end=None) -> DataFrame:
+    """Reach per program over a range, from the campaign fact that the refresh stored at `target`; reads no events."""
+    return reach(bounded_scan(sinks.read_table(spark, target), "event_date", start, end))
+
+
 def sketch_reach(spark: SparkSession, root: str, start=None, end=None, cfg: Config = DEFAULT) -> DataFrame:
     """Approximate distinct sent users per program over a range, merged from daily sketches."""
-    days = campaign_day_sketches(spark, root, start, end, cfg)
-    approx = days.groupBy("program_id").agg(
-        F.hll_sketch_estimate(F.hll_union_agg("sent_users_sketch")).alias("approx_users"))
+    approx = reach(campaign_day_sketches(spark, root, start, end, cfg))
     exact = (C.with_program(_events(spark, root, start, end))
              .where(C.is_exposure(content_card_impressions=True) & F.col("program_id").isNotNull())
              .groupBy("program_id").agg(F.countDistinct("external_user_id").alias("exact_users")))
@@ -106,10 +115,19 @@ def _next_order(events: DataFrame, orders: DataFrame, within: int) -> DataFrame:
     return C.latest_before(events.withColumn("at", -F.unix_micros("utc")), ahead, {"orders": within})
 
 
-def program_user_build(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
-    """One row per workspace, program and user: exposure span, channels, engagement and 72-hour orders."""
+def program_user_build(spark: SparkSession, root: str, cfg: Config = DEFAULT, active_since=None) -> DataFrame:
+    """One row per workspace, program and user: exposure span, channels, engagement and 72-hour orders.
+
+    With `active_since`, only users with an event or order from that day on, still over all their history.
+    """
     b = Builds(spark, root, cfg=cfg)
     ev = b.raw.events
+    orders = _attribution_orders(b)
+    if active_since is not None:
+        person = F.coalesce(digit_id(F.col("external_user_id")).cast("string"), "external_user_id")
+        recent = bounded_scan(ev, "event_date", active_since).select(person.alias("_person")).union(
+            _attribution_orders(b, active_since).select(F.col("cust").cast("string"))).distinct()
+        ev = ev.withColumn("_person", person).join(recent, "_person", "left_semi").drop("_person")
     act = C.activity(ev).where(F.col("external_user_id").isNotNull()).withColumn(
         "_utc", C.instant("event_timestamp"))
     keys = ["workspace", "program_id", "external_user_id"]
@@ -125,7 +143,6 @@ def program_user_build(spark: SparkSession, root: str, cfg: Config = DEFAULT) ->
     unsub = unsub.groupBy(*keys).agg(F.max("_unsub").alias("unsubscribed"))
     exp = act.where(is_digits(F.col("external_user_id"))).select(
         *keys, F.col("external_user_id").cast("bigint").alias("cust"), "_utc")
-    orders = _attribution_orders(b)
     pairs = C.bucketed_pairs(exp, orders, "cust", "_utc", "order_utc", 0, cfg.attribution_hours)
     att = (pairs.select(*keys, "order_id", "net_sales").dropDuplicates(keys + ["order_id"])
            .groupBy(*keys).agg(F.count("*").alias("attributed_orders"),
@@ -647,7 +664,7 @@ ordering as (
 ),
 touch as (
   select program_id, count(*) as n, sum(net_sales) as s from (
-    select o.order_id, o.net_sales, s.program_id,
+    select o.order_id, o.net_sales, s.program_id, s.exposure_utc,
       row_number() over (partition by o.order_id order by s.exposure_utc desc, s.program_id, s.event_id) as rn
     from {_PERSON_UTC} o join sends s on s.cust = o.cust
       and s.exposure_utc >= o.order_utc - interval 72 hour and s.exposure_utc <= o.order_utc)

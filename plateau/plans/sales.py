@@ -311,13 +311,17 @@ def offer_drift(narrow: DataFrame, wide: DataFrame) -> DataFrame:
 def reconcile_lines(spark: SparkSession, root: str, start=None, end=None, cfg: Config = DEFAULT) -> DataFrame:
     """Orders whose header gross, discounts or promotions differ from their lines by over half a cent."""
     b = Builds(spark, root, start, cfg, end_date=end)
-    o = date_range(b.ob.mart, "business_date", start, end).where(F.col("has_order_items"))
+    return line_differences(date_range(b.ob.mart, "business_date", start, end), b.lb.full)
+
+
+def line_differences(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Orders with items whose mart row and lines differ; an order without lines counts as 0 there."""
     t = F.col("line_item_type")
-    sums = b.lb.full.groupBy("order_id").agg(
+    sums = lines.groupBy("order_id").agg(
         F.sum(F.when(t.isin("item", "fee", "modifier"), F.col("item_gross_sales"))).alias("lg"),
         F.sum(F.when(t == "discount", F.col("amount"))).alias("ld"),
         F.sum(F.when(t == "promotion", F.col("amount"))).alias("lp"))
-    j = o.join(sums, "order_id")
+    j = orders.where(F.col("has_order_items")).join(sums, "order_id", "left")
     j = j.select("order_id", "gross_sales",
                  F.coalesce("lg", F.lit(0)).cast(MONEY).alias("line_gross"), "discount_amount",
                  F.coalesce("ld", F.lit(0)).cast(MONEY).alias("line_discounts"), "promotions_amount",

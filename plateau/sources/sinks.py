@@ -13,17 +13,24 @@ ever deleted; earlier runs stay for audit until retention removes them.
 
 Dimensions and full rebuilds use the same scheme with one "day" holding
 the whole table.
+
+`update_keys` keeps a table with one row per key up to date: a key may
+move to another day, and only the days it leaves and enters are rewritten.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import time
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plateau.session import checkpoint_dir
+
 WHOLE = "__whole__"
 
 
@@ -107,24 +114,62 @@ def read_days(spark: SparkSession, target: str, days) -> DataFrame | None:
     return spark.read.parquet(*paths) if paths else None
 
 
-def replace_days(spark: SparkSession, rows: DataFrame, target: str, date_col: str, run_ts: dt.datetime) -> str:
-    """Replace exactly the days present in `rows`; every other day keeps its folder.  Returns the run id."""
+def replace_days(spark: SparkSession, rows: DataFrame, target: str, date_col: str, run_ts: dt.datetime, emptied: Iterable = ()) -> str:
+    """Replace exactly the days present in `rows`; every other day keeps its folder.  Returns the run id.
+
+    Days in `emptied` go if `rows` has none for them.
+    """
     target = target.rstrip("/")
     run = _run_id(run_ts)
     folder = f"{target}/runs/{run}"
     made = _write_days(spark, rows, folder, date_col)
     prev = current_manifest(spark, target)
-    done = set(made)
+    done = {*made, *map(str, emptied)}
     kept = [] if prev is None else [(run, r.part, r.path) for r in prev.collect() if r.part not in done]
     _commit(spark, target, run, kept + [(run, p, f"{folder}/_part={p}") for p in made])
     return run
 
 
-def replace_all(spark: SparkSession, rows: DataFrame, target: str, run_ts: dt.datetime) -> str:
-    """Replace a whole unpartitioned table; returns the run id."""
+def update_keys(spark: SparkSession, rows: DataFrame, target: str, keys: Sequence[str], date_col: str, run_ts: dt.datetime,
+                first_by: Sequence[str] = ()) -> str | None:
+    """Put rows into a table with one row per key, partitioned by a date that may change; returns the run id.
+
+    `rows` has each key once.  A row takes the place of its key's stored row, on whatever day that is; with `first_by` only
+    if it comes before the stored row in those columns.  Keys may be NULL.  Other rows stay.  Without a change nothing is
+    written.
+    """
+    held = read_table(spark, target)
+    if held is None:
+        return replace_window(spark, rows, target, date_col, None, run_ts)
+    checkpoint_dir(spark)
+    rows = rows.checkpoint()
+
+    def named(side: DataFrame, *more: str) -> DataFrame:
+        return side.select(*[F.col(c).alias(f"_{c}") for c in (*keys, *more)])
+
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    # Only keys, dates and order are read of the whole table.
+    wins = F.struct(*[f"_{c}" for c in first_by]) < F.struct(*first_by) if first_by else F.lit(True)
+    met = held.select(*keys, date_col, *first_by).join(named(rows, *first_by), same).select(*keys, date_col, wins.alias("_wins")).checkpoint()
+    new = rows.join(named(met.where("not _wins")), same, "left_anti") if first_by else rows
+    days = [r[0] for r in new.select(date_col).union(met.where("_wins").select(date_col)).distinct().collect()]
+    if not days:
+        return None
+    others = read_days(spark, target, days)
+    merged = new if others is None else others.join(named(new), same, "left_anti").unionByName(new)
+    return replace_days(spark, merged, target, date_col, run_ts, days)
+
+
+def replace_all(spark: SparkSession, rows: DataFrame, target: str, run_ts: dt.datetime, cluster_by: Sequence[str] = ()) -> str:
+    """Replace a whole unpartitioned table; returns the run id.
+
+    With `cluster_by` each file holds a range of those columns, in order, so a filter on them skips most files.
+    """
     target = target.rstrip("/")
     run = _run_id(run_ts)
     folder = f"{target}/runs/{run}/{WHOLE}"
+    if cluster_by:
+        rows = rows.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
     rows.write.parquet(folder)
     _commit(spark, target, run, [(run, WHOLE, folder)])
     return run

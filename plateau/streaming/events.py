@@ -4,9 +4,13 @@
 earliest-ingested copy of each id and writes its rows under its own
 `batch_id=N` folder with overwrite.  A batch that is replayed after a
 crash (its output written but its commit not recorded) therefore rewrites
-exactly its own folder.  `landed_events` is the event table: one row per
-id, the copy ingested first of all batches.  No batch reads what others
-have landed.
+exactly its own folder.  No batch reads what others have landed.
+
+Once the source is drained, the new batches are merged into the event
+table, which holds each id once, in the copy ingested first, partitioned
+by event date.  A merge rewrites only the days whose events changed, and
+repeating one changes nothing, so a run that stopped before it is made up
+for by the next.
 
 `stream_daily_counts` keeps tumbling UTC-day counts per program, channel
 and event type with a four-day watermark.  Repeated ids are dropped
@@ -16,13 +20,16 @@ the table's current value of a day is the one from the latest batch.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateau.operators.campaigns import program_id
 from plateau.session import checkpoint_dir
+from plateau.sources import sinks
 from plateau.sources.schemas import schema
 
 LANDED_COLUMNS = ["id", "event_type", "channel", "external_user_id", "workspace", "event_date", "event_timestamp",
@@ -45,18 +52,36 @@ def event_stream(spark: SparkSession, source: str, max_files: int | None = None)
 
 def ingest_events(spark: SparkSession, source: str, target: str, checkpoint: str,
                   max_files: int | None = None) -> None:
-    """Run the landing stream until the source is drained (restartable from its checkpoint)."""
+    """Run the landing stream until the source is drained, then merge what it landed (restartable from its checkpoint)."""
     def land(batch: DataFrame, batch_id: int) -> None:
-        _earliest(batch).write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
+        _earliest(batch).write.mode("overwrite").parquet(f"{target.rstrip('/')}/log/batch_id={batch_id}")
 
     q = (event_stream(spark, source, max_files).writeStream.foreachBatch(land)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
+    merge_landed(spark, target)
+
+
+def merge_landed(spark: SparkSession, target: str) -> None:
+    """Bring the batches that landed since the last merge into the event table."""
+    target = target.rstrip("/")
+    try:
+        log = spark.read.parquet(f"{target}/log")
+    except AnalysisException:  # nothing has landed yet
+        return
+    held = sinks.read_table(spark, f"{target}/table")
+    merged = None if held is None else held.agg(F.max("merged_batch")).first()[0]
+    pending = log if merged is None else log.where(F.col("batch_id") > merged)
+    newest = pending.agg(F.max("batch_id")).first()[0]
+    if newest is not None:
+        rows = _earliest(pending).withColumn("merged_batch", F.lit(newest).cast("bigint"))
+        sinks.update_keys(spark, rows, f"{target}/table", ["id"], "event_date", dt.datetime.now(), first_by=["ingested_at"])
 
 
 def landed_events(spark: SparkSession, target: str) -> DataFrame:
-    """The landed event table: one row per id, the copy ingested first."""
-    return _earliest(spark.read.parquet(target)).select(*LANDED_COLUMNS)
+    """The event table: one row per id, the copy ingested first.  Reading it is a plain scan."""
+    held = sinks.read_table(spark, f"{target.rstrip('/')}/table")
+    return (spark.createDataFrame([], schema("message_events")) if held is None else held).select(*LANDED_COLUMNS)
 
 
 def stream_daily_counts(spark: SparkSession, source: str, target: str, checkpoint: str,

@@ -101,3 +101,39 @@ def test_daily_sketches_estimate_their_own_counts(spark, sf001):
                               (r.unique_clickers, r.clickers)):
             allowed = 2 if exact < 100 else 0.02 * exact
             assert abs((approx or 0) - exact) <= allowed, r
+
+
+def test_latest_before_equals_all_pairs(spark):
+    """Random made-up times with many ties, repeated programs, and one busy customer."""
+    import random
+
+    r = random.Random(8)
+    events = [(r.choice([1, 1, 1, 2, 3]), r.randrange(-300, 300), r.choice("pqr"), i) for i in range(400)]
+    moments = [(r.choice([1, 1, 2, 4]), r.randrange(-300, 300), i) for i in range(300)]
+    windows = {"near": 7, "far": 40, "mid": 23}
+    want = {}
+    for cust, at, m in moments:
+        met = [(t, p, e) for c, t, p, e in events if c == cust and t <= at]
+        last = min((e for e in met if at - e[0] < 40), key=lambda e: (-e[0], e[1], e[2]), default=None)
+        want[m] = (last, *[len({p for t, p, _ in met if at - t < length}) for length in windows.values()])
+    found = C.latest_before(spark.createDataFrame(moments, "cust long, at long, m int"),
+                            spark.createDataFrame(events, "cust long, at long, program_id string, event_id int"), windows).collect()
+    assert len(found) == len(moments)
+    assert {row.m: (tuple(row.latest) if row.latest else None, row.near, row.far, row.mid) for row in found} == want
+
+
+def test_empty_ranges_give_one_row_without_shares(spark, sf0001):
+    for job, count in ((P.exposure_coverage, "person_orders"), (P.click_to_order, "clicks")):
+        row, = job(spark, sf0001, "2031-01-01", "2031-01-02").collect()
+        assert row[count] == 0 and all(value is None for name, value in row.asDict().items() if name != count)
+
+
+def test_scorecard_of_a_range(spark, sf001):
+    days = "between '2026-02-10' and '2026-04-20'"
+    shared, own = P.CAMPAIGN_SCORECARD_SQL.split("\n, x as (")
+    own = own.replace("where is_activity and workspace", f"where event_date {days} and is_activity and workspace")
+    own = own.replace("where engagement_type is not null and not", f"where event_date {days} and engagement_type is not null and not")
+    own = own.replace("where rn = 1 group by 1\n)\nselect r.", f"where rn = 1 and cast(exposure_utc as date) {days} group by 1\n)\nselect r.")
+    assert own.count(days) == 3
+    sql = f"{shared}\n, x as ({own}"
+    assert compare(P.campaign_scorecard(spark, sf001, "2026-02-10", "2026-04-20"), sql, sf001) > 0

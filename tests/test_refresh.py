@@ -1,12 +1,15 @@
 """Scheduled refreshes: what is due at which hour, and stored marts equal to the direct builds."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from plateau.plans.common import Builds
-from plateau.plans.refresh import due_marts, reload_window_plan, scheduled_mart_refresh
+from plateau.operators.orders import MONEY
+from plateau.plans.campaigns import program_user_build, sketch_reach, stored_reach
+from plateau.plans.refresh import due_marts, reload_window_plan, scheduled_mart_refresh, stored_checks
 from plateau.sources import sinks
 
 ORDER_MARTS = ["store_dim_refresh", "order_mart_build", "order_sequence_build", "order_lines_build", "discount_detail_build", "payment_tender_build"]
@@ -60,3 +63,44 @@ def test_refresh_round_trip(spark, sf0001, tmp_path):
     assert [r.mart for r in report] == CAMPAIGN_MARTS
     assert {mart: content(mart) for mart in CAMPAIGN_MARTS} == before
     assert sinks.read_part(spark, f"{target}/checks", "reconcile_lines").count() == 0
+
+    # Reach comes from the stored sketches.
+    day, days = report[2].start_date, f"{target}/campaign_day_fact"
+    approx = {r.program_id: r.approx_users for r in sketch_reach(spark, sf0001, start=day).collect()}
+    assert {r.program_id: r.approx_users for r in stored_reach(spark, days, start=day).collect() if r.approx_users} == {p: n for p, n in approx.items() if n}
+
+    # A fault in a stored mart is found, though the feeds are sound.
+    lines = sinks.read_table(spark, f"{target}/order_lines_build")
+    broken = lines.where("line_item_type = 'item' and item_gross_sales > 1").orderBy(F.desc("business_date"), "order_id").first()
+    wrong = F.when((F.col("order_id") == broken.order_id) & (F.col("order_item_id") == broken.order_item_id), F.col("item_gross_sales") + 1)
+    damaged = lines.where(F.col("business_date") == F.lit(broken.business_date)).withColumn("item_gross_sales", F.coalesce(wrong, "item_gross_sales").cast(MONEY))
+    sinks.replace_days(spark, damaged, f"{target}/order_lines_build", "business_date", run)
+    checks = stored_checks(spark, sf0001, target, broken.business_date, run.date())
+    assert [r.order_id for r in checks["reconcile_lines"].collect()] == [broken.order_id]
+
+
+def test_a_new_message_moves_a_program_user(spark, sf0001, tmp_path):
+    """Two refreshes of the stored program users with a made-up message between them."""
+    feeds, target = tmp_path / "feeds", str(tmp_path / "marts")
+    feeds.mkdir()
+    for name in os.listdir(sf0001):
+        if name != "message_events.parquet":
+            os.symlink(os.path.join(sf0001, name), feeds / name)
+    events = spark.read.parquet(os.path.join(sf0001, "message_events.parquet"))
+    old = events.where("event_type = 'send' and channel = 'email' and campaign_id <> '' and external_user_id is not null").orderBy("event_timestamp", "id").limit(1)
+    events.write.parquet(str(feeds / "message_events.parquet"))
+    run = dt.datetime(2026, 6, 24, 5)
+    keys = ["workspace", "program_id", "external_user_id"]
+
+    def refreshed():
+        scheduled_mart_refresh(spark, str(feeds), run_local=run, target_root=target)
+        return sinks.read_table(spark, f"{target}/program_user_build")
+
+    first = refreshed()
+    assert first.count() == program_user_build(spark, sf0001).count()
+    old.withColumn("id", F.lit("made-up")).withColumn("event_date", F.lit(dt.date(2026, 6, 23))).withColumn(
+        "event_timestamp", F.lit("2026-06-23 12:00:00").cast("timestamp_ntz")).write.mode("append").parquet(str(feeds / "message_events.parquet"))
+    second = refreshed()
+    want = program_user_build(spark, str(feeds))
+    assert second.count() == second.select(keys).distinct().count() == first.count()
+    assert sorted(map(str, second.select(want.columns).collect())) == sorted(map(str, want.collect()))

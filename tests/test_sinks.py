@@ -80,3 +80,43 @@ def test_a_late_repair_of_an_earlier_hour_is_read(spark, tmp_path):
     # A window that came out empty leaves an empty table.
     sinks.replace_window(spark, _rows(spark, [1], "x").limit(0), target, "business_date", day, RUN)
     assert sinks.read_table(spark, target) is None
+
+
+def _users(spark, rows):
+    return spark.createDataFrame([(k, p, dt.date(2026, 1, d), v) for k, p, d, v in rows], "k string, p string, day date, v int")
+
+
+def test_update_keys_moves_a_key_to_its_new_day(spark, tmp_path):
+    target = str(tmp_path / "users")
+
+    def content():
+        return sorted((r.k or "", r.p or "", r.day.day, r.v) for r in sinks.read_table(spark, target).collect())
+
+    def update(rows, **options):
+        return sinks.update_keys(spark, _users(spark, rows), target, ["k", "p"], "day", RUN, **options)
+
+    update([("a", "x", 1, 1), ("b", "x", 1, 1), ("a", None, 2, 1), ("c", "x", 3, 1)])
+    before = {r.part: r.path for r in sinks.current_manifest(spark, target).collect()}
+    update([("a", "x", 4, 2), ("a", None, 2, 2), ("c", "x", 4, 2)])
+    assert content() == [("a", "", 2, 2), ("a", "x", 4, 2), ("b", "x", 1, 1), ("c", "x", 4, 2)]
+    # Day 3 is empty now and gone.
+    assert {r.part for r in sinks.current_manifest(spark, target).collect()} == {"2026-01-01", "2026-01-02", "2026-01-04"} and len(before) == 3
+    before = {r.part: r.path for r in sinks.current_manifest(spark, target).collect()}
+    # Only earlier values replace stored ones, and days without a change stay as they are.
+    update([("a", "x", 1, 3), ("b", "x", 2, 0), ("d", "x", 2, 9)], first_by=["v"])
+    assert content() == [("a", "", 2, 2), ("a", "x", 4, 2), ("b", "x", 2, 0), ("c", "x", 4, 2), ("d", "x", 2, 9)]
+    assert [r.path for r in sinks.current_manifest(spark, target).collect() if r.part == "2026-01-04"] == [before["2026-01-04"]]
+    assert update([("a", "x", 1, 3)], first_by=["v"]) is None
+
+
+def test_clustered_files_hold_separate_ranges(spark, tmp_path):
+    target = str(tmp_path / "dim")
+    rows = spark.range(20_000).select((F.col("id") * 7919 % 20_000).alias("id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sinks.replace_all(spark, rows, target, RUN, cluster_by=["id"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    table = sinks.read_table(spark, target)
+    spans = sorted((r.a, r.b) for r in table.groupBy(F.input_file_name()).agg(F.min("id").alias("a"), F.max("id").alias("b")).collect())
+    assert len(spans) > 2 and all(b < a for (_, b), (a, _) in zip(spans, spans[1:])) and table.count() == 20_000

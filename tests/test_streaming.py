@@ -74,7 +74,22 @@ def test_the_earliest_copy_wins_across_batches_and_restarts(spark, tmp_path):
     S.ingest_events(spark, src, target, ckpt)
     _arrive(spark, src, [_event("a", 7, "open"), _event("b", 6, "open"), _event("c", 1, "send")])
     S.ingest_events(spark, src, target, ckpt)
-    assert {r.id: r.event_type for r in S.landed_events(spark, target).collect()} == {"a": "open", "b": "send", "c": "send"}
+    landed = S.landed_events(spark, target)
+    assert sorted((r.id, r.event_type) for r in landed.collect()) == [("a", "open"), ("b", "send"), ("c", "send")]
+    # The stored table itself has one row per id, so reading it shuffles nothing.
+    assert "Exchange" not in landed._jdf.queryExecution().toString()
+
+
+def test_a_merge_that_was_missed_is_made_up_for(spark, tmp_path, monkeypatch):
+    src, target, ckpt = (str(tmp_path / x) for x in ("src", "landed", "ckpt"))
+    _arrive(spark, src, [_event("a", 9), _event("b", 5)])
+    with monkeypatch.context() as stopped:
+        stopped.setattr(S, "merge_landed", lambda *_: None)
+        S.ingest_events(spark, src, target, ckpt)
+    assert S.landed_events(spark, target).count() == 0
+    S.ingest_events(spark, src, target, ckpt)
+    S.merge_landed(spark, target)
+    assert sorted(r.id for r in S.landed_events(spark, target).collect()) == ["a", "b"]
 
 
 def test_late_rows_revise_a_day_until_the_watermark_passes(spark, tmp_path):
