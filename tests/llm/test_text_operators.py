@@ -279,6 +279,47 @@ def test_languages_of_held_out_documents(spark):
     assert sum(row.lang_pred == lang[row.doc_id] for row in held_out) >= 0.98 * len(held_out) > 0
 
 
+@pytest.mark.parametrize("arguments, schema, status", [
+    ("{}", "true", None), ("{}", "false", "invalid"), ('{"a":1}', '{"properties":{"a":true}}', None), ('{"a":1}', '{"properties":{"a":false}}', "invalid"),
+    ("{}", '{"type":"thing"}', "bad_schema"), ("3", '{"minimum":"low"}', "bad_schema"), ("3", '{"multipleOf":2}', "bad_schema"), ("3", "[", "bad_schema"),
+    ("3", '{"required":3,"type":"object"}', "invalid"), ("{}", '{"required":3}', "bad_schema"), ("[" * 200_000, "{}", "invalid"), ("NaN", "{}", "invalid"),
+    ("1e999", "{}", "invalid"), ('"\\ud83d"', '{"type":"string"}', None), ('{"\\ud83d":1}', '{"additionalProperties":false}', "invalid"),
+    ("2", '{"const":2}', None), ("true", '{"const":1}', "invalid"), ('"ab"', '{"pattern":"^a"}', None), ('"ba"', '{"pattern":"^a"}', "invalid"), ('"b"', '{"pattern":"("}', "bad_schema"),
+    ("2", '{"anyOf":[{"type":"string"},{"maximum":2}]}', None), ("3", '{"anyOf":[{"type":"string"},{"maximum":2}]}', "invalid"), ("3", '{"allOf":[{"exclusiveMaximum":3}]}', "invalid"),
+    ("[1,2]", '{"maxItems":1}', "invalid"), ('"abc"', '{"minLength":3}', None), ('{"a":"x"}', '{"additionalProperties":{"type":"integer"}}', "invalid"), ("{}", None, "unknown_tool")])
+def test_arguments_that_models_make_up(arguments, schema, status):
+    """Made-up arguments and schemas, sound and broken."""
+    got, error, value = tool_calls.judge(arguments, schema)
+    assert got == status and (error is None) == (status in (None, "unknown_tool"))
+    json.loads(tool_calls.canonical({"arguments": value, "error": error}).encode())
+
+
+def test_depths_in_one_pass_equal_those_of_rounds(spark, monkeypatch):
+    """Random made-up references between calls, some in circles."""
+    r = random.Random(6)
+    calls = [(c, f"c{i}", 1, i, 0, json.dumps([{"$ref": f"c{r.randrange(12)}"} for _ in range(r.choice([0, 0, 1, 2]))])) for c in range(30) for i in range(12)]
+    frame = spark.createDataFrame(calls, "conv_id long, call_id string, n long, turn long, place int, arguments string")
+    known = {(c, call): set(re.findall(r"c\d+", arguments)) for c, call, *_, arguments in calls}
+
+    def depth(c, call, above=()):
+        deeper = [depth(c, other, (*above, call)) if other not in above and other != call else None for other in known[c, call]]
+        return None if None in deeper else max(deeper, default=-1) + 1
+
+    expected = {key: depth(*key) for key in known}
+    for limit in (tool_calls.SORTED_AT_ONCE, 9):
+        monkeypatch.setattr(tool_calls, "SORTED_AT_ONCE", limit)
+        assert {(row.conv_id, row.call_id): row.depth for row in tool_calls.call_depths(frame).collect()} == expected
+
+
+def test_turns_without_a_conversation_are_linked_to_none(spark):
+    """Made-up chat turns."""
+    call = json.dumps([{"id": "a", "function": {"name": "f", "arguments": "{}"}}])
+    rows = [(None, 1, "assistant", "", call, None), (None, 2, "tool", "result", None, "a"), (None, 1, "assistant", "", call, None)]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, tool_calls string, tool_call_id string")
+    found = tool_calls.link_tool_calls(messages, spark.createDataFrame([("f", "{}")], "name string, parameters string")).collect()
+    assert sorted((row.conv_id, row.status) for row in found) == [(None, "orphan"), (None, "unanswered"), (None, "unanswered")]
+
+
 def test_tool_calls(spark):
     def call(id_, name, arguments):
         return f'{{"id":"{id_}","function":{{"name":"{name}","arguments":"{arguments}"}}}}'
