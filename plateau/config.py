@@ -84,6 +84,7 @@ class Config:
     # Loyalty.
     bulk_offer_date: dt.date = dt.date(2024, 8, 15)
     catering_point_account: str = "Catering Points"
+    individual_point_account: str = "Individual Points"
     catering_email_prefix: str = "cater_"
 
     # Messaging.

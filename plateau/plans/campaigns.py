@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plateau.config import DEFAULT, Config
@@ -391,6 +391,35 @@ def data_maturity(spark: SparkSession, root: str, as_of=None, now=None, load_wat
                     F.coalesce(in_progress, F.lit(False)).alias("load_in_progress"))
 
 
+def journey_step_funnel(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Users reached, engaged, moved on and converted per step of each messaging journey."""
+    return step_funnel(Raw(spark, root).events.where(F.col("workspace") == cfg.default_workspace))
+
+
+def step_funnel(events: DataFrame) -> DataFrame:
+    """One row per journey step with exposures.
+
+    Events are first reduced to one row per step and user, which also folds replays; what a user did elsewhere in the
+    journey then comes from a window over that user's few steps.
+    """
+    e = events.where((F.col("canvas_id") != "") & (F.coalesce("campaign_id", F.lit("")) == "")
+                     & F.col("canvas_step_id").isNotNull() & F.col("external_user_id").isNotNull())
+    at = F.col("event_timestamp")
+    shown = F.when(C.is_exposure(), at)
+    steps = e.groupBy("canvas_id", "canvas_step_id", "external_user_id").agg(
+        F.min(shown).alias("first"), F.max(shown).alias("last"), F.max(F.when(F.col("event_type") == "conversion", at)).alias("converted"),
+        F.coalesce(F.max(C.engagement_type().isNotNull() & ~C.machine_open()), F.lit(False)).alias("engaged"))
+    journey = Window.partitionBy("canvas_id", "external_user_id")
+    by_step = journey.orderBy("canvas_step_id")
+    elsewhere = F.greatest(F.max("last").over(by_step.rowsBetween(Window.unboundedPreceding, -1)),
+                           F.max("last").over(by_step.rowsBetween(1, Window.unboundedFollowing)))
+    users = steps.withColumn("elsewhere", elsewhere).withColumn("converted", F.max("converted").over(journey)).where(F.col("first").isNotNull())
+    return users.groupBy("canvas_id", "canvas_step_id").agg(
+        F.count("*").alias("users"), F.count_if("engaged").alias("engaged_users"),
+        F.count_if(F.col("elsewhere") > F.col("first")).alias("moved_on_users"),
+        F.count_if(F.col("converted") >= F.col("first")).alias("converted_users"))
+
+
 def all_conversions(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
     """Campaign and journey conversions in one table with the order reference from the payload."""
     e = C.with_program(Raw(spark, root).events).where(F.col("event_type") == "conversion")
@@ -834,3 +863,22 @@ select external_id,
   end as weather_flag
 from p
 """
+
+JOURNEY_STEP_FUNNEL_SQL = """
+with e as (
+  select canvas_id as j, canvas_step_id as s, external_user_id as u, event_timestamp as t, event_type = 'conversion' as conversion,
+    coalesce((event_type = 'send' and channel in ('email', 'push', 'sms', 'rcs', 'content_card'))
+      or (event_type = 'impression' and channel in ('banner', 'in_app')), false) as shown,
+    coalesce((event_type = 'open' and (channel = 'push' or (channel = 'email' and not coalesce(machine_open, false))))
+      or (event_type = 'read' and channel = 'rcs') or (event_type = 'reply' and channel in ('sms', 'rcs'))
+      or (event_type = 'click' and channel in ('email', 'in_app', 'content_card', 'banner', 'sms', 'rcs')), false) as engaged
+  from message_events
+  where workspace = 'main' and canvas_id <> '' and coalesce(campaign_id, '') = '' and canvas_step_id is not null
+    and external_user_id is not null
+), f as (select j, s, u, min(t) as first from e where shown group by all)
+select j as canvas_id, s as canvas_step_id, count(*) as users,
+  count(*) filter (where exists (select 1 from e where e.j = f.j and e.s = f.s and e.u = f.u and engaged)) as engaged_users,
+  count(*) filter (where exists (select 1 from e where e.j = f.j and e.s <> f.s and e.u = f.u and shown and e.t > f.first)) as moved_on_users,
+  count(*) filter (where exists (select 1 from e where e.j = f.j and e.u = f.u and conversion and e.t >= f.first)) as converted_users
+from f group by all
+"""

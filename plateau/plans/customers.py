@@ -154,6 +154,36 @@ def repeat_cohorts(spark: SparkSession, root: str, days: int = 90, as_of=None, c
                     ratio(F.col("repeaters"), F.col("customers")).alias("repeat_rate"), "avg_days_to_second")
 
 
+def cohort_retention(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Each first-order month's customers month by month: how many still order and what they have spent so far.
+
+    Only months that have ended by the latest business date are shown, also those in which nobody ordered.
+    """
+    b = Builds(spark, root, cfg=cfg)
+    return retention_by_month(b.person_orders(), b.as_of() - dt.timedelta(days=1))
+
+
+def retention_by_month(orders: DataFrame, last_day: dt.date) -> DataFrame:
+    """Cohort rows up to last_day from orders with mapped_cust_id, business_date and net_sales."""
+    # A customer is one row per month before the window, so a customer with very many orders is small there.
+    months = orders.groupBy("mapped_cust_id", F.trunc("business_date", "month").alias("month")).agg(
+        F.count("*").alias("orders"), F.sum("net_sales").alias("net_sales"))
+    months = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("mapped_cust_id")))
+    active = months.groupBy("cohort_month", "month").agg(
+        F.count("*").alias("active_customers"), F.sum("orders").alias("orders"), F.sum("net_sales").alias("net_sales"))
+    # The last month that has ended: the month before that of the day after last_day.
+    ended = F.add_months(F.trunc(F.date_add(F.lit(last_day), 1), "month"), -1)
+    cohorts = active.where((F.col("month") == F.col("cohort_month")) & (F.col("month") <= ended)).select(
+        "cohort_month", F.col("active_customers").alias("customers"),
+        F.explode(F.sequence(F.col("cohort_month"), ended, F.expr("interval 1 month"))).alias("month"))
+    so_far = Window.partitionBy("cohort_month").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    j = cohorts.join(active, ["cohort_month", "month"], "left").withColumn("active_customers", F.coalesce("active_customers", F.lit(0)))
+    return j.select("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"), "customers",
+                    "active_customers", F.coalesce("orders", F.lit(0)).alias("orders"),
+                    ratio(F.col("active_customers"), F.col("customers")).alias("retention"),
+                    F.sum("net_sales").over(so_far).cast(MONEY).alias("cumulative_net_sales"))
+
+
 def guest_share(spark: SparkSession, root: str, start=None, end=None, cfg: Config = DEFAULT) -> DataFrame:
     """Guest orders as a share of all, first-party digital and web orders, per day."""
     o = Builds(spark, root, cfg=cfg).full_orders(start, end)
@@ -703,3 +733,18 @@ select o.order_id, coalesce(o.b, o.oe, latest.e) as recovered_email,
   case when coalesce(o.b, o.oe) is not null then 'contact' when latest.e is not null then 'event' end as source
 from o left join latest on latest.ext = cast(o.mapped_cust_id as varchar) and latest.d = o.business_date
 """
+
+COHORT_RETENTION_SQL = _O + """
+, p as (
+  select mapped_cust_id as c, cast(date_trunc('month', business_date) as date) as m, net_sales
+  from orders_x where real_store and customer_type = 'person'
+), f as (select c, min(m) as cohort from p group by 1),
+size as (select cohort, count(*) as customers from f group by 1),
+ended as (select cast(date_trunc('month', max(business_date) + 1) - interval 1 month as date) as e from pos_orders),
+grid as (select cohort, customers, cast(unnest(generate_series(cohort, e, interval 1 month)) as date) as m from size, ended where cohort <= e)
+select g.cohort as cohort_month, cast(date_diff('month', g.cohort, g.m) as integer) as months_since, any_value(g.customers) as customers,
+  count(distinct p.c) filter (where p.m = g.m) as active_customers, count(p.c) filter (where p.m = g.m) as orders,
+  count(distinct p.c) filter (where p.m = g.m) / any_value(g.customers) as retention, sum(p.net_sales) as cumulative_net_sales
+from grid g join f on f.cohort = g.cohort join p on p.c = f.c and p.m <= g.m
+group by g.cohort, g.m
+"""

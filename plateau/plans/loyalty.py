@@ -11,6 +11,8 @@ from plateau.config import DEFAULT, Config
 from plateau.operators import loyalty as L
 from plateau.operators.orders import MONEY, ORDER_MART_CTES
 from plateau.plans.common import Builds, ratio
+from plateau.session import checkpoint_dir
+from plateau.sources import sinks
 from plateau.sources.tables import Raw
 
 
@@ -185,6 +187,60 @@ def loyalty_link_health(spark: SparkSession, root: str, start=None, as_of=None,
              .withColumn("is_fault", (F.col("business_date") < F.lit(a)) & (F.col("link_share") < 0.15)))
 
 
+def _feed_run(raw: Raw, run_ts) -> dt.datetime:
+    return run_ts if run_ts is not None else dt.datetime.combine(_as_of(raw, None), dt.time())
+
+
+def loyalty_attributes(raw: Raw, as_of: dt.date, cfg: Config = DEFAULT) -> DataFrame:
+    """Per mapped member the payload for its messaging profile: points balance, points expiring this month, loyalty id."""
+    members = L.member_spine(raw.loyalty_members, cfg).where(F.col("external_user_id").isNotNull()).select("user_id", "external_user_id")
+    own = F.col("point_account") == cfg.individual_point_account
+    balance = L.points_balance(raw.loyalty_members).where(own).select("user_id", "current_balance")
+    expiring = (L.points_expiring(raw.ledger, raw.loyalty_members, as_of, cfg)
+                .where(own & F.col("expiry_date").between(F.lit(as_of), F.last_day(F.lit(as_of))))
+                .groupBy("user_id").agg(F.sum("points_expiring").alias("expiring")))
+
+    def points(name):
+        return F.coalesce(F.col(name), F.lit(0)).cast(MONEY)
+
+    payload = F.to_json(F.struct(points("current_balance").alias("points_balance"), points("expiring").alias("points_to_expire_eom"),
+                                 F.col("user_id").alias("loyalty_user_id")))
+    return members.join(balance, "user_id", "left").join(expiring, "user_id", "left").select(
+        F.col("external_user_id").alias("external_id"), payload.alias("payload"))
+
+
+def changed_payloads(current: DataFrame, last_sent: DataFrame | None, run_ts: dt.datetime) -> DataFrame:
+    """The payloads that were never sent or differ from the last one sent."""
+    if last_sent is not None:
+        current = current.join(last_sent.select("external_id", "payload"), ["external_id", "payload"], "left_anti")
+    return current.select(F.lit(run_ts).cast("timestamp").alias("updated_at"), "external_id", "payload")
+
+
+def loyalty_attribute_feed(spark: SparkSession, root: str, last_sent: DataFrame | None = None, run_ts=None,
+                           cfg: Config = DEFAULT) -> DataFrame:
+    """Loyalty attributes to send to the messaging profiles: those that changed since last_sent (external_id, payload)."""
+    raw = Raw(spark, root)
+    ts = _feed_run(raw, run_ts)
+    return changed_payloads(loyalty_attributes(raw, ts.date(), cfg), last_sent, ts)
+
+
+def export_loyalty_feed(spark: SparkSession, root: str, target: str, run_ts=None, cfg: Config = DEFAULT) -> DataFrame:
+    """Export what changed since the state stored in `target`; the export and the next state are one commit.
+
+    The next state holds the payloads now sent and, for members that were not exported, those sent before.
+    """
+    checkpoint_dir(spark)
+    raw = Raw(spark, root)
+    ts = _feed_run(raw, run_ts)
+    last = sinks.read_part(spark, target, "state")
+    out = changed_payloads(loyalty_attributes(raw, ts.date(), cfg), last, ts).checkpoint()
+    state = out.select("external_id", "payload")
+    if last is not None:
+        state = state.unionByName(last.join(out, "external_id", "left_anti").select("external_id", "payload"))
+    sinks.replace_parts(spark, {"export": out, "state": state}, target, ts)
+    return sinks.read_part(spark, target, "export")
+
+
 # Reference SQL (DuckDB) of the loyalty jobs at their default parameters.
 LEDGER_CTE = r"""
 with led as (
@@ -400,3 +456,15 @@ select business_date, count(*) as orders, count(loyalty_cust_id) as linked,
   business_date < any_value(as_of) and count(loyalty_cust_id) / count(*) < 0.15 as is_fault
 from orders_x, a where real_store group by business_date
 """
+
+LOYALTY_ATTRIBUTE_FEED_SQL = LOYALTY_CTES + """
+, b as (select user_id, current_balance from balance where point_account = 'Individual Points'),
+e as (
+  select user_id, sum(points_expiring) as points from expiring, as_of
+  where point_account = 'Individual Points' and expiry_date between today and last_day(today) group by 1
+)
+select cast(today as timestamp) as updated_at, external_user_id as external_id,
+  '{"points_balance":' || cast(coalesce(b.current_balance, 0) as decimal(18,2)) || ',"points_to_expire_eom":'
+    || cast(coalesce(e.points, 0) as decimal(18,2)) || ',"loyalty_user_id":' || to_json(m.user_id) || '}' as payload
+from members m left join b using (user_id) left join e using (user_id), as_of where external_user_id is not null
+"""

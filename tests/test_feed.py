@@ -6,7 +6,9 @@ import json
 from pyspark.sql import functions as F
 
 from plateau.operators.customers import attribute_feed
+from plateau.plans import loyalty
 from plateau.plans.customers import customer_attribute_build
+from plateau.sources import sinks
 
 RUN = dt.datetime(2026, 7, 1, 5)
 
@@ -51,3 +53,15 @@ def test_churn_scores_are_probabilities_rising_with_recency(spark, sf001):
     for group in by_gap.values():
         group.sort(key=lambda r: r.days_since_last_order)
         assert all(a.churn_score <= b.churn_score for a, b in zip(group, group[1:]))
+
+
+def test_loyalty_feed_sends_only_changes(spark, sf0001, tmp_path):
+    first = loyalty.export_loyalty_feed(spark, sf0001, str(tmp_path), RUN)
+    sent = {r.external_id: json.loads(r.payload) for r in first.collect()}
+    assert sent and all(list(p) == ["points_balance", "points_to_expire_eom", "loyalty_user_id"] for p in sent.values())
+    assert loyalty.export_loyalty_feed(spark, sf0001, str(tmp_path), RUN).count() == 0
+    state = sinks.read_part(spark, str(tmp_path), "state").select("external_id", "payload")
+    assert {r.external_id for r in state.collect()} == set(sent)
+    one = min(sent)
+    old = state.withColumn("payload", F.when(F.col("external_id") == one, "{}").otherwise(F.col("payload")))
+    assert [r.external_id for r in loyalty.loyalty_attribute_feed(spark, sf0001, old, RUN).collect()] == [one]
