@@ -4,7 +4,8 @@ A benchmark item is cut into windows of ten consecutive words, and every documen
 once.  The search looks at the last block of the shortest window length: a shift table says how far it may jump when
 no window can end there, a bucket per suffix block selects the windows to test, and a direct comparison confirms them.
 
-Items travel to the tasks in blocks of bounded size, one pass over the documents per block, so the benchmark may grow.
+Items travel to the tasks in blocks of bounded size.  Each block is one pass over the documents, of which only the hits
+are kept, so a large benchmark takes more passes but no more memory.
 """
 
 from __future__ import annotations
@@ -14,11 +15,12 @@ import math
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateau.llm.common import keep_rows, map_rows, read
+from plateau.llm.common import keep_rows, map_rows, read, stored
 
 WINDOW_WORDS = 10
 BLOCK = 8
@@ -100,16 +102,15 @@ def covered(spans: Iterable[tuple[int, int]]) -> int:
     return total
 
 
-def item_blocks(benchmark: DataFrame, limit: int = ITEM_BYTES_PER_PASS) -> Iterator[list[tuple[str, str]]]:
-    """Benchmark items (item_id, text) in blocks of about `limit` bytes of text.
+def item_blocks(benchmark: DataFrame, limit: int = ITEM_BYTES_PER_PASS) -> list[DataFrame]:
+    """Benchmark items (item, text) in blocks of about `limit` bytes of text; at least one block.
 
     Items without text are left out; a null item_id counts as the empty string.
     """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text").filter("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / limit))
-    for block in range(blocks):
-        yield [tuple(row) for row in items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()]
+    return [items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block) for block in range(blocks)]
 
 
 _index: tuple[int, ItemIndex] | None = None
@@ -123,32 +124,65 @@ def _index_of(broadcast) -> ItemIndex:
     return _index[1]
 
 
-def _broadcast(spark: SparkSession, items: list[tuple[str, str]]):
-    return spark.sparkContext.broadcast((hashlib.sha256(repr(items).encode("utf-8", "surrogatepass")).digest(), items))
+def _broadcast(block: DataFrame):
+    items = [tuple(row) for row in block.collect()]
+    return block.sparkSession.sparkContext.broadcast((hashlib.sha256(repr(items).encode("utf-8", "surrogatepass")).digest(), items))
 
 
-def find_contamination(documents: DataFrame, benchmark: DataFrame, item_bytes: int = ITEM_BYTES_PER_PASS) -> DataFrame:
-    """Per row of `documents` (doc_id, text): its words, the words inside benchmark windows and the items found.
+def _stored_hits(documents: DataFrame, blocks: list[DataFrame]) -> DataFrame:
+    """The texts that hold windows of some blocks, as (digest of the text, spans, items).
 
-    Documents without words have no hits.  Repeated rows are searched one by one; repeated items count once.
+    Each block is a job of its own that keeps only its hits, so memory and disk don't grow with the number of blocks.
+    Copies of a text are kept once.
     """
-    state = documents.select("doc_id", "text", F.array().cast("array<int>").alias("spans"), F.array().cast("array<string>").alias("items"))
-    for block in item_blocks(benchmark, item_bytes):
-        items = _broadcast(documents.sparkSession, block)
+    texts = documents.select(F.sha2("text", 256).alias("digest"), "text").filter("text is not null")
+    passes = []
+    for block in blocks:
+        items = _broadcast(block)
 
         def search(rows, items=items):
             index = _index_of(items)
-            for doc, text, spans, found in rows:
-                more, hit = index.scan(folded_words(text))
-                yield doc, text, [*spans, *(x for span in more for x in span)], sorted({*found, *hit})
+            for digest, text in rows:
+                spans, found = index.scan(folded_words(text))
+                if found:
+                    yield digest, [x for span in spans for x in span], sorted(found)
 
-        state = map_rows(state, search, {"doc_id": "long", "text": "string", "spans": "array<int>", "items": "array<string>"})
+        hits = map_rows(texts, search, {"digest": "string", "spans": "array<int>", "items": "array<string>"})
+        passes.append(stored(hits.dropDuplicates(["digest"])))
+        items.unpersist()
+    hits = reduce(DataFrame.unionByName, passes).groupBy("digest").agg(
+        F.flatten(F.collect_list("spans")).alias("spans"), F.flatten(F.collect_list("items")).alias("items"))
+    return stored(hits)
+
+
+def find_contamination(documents: DataFrame, benchmark: DataFrame, item_bytes: int = ITEM_BYTES_PER_PASS) -> DataFrame:
+    """Per row of `documents` (doc_id, text): its words, the words inside benchmark windows and the items found.
+
+    Documents without words have no hits.  Repeated rows are searched one by one; repeated items count once.
+    """
+    *earlier, last = item_blocks(benchmark, item_bytes)
+    nothing = {"spans": F.array().cast("array<int>"), "items": F.array().cast("array<string>")}
+    state = documents.select("doc_id", "text")
+    if earlier:
+        hits = _stored_hits(documents, earlier)
+        state = state.withColumn("digest", F.sha2("text", 256)).join(hits, "digest", "left").select(
+            "doc_id", "text", *[F.coalesce(F.col(name), none).alias(name) for name, none in nothing.items()])
+    else:
+        state = state.select("doc_id", "text", *[none.alias(name) for name, none in nothing.items()])
+    items = _broadcast(last)
+
+    def search(rows):
+        index = _index_of(items)
+        for doc, text, spans, found in rows:
+            more, hit = index.scan(folded_words(text))
+            yield doc, text, [*spans, *(x for span in more for x in span)], sorted({*found, *hit})
 
     def summary(rows):
         for doc, text, spans, items in rows:
             hits = covered(zip(spans[::2], spans[1::2], strict=True))
             yield doc, len(folded_words(text)), hits, len(items), hashlib.sha256(",".join(items).encode()).hexdigest(), hits > 0, items
 
+    state = map_rows(state, search, {"doc_id": "long", "text": "string", "spans": "array<int>", "items": "array<string>"})
     return map_rows(state, summary, {"doc_id": "long", "n_words": "long", "n_hit": "long", "n_items": "long", "items_sha256": "string", "contaminated": "boolean", "items": "array<string>"})
 
 
@@ -157,14 +191,16 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
     return find_contamination(read(spark, folder, "documents", "doc_id", "text"), read(spark, folder, "benchmark", "item_id", "text"))
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, item_bytes: int = ITEM_BYTES_PER_PASS) -> DataFrame:
     """The documents without any benchmark window, with all their columns."""
-    for block in item_blocks(benchmark):
-        items = _broadcast(documents.sparkSession, block)
+    *earlier, last = item_blocks(benchmark, item_bytes)
+    if earlier:
+        hits = _stored_hits(documents, earlier).select(F.col("digest").alias("_hit_digest"))
+        documents = documents.join(hits, F.sha2(documents["text"], 256) == hits["_hit_digest"], "left_anti")
+    items = _broadcast(last)
 
-        def clean(items=items):
-            index = _index_of(items)
-            return lambda text: not index.scan(folded_words(text))[0]
+    def clean():
+        index = _index_of(items)
+        return lambda text: not index.scan(folded_words(text))[0]
 
-        documents = keep_rows(documents, clean)
-    return documents
+    return keep_rows(documents, clean)

@@ -367,3 +367,14 @@ def test_empty_tables(documents, spark):
         piece_tokenizer.token_digests(none, piece_tokenizer.read_model()), html_extract.extract_text(pages),
     ]
     assert [frame.count() for frame in frames] == [0] * len(frames)
+
+
+def test_documents_are_dropped_alike_in_one_and_many_passes(spark, documents):
+    """Made-up items from the documents' own passage, a repeated one and short ones."""
+    items = [(1, PASSAGE), (2, "nowhere to be found in any of these texts at all today"), (2, "one"), (None, None), (3, "x" * 50_000)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    extra = documents.selectExpr("*", "'mine' as digest", "doc_id as item")
+    clean = {r.doc_id for r in decontaminate.find_contamination(documents, benchmark).collect() if not r.contaminated}
+    for item_bytes in (1 << 20, 100):
+        kept = decontaminate.drop_contaminated(extra, benchmark, item_bytes)
+        assert kept.columns == extra.columns and {r.doc_id for r in kept.collect()} == clean
