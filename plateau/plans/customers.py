@@ -251,7 +251,7 @@ def product_history(spark: SparkSession, root: str, as_of=None, days: int = 365,
     """Per person customer and product group: orders, units, distinct items and latest purchase."""
     b = Builds(spark, root, cfg=cfg)
     a = _default_as_of(b, as_of)
-    items = _person_items(b).where(trailing(F.col("business_date"), a, days) & F.col("menu_group").isNotNull())
+    items = _person_items(b, a - dt.timedelta(days=days - 1), a).where(F.col("menu_group").isNotNull())
     return items.groupBy("mapped_cust_id", F.col("menu_group").alias("product_group")).agg(
         F.countDistinct("order_id").alias("orders"), F.sum("qty").cast("bigint").alias("units"),
         F.countDistinct("item_name").alias("distinct_items"), F.max("business_date").alias("last_purchase_date"))
@@ -329,7 +329,7 @@ def churn_propensity(spark: SparkSession, root: str, as_of=None, cfg: Config = D
 def serving_order_view(spark: SparkSession, root: str, as_of=None, cfg: Config = DEFAULT) -> DataFrame:
     """The curated order view: three-year floor, real stores, sequence, lifetime values, loyalty flag."""
     b = Builds(spark, root, cfg=cfg)
-    a = b.as_of(as_of)
+    a = _default_as_of(b, as_of)
     floor = dt.date(a.year - 3, 1, 1)
     o = b.full_orders(floor, None).select("order_id", "business_date", "store_id", "net_sales", "mapped_cust_id")
     seq = order_sequence(b.ob.full).select("order_id", "customer_order_count", "days_since_prev_order")
