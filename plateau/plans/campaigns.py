@@ -72,16 +72,19 @@ def program_dim_build(spark: SparkSession, root: str, cfg: Config = DEFAULT) ->
     """One row per workspace and program: latest name, type, activity span, channels and counts."""
     e = C.with_program(Raw(spark, root).events).where(F.col("program_id").isNotNull())
     name = F.when(F.col("program_type") == "canvas", F.col("canvas_name")).otherwise(F.col("campaign_name"))
-    e = e.withColumn("_name", name)
-    g = e.groupBy("workspace", "program_id").agg(
-        F.max_by("program_type", F.struct("event_timestamp", "id", "program_type")).alias("program_type"),
-        F.max_by("_name", F.when(F.col("_name").isNotNull(), F.struct("event_timestamp", "_name"))).alias("program_name"),
+    keys = ["workspace", "program_id"]
+    # A program's days, channels, variations and names are few, so its events shrink to their combinations before the shuffle.
+    seen = e.select(*keys, "event_date", "channel", "message_variation_id", "program_type", name.alias("name"), "event_timestamp", "id").groupBy(
+        *keys, "event_date", "channel", "message_variation_id", "name").agg(
+        F.max(F.struct("event_timestamp", "id", "program_type")).alias("latest"))
+    return seen.groupBy(*keys).agg(
+        F.max("latest")["program_type"].alias("program_type"),
+        F.max(F.when(F.col("name").isNotNull(), F.struct("latest.event_timestamp", "name")))["name"].alias("program_name"),
         F.min("event_date").alias("first_activity_date"), F.max("event_date").alias("last_activity_date"),
-        F.countDistinct("event_date").alias("active_days"),
+        F.size(F.collect_set("event_date")).cast("bigint").alias("active_days"),
         F.array_sort(F.collect_set("channel")).alias("channels_used"),
-        F.countDistinct("message_variation_id").alias("variation_count"),
-        F.countDistinct("_name").alias("distinct_names_seen"))
-    return g
+        F.size(F.collect_set("message_variation_id")).cast("bigint").alias("variation_count"),
+        F.size(F.collect_set("name")).cast("bigint").alias("distinct_names_seen"))
 
 
 HOUR = 3_600_000_000
@@ -96,8 +99,10 @@ def _utc_end(end):
     return None if end is None else _days(end, 2)
 
 
-def _attribution_orders(b: Builds, start=None, end=None) -> DataFrame:
-    return (b.person_orders(start, end).where(F.col("order_timestamp_utc").isNotNull())
+def _attribution_orders(b: Builds, start=None, end=None, orders: DataFrame | None = None) -> DataFrame:
+    """Person orders with a UTC time: those of `orders`, such as a stored mart, or else built from the feeds."""
+    persons = b.person_orders(start, end) if orders is None else bounded_scan(orders, "business_date", start, end)
+    return (persons.where(F.col("order_timestamp_utc").isNotNull())
             .select("order_id", "business_date", F.col("mapped_cust_id").alias("cust"), "net_sales",
                     F.col("order_timestamp_utc").alias("order_utc")))
 
@@ -115,18 +120,19 @@ def _next_order(events: DataFrame, orders: DataFrame, within: int) -> DataFrame:
     return C.latest_before(events.withColumn("at", -F.unix_micros("utc")), ahead, {"orders": within})
 
 
-def program_user_build(spark: SparkSession, root: str, cfg: Config = DEFAULT, active_since=None) -> DataFrame:
+def program_user_build(spark: SparkSession, root: str, cfg: Config = DEFAULT, active_since=None, persons: DataFrame | None = None) -> DataFrame:
     """One row per workspace, program and user: exposure span, channels, engagement and 72-hour orders.
 
-    With `active_since`, only users with an event or order from that day on, still over all their history.
+    With `active_since`, only users with an event or order from that day on, still over all their history.  `persons` are
+    the person orders, if they are stored.
     """
     b = Builds(spark, root, cfg=cfg)
     ev = b.raw.events
-    orders = _attribution_orders(b)
+    orders = _attribution_orders(b, orders=persons)
     if active_since is not None:
         person = F.coalesce(digit_id(F.col("external_user_id")).cast("string"), "external_user_id")
         recent = bounded_scan(ev, "event_date", active_since).select(person.alias("_person")).union(
-            _attribution_orders(b, active_since).select(F.col("cust").cast("string"))).distinct()
+            _attribution_orders(b, active_since, orders=persons).select(F.col("cust").cast("string"))).distinct()
         ev = ev.withColumn("_person", person).join(recent, "_person", "left_semi").drop("_person")
     act = C.activity(ev).where(F.col("external_user_id").isNotNull()).withColumn(
         "_utc", C.instant("event_timestamp"))
@@ -160,10 +166,11 @@ def program_user_build(spark: SparkSession, root: str, cfg: Config = DEFAULT, ac
                     F.coalesce("attributed_net_sales", F.lit(0)).cast(MONEY).alias("attributed_net_sales"))
 
 
-def last_touch_attribution(spark: SparkSession, root: str, start=None, end=None, cfg: Config = DEFAULT) -> DataFrame:
-    """Each person order credited to its latest send within the prior 72 hours."""
+def last_touch_attribution(spark: SparkSession, root: str, start=None, end=None, cfg: Config = DEFAULT,
+                           persons: DataFrame | None = None) -> DataFrame:
+    """Each person order credited to its latest send within the prior 72 hours; `persons` are the person orders, if stored."""
     b = Builds(spark, root, cfg=cfg)
-    orders = _attribution_orders(b, start, end)
+    orders = _attribution_orders(b, start, end, persons)
     lo = None if start is None else (dt.date.fromisoformat(str(start)) - dt.timedelta(days=4))
     sends = C.sends_for_attribution(bounded_scan(b.raw.events, "event_date", lo, _utc_end(end)), cfg)
     won = C.latest_before(_at(orders, "order_utc"), _at(sends, "exposure_utc"), {"programs": cfg.attribution_hours * HOUR + 1})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from plateau.plans.common import Builds
 from plateau.operators.orders import MONEY
-from plateau.plans.campaigns import program_user_build, sketch_reach, stored_reach
+from plateau.plans.campaigns import last_touch_attribution, program_user_build, sketch_reach, stored_reach
 from plateau.plans.refresh import due_marts, reload_window_plan, scheduled_mart_refresh, stored_checks
 from plateau.sources import sinks
 
@@ -104,3 +104,14 @@ def test_a_new_message_moves_a_program_user(spark, sf0001, tmp_path):
     want = program_user_build(spark, str(feeds))
     assert second.count() == second.select(keys).distinct().count() == first.count()
     assert sorted(map(str, second.select(want.columns).collect())) == sorted(map(str, want.collect()))
+
+
+def test_campaign_marts_from_stored_orders(spark, sf0001, tmp_path):
+    """Orders read from a stored mart give the same attribution as orders built from the feeds."""
+    b = Builds(spark, sf0001)
+    b.person_orders().drop(*[c for c in b.ob.full.columns if c.startswith("_")]).write.parquet(str(tmp_path / "orders"))
+    persons, start = spark.read.parquet(str(tmp_path / "orders")), b.as_of() - dt.timedelta(60)
+    for job, dated in ((last_touch_attribution, {"start": start}), (program_user_build, {"active_since": start})):
+        built, stored = job(spark, sf0001, **dated), job(spark, sf0001, persons=persons, **dated)
+        rows = sorted(map(str, stored.collect()))
+        assert rows and rows == sorted(map(str, built.collect()))
