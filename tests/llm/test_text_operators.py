@@ -131,6 +131,27 @@ def test_near_duplicates_among_many_looser_copies(spark):
     assert {doc: row.class_id for doc, row in got.items()} == {doc: min(doc, 200) for doc in range(209)}
 
 
+def test_recall_against_all_pairs(spark, sf001):
+    """Of all pairs of near duplicates nine in ten at least are found."""
+    documents = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text")
+    bags = {doc: Counter(near_dedup.shingle_hashes(text).tolist()) for doc, text in documents.collect()}
+    holders = defaultdict(list)
+    for doc, bag in bags.items():
+        for shingle, n in bag.items():
+            holders[shingle].append((doc, n))
+    pairs = []
+    for doc in bags:
+        common = Counter()
+        for shingle, n in bags[doc].items():
+            for other, m in holders[shingle]:
+                common[other] += min(n, m)
+        size = bags[doc].total()
+        pairs += [(doc, other) for other, n in common.items() if other < doc and n / (size + bags[other].total() - n) >= near_dedup.SIMILARITY]
+    got = _by_id(near_dedup.near_duplicates(documents))
+    found = sum(got[a].class_id == got[b].class_id for a, b in pairs)
+    assert pairs and found >= 0.9 * len(pairs)
+
+
 def test_signatures_estimate_weighted_similarity():
     a, b, same = Counter({1: 3, 2: 1, 3: 5, 7: 1}), Counter({1: 2, 2: 1, 3: 9, 8: 2}), []
     for seed in range(200):
