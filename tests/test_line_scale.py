@@ -2,7 +2,7 @@
 
 import pytest
 
-from plateau.plans import customers
+from plateau.plans import customers, sales, serving
 
 from oracle import compare
 
@@ -22,3 +22,16 @@ def shuffled(spark):
 
 def test_category_preferences_with_shuffled_joins(shuffled, sf001):
     assert compare(customers.category_preferences(shuffled, sf001), customers.CATEGORY_PREFERENCES_SQL, sf001) > 0
+
+
+# (job, sorts in its plan when every join shuffles)
+SORTS = [
+    (serving.serving_line_view, 13),
+]
+
+
+@pytest.mark.parametrize("job, most", SORTS, ids=[s[0].__name__ for s in SORTS])
+def test_lines_are_sorted_no_oftener_than_needed(shuffled, sf0001, job, most):
+    """Each sort holds a task's lines once more, so a further one adds to the memory of a task."""
+    shuffled.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert job(shuffled, sf0001)._jdf.queryExecution().executedPlan().toString().count(" Sort [") <= most
