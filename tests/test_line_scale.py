@@ -27,6 +27,7 @@ def test_category_preferences_with_shuffled_joins(shuffled, sf001):
 # (job, sorts in its plan when every join shuffles)
 SORTS = [
     (serving.serving_line_view, 13),
+    (sales.order_lines_build, 11),
 ]
 
 
