@@ -28,6 +28,7 @@ def test_category_preferences_with_shuffled_joins(shuffled, sf001):
 SORTS = [
     (serving.serving_line_view, 13),
     (sales.order_lines_build, 11),
+    (sales.modification_rate, 28),
 ]
 
 
