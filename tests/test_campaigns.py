@@ -137,3 +137,9 @@ def test_scorecard_of_a_range(spark, sf001):
     assert own.count(days) == 3
     sql = f"{shared}\n, x as ({own}"
     assert compare(P.campaign_scorecard(spark, sf001, "2026-02-10", "2026-04-20"), sql, sf001) > 0
+
+
+def test_day_fact_reads_events_without_holding_their_keys(spark, sf0001):
+    """The scan only deals rows out; keys are folded after the shuffle, in parts of bounded size."""
+    plan = P.campaign_day_sketches(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" in plan and "Aggregate" not in plan.rsplit(" Exchange ", 1)[1]
