@@ -29,6 +29,7 @@ SORTS = [
     (serving.serving_line_view, 13),
     (sales.order_lines_build, 11),
     (sales.modification_rate, 28),
+    (sales.merchandise_lines, 10),
 ]
 
 
