@@ -30,6 +30,7 @@ SORTS = [
     (sales.order_lines_build, 11),
     (sales.modification_rate, 28),
     (sales.merchandise_lines, 10),
+    (sales.sale_shape, 11),
 ]
 
 
